@@ -76,11 +76,15 @@ def start_daily_status_counts(events: DataFrame, sink_path: str, checkpoint: str
 
 
 def open_daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Counts of the days not yet finalized, read from the query's state store."""
+    """Counts of the days not yet finalized, read from the query's state store.
+
+    The state of a streaming count keeps the running count in its
+    aggregation buffer field ``count``.
+    """
     state = spark.read.format("statestore").load(checkpoint)
     return state.select(F.col("key.event_date").alias("event_date"),
                         F.col("key.new_status").alias("new_status"),
-                        F.col("value.events").alias("events"))
+                        F.col("value").getField("count").alias("events"))
 
 
 def daily_status_counts_result(spark: SparkSession, sink_path: str, checkpoint: str) -> DataFrame:
