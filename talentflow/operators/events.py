@@ -58,9 +58,10 @@ def orphan_events(events: DataFrame, applications: DataFrame) -> DataFrame:
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per event_id (redelivered copies share it), date cleaned.
 
-    Rows equal in event_id are exact copies, so any one of them is kept.
+    Rows equal in event_id are exact copies, so a whole-row ``distinct``
+    keeps one of each; it plans as a hash aggregate (no sort of the log).
     """
-    once = events.dropDuplicates(["event_id"])
+    once = events.distinct()
     others = [F.col(c) for c in once.columns if c != "event_timestamp"]
     return once.select(*others, clean_date(once, "event_timestamp").alias("event_timestamp"))
 
@@ -82,7 +83,8 @@ def ordered_distinct_events(events: DataFrame) -> DataFrame:
     Order within an application: cleaned date, then ingested_at, then
     event_id.  Adds prev_new_status, prev_event_date and has_prev.
     """
-    once = events.dropDuplicates(["event_id"])
+    once = events.select("application_id", "event_id", "ingested_at", "old_status", "new_status",
+                         "event_timestamp").distinct()
     dated = (once.select("application_id", "event_id", "ingested_at", "old_status", "new_status",
                          clean_date(once, "event_timestamp").alias("event_date"))
              .filter(F.col("application_id").isNotNull() & F.col("event_date").isNotNull()))
