@@ -80,15 +80,18 @@ def frequent_applicants(applications: DataFrame, candidates: DataFrame, min_apps
     """
     apps = (applications.filter(F.col("candidate_id").isNotNull())
             .groupBy("candidate_id").agg(F.count("job_id").alias("with_job")))
-    cands = (candidates.filter(F.col("candidate_id").isNotNull())
-             .groupBy("candidate_id")
-             .agg(F.count(F.lit(1)).alias("copies"),
-                  F.min(F.struct("first_name", "last_name")).alias("name")))
-    joined = apps.join(cands, "candidate_id")
-    return (joined.select("candidate_id", F.col("name.first_name").alias("first_name"),
-                          F.col("name.last_name").alias("last_name"),
-                          (F.col("with_job") * F.col("copies")).alias("apps"))
-            .filter(F.col("apps") > min_apps))
+    copies = (candidates.filter(F.col("candidate_id").isNotNull())
+              .groupBy("candidate_id").agg(F.count(F.lit(1)).alias("copies")))
+    frequent = (apps.join(copies, "candidate_id")
+                .select("candidate_id", (F.col("with_job") * F.col("copies")).alias("apps"))
+                .filter(F.col("apps") > min_apps))
+    # Names are picked only for the frequent candidates: the struct minimum
+    # is a sort-based aggregate, so it should not run over every candidate.
+    names = (candidates.join(frequent.select("candidate_id"), "candidate_id", "left_semi")
+             .groupBy("candidate_id").agg(F.min(F.struct("first_name", "last_name")).alias("name")))
+    return frequent.join(names, "candidate_id").select(
+        "candidate_id", F.col("name.first_name").alias("first_name"),
+        F.col("name.last_name").alias("last_name"), "apps")
 
 
 def applications_unknown_job(applications: DataFrame, jobs: DataFrame) -> DataFrame:
