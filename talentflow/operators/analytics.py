@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from talentflow.operators.keys import align_key_types
+
 OPEN = "Open"
 
 # Precision (log2 of the register count) of the HLL sketches used for
@@ -55,7 +57,7 @@ def department_application_counts(applications: DataFrame, jobs: DataFrame) -> D
     per_job = (applications.filter(F.col("job_id").isNotNull())
                .groupBy("job_id").agg(F.count("application_id").alias("apps")))
     jobs_k = jobs.select("job_id", "department").filter(F.col("job_id").isNotNull())
-    return (per_job.join(jobs_k, "job_id")
+    return (per_job.join(align_key_types(per_job, jobs_k, ["job_id"]), "job_id")
             .groupBy("department").agg(F.sum("apps").alias("total_apps")))
 
 
@@ -82,14 +84,15 @@ def frequent_applicants(applications: DataFrame, candidates: DataFrame, min_apps
             .groupBy("candidate_id").agg(F.count("job_id").alias("with_job")))
     copies = (candidates.filter(F.col("candidate_id").isNotNull())
               .groupBy("candidate_id").agg(F.count(F.lit(1)).alias("copies")))
-    frequent = (apps.join(copies, "candidate_id")
+    frequent = (apps.join(align_key_types(apps, copies, ["candidate_id"]), "candidate_id")
                 .select("candidate_id", (F.col("with_job") * F.col("copies")).alias("apps"))
                 .filter(F.col("apps") > min_apps))
     # Names are picked only for the frequent candidates: the struct minimum
     # is a sort-based aggregate, so it should not run over every candidate.
-    names = (candidates.join(frequent.select("candidate_id"), "candidate_id", "left_semi")
+    names = (candidates.join(align_key_types(candidates, frequent.select("candidate_id"), ["candidate_id"]),
+                             "candidate_id", "left_semi")
              .groupBy("candidate_id").agg(F.min(F.struct("first_name", "last_name")).alias("name")))
-    return frequent.join(names, "candidate_id").select(
+    return frequent.join(align_key_types(frequent, names, ["candidate_id"]), "candidate_id").select(
         "candidate_id", F.col("name.first_name").alias("first_name"),
         F.col("name.last_name").alias("last_name"), "apps")
 
@@ -102,7 +105,7 @@ def applications_unknown_job(applications: DataFrame, jobs: DataFrame) -> DataFr
     the skewed job keys of the applications side.
     """
     known = jobs.select("job_id").filter(F.col("job_id").isNotNull()).distinct()
-    orphans = applications.join(known, "job_id", "left_anti")
+    orphans = applications.join(align_key_types(applications, known, ["job_id"]), "job_id", "left_anti")
     return orphans.select(
         "application_id", "job_id", "candidate_id", "apply_date",
         F.when(F.col("job_id").isNull(), F.lit("missing_job_id"))
@@ -161,7 +164,7 @@ def approx_distinct_candidates_per_department(applications: DataFrame, jobs: Dat
                .groupBy("job_id")
                .agg(F.count(F.lit(1)).alias("rows"), _sketch("candidate_id").alias("sketch")))
     jobs_k = jobs.select("job_id", "department").filter(F.col("job_id").isNotNull())
-    return (per_job.join(jobs_k, "job_id")
+    return (per_job.join(align_key_types(per_job, jobs_k, ["job_id"]), "job_id")
             .groupBy("department")
             .agg(F.sum("rows").alias("pairs"),
                  F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_candidates")))

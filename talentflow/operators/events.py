@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import clean_date
+from talentflow.operators.keys import align_key_types
 from talentflow.operators.sequence import with_previous
 
 
@@ -52,7 +53,7 @@ def orphan_events(events: DataFrame, applications: DataFrame) -> DataFrame:
                     F.min("ingested_at").alias("first_seen"),
                     F.max("ingested_at").alias("last_seen")))
     known = applications.select("application_id").filter(F.col("application_id").isNotNull()).distinct()
-    return per_app.join(known, "application_id", "left_anti")
+    return per_app.join(align_key_types(per_app, known, ["application_id"]), "application_id", "left_anti")
 
 
 def dedup_events(events: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentflow.functions.dates import clean_date, with_clean_date
+from talentflow.operators.keys import align_key_types
 
 HIRED = "Hired"
 
@@ -42,7 +43,7 @@ def time_to_hire_per_application(applications: DataFrame, events: DataFrame,
     application, so the left join cannot multiply application rows.
     """
     silver = with_clean_date(applications, "apply_date")
-    hires = first_hire_date(events, hired_status)
+    hires = align_key_types(silver, first_hire_date(events, hired_status), ["application_id"])
     return (silver.join(hires, "application_id", "left")
             .withColumn("time_to_hire_days", F.datediff("hire_date", "apply_date")))
 
@@ -74,7 +75,8 @@ def time_to_hire_per_department(per_application: DataFrame, jobs: DataFrame) ->
     applications, not a mean of job means: the per-job sums and counts are
     added per department before dividing.
     """
-    joined = _per_job_sums(per_application).join(_job_departments(jobs), "job_id")
+    per_job = _per_job_sums(per_application)
+    joined = per_job.join(align_key_types(per_job, _job_departments(jobs), ["job_id"]), "job_id")
     return (joined.groupBy("department")
             .agg(F.try_divide(F.sum("days_sum"), F.sum("days_n")).alias("avg_time_to_hire_days")))
 
@@ -92,7 +94,7 @@ def hires_by_department_month(per_application: DataFrame, jobs: DataFrame) -> Da
     """First hires per department and month of hire, with mean days to hire."""
     hired = per_application.filter(F.col("hire_date").isNotNull())
     per_job = _per_job_sums(hired, F.trunc("hire_date", "month").alias("hire_month"))
-    joined = per_job.join(_job_departments(jobs), "job_id")
+    joined = per_job.join(align_key_types(per_job, _job_departments(jobs), ["job_id"]), "job_id")
     return (joined.groupBy("department", "hire_month")
             .agg(F.sum("rows").alias("hires"),
                  F.try_divide(F.sum("days_sum"), F.sum("days_n")).alias("avg_time_to_hire_days")))
@@ -111,7 +113,7 @@ def time_to_hire_quantiles(per_application: DataFrame, jobs: DataFrame,
     days = F.col("time_to_hire_days")
     per_job = (per_application.filter(F.col("job_id").isNotNull() & days.isNotNull())
                .groupBy("job_id", "time_to_hire_days").agg(F.count(F.lit(1)).alias("cnt")))
-    hist = (per_job.join(_job_departments(jobs), "job_id")
+    hist = (per_job.join(align_key_types(per_job, _job_departments(jobs), ["job_id"]), "job_id")
             .groupBy("department", "time_to_hire_days").agg(F.sum("cnt").alias("cnt")))
     by_dept = Window.partitionBy("department")
     running = Window.partitionBy("department").orderBy("time_to_hire_days").rowsBetween(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.dates import clean_date
 from talentflow.operators.hiring import time_to_hire_per_application
+from talentflow.operators.keys import align_key_types
 
 CATEGORICAL = ("department_key", "channel_key")
 NUMERIC = ("apply_month", "apply_weekday", "days_since_posting", "posting_known")
@@ -41,7 +42,7 @@ def hire_features(applications: DataFrame, jobs: DataFrame, events: DataFrame) -
                           clean_date(jobs, "posted_date").alias("posted_date"))
                   .groupBy("job_id")
                   .agg(F.max_by(F.struct("department", "posted_date"), F.col("updated_at")).alias("job")))
-    joined = per_app.join(latest_job, "job_id", "left")
+    joined = per_app.join(align_key_types(per_app, latest_job, ["job_id"]), "job_id", "left")
     since = F.datediff("apply_date", "job.posted_date")
     return joined.select(
         "application_id", "job_id", "apply_date",

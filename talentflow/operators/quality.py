@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.dates import clean_date
 from talentflow.operators.hiring import HIRED
+from talentflow.operators.keys import align_key_types
 from talentflow.session import checkpoint_root
 from talentflow.sources.lake import table_exists
 
@@ -89,7 +90,7 @@ def hired_before_applied(applications: DataFrame, events: DataFrame, hired_statu
                          clean_date(hires, "event_timestamp").alias("event_timestamp"))
     apps = applications.select("application_id", "job_id", "candidate_id", "source", "cover_letter",
                                "loaded_at", clean_date(applications, "apply_date").alias("apply_date"))
-    return (hires.join(apps, "application_id")
+    return (hires.join(align_key_types(hires, apps, ["application_id"]), "application_id")
             .filter(F.col("event_timestamp") < F.col("apply_date")))
 
 
@@ -113,6 +114,7 @@ def check_status_sequence(applications: DataFrame, events: DataFrame, hired_stat
     apply_days = (applications.select("application_id", clean_date(applications, "apply_date").alias("a"))
                   .filter(F.col("application_id").isNotNull() & F.col("a").isNotNull())
                   .groupBy("application_id", "a").agg(F.count(F.lit(1)).alias("k")))
+    apply_days = align_key_types(hire_days, apply_days, ["application_id"])
     pairs = (hire_days.join(apply_days, "application_id").filter(F.col("d") < F.col("a"))
              .agg(F.coalesce(F.sum(F.col("h") * F.col("k")), F.lit(0)).alias("n")))
     return _count_verdict(pairs, F.col("n"), SEQUENCE_CHECK,

@@ -63,7 +63,7 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     _validate(keys, source, target)
     keys = list(keys)
     cols = target.columns
-    source = source.select(*cols)
+    source = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in cols])
     source_keys = source.select(*keys).filter(_non_null(keys)).distinct()
     target_keys = target.select(*keys).filter(_non_null(keys))
     kept = target.join(source_keys, keys, "left_anti")

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.operators import hiring, quality, star
+from talentflow.operators.keys import align_key_types
 from talentflow.operators.silver import SILVER_BUILDERS, SILVER_DATE_COLUMNS
 from talentflow.sources import raw_files
 from talentflow.sources.lake import Lake
@@ -117,7 +118,7 @@ def build_gold_star(lake: Lake, silver: dict[str, DataFrame], candidates: DataFr
 
 def metric_time_to_hire(fact_apps: DataFrame, fact_events: DataFrame) -> DataFrame:
     """Application facts with first hire date and days to hire."""
-    hires = hiring.first_hire_date(fact_events)
+    hires = align_key_types(fact_apps, hiring.first_hire_date(fact_events), ["application_id"])
     return (fact_apps.join(hires, "application_id", "left")
             .withColumn("time_to_hire_days", F.datediff("hire_date", "apply_date")))
 
