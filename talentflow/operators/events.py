@@ -132,3 +132,28 @@ def unreadable_dates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out.groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def feed_log_reconciliation(feed_events: DataFrame, events: DataFrame) -> DataFrame:
+    """Status changes seen by only one of the two event integrations.
+
+    Both sides are reduced to counts per (application_id, new_status,
+    event_date) first, so the outer join compares small aggregates.  One row
+    per key where the counts differ: feed_events, log_events and the side
+    that has more (``feed`` or ``log``).  NULL keys are compared as values.
+    """
+    keys = ["application_id", "new_status", "event_date"]
+    feed = (feed_events.select("application_id", "new_status", "event_date")
+            .groupBy(*keys).agg(F.count(F.lit(1)).alias("feed_events")))
+    log = (events.select("application_id", "new_status",
+                         clean_date(events, "event_timestamp").alias("event_date"))
+           .groupBy(*keys).agg(F.count(F.lit(1)).alias("log_events")))
+    log = align_key_types(feed, log, ["application_id"])
+    cond = [feed[k].eqNullSafe(log[k]) for k in keys]
+    joined = feed.join(log, cond, "full_outer").select(
+        *[F.coalesce(feed[k], log[k]).alias(k) for k in keys],
+        F.coalesce("feed_events", F.lit(0)).alias("feed_events"),
+        F.coalesce("log_events", F.lit(0)).alias("log_events"))
+    return (joined.filter(F.col("feed_events") != F.col("log_events"))
+            .withColumn("more_in", F.when(F.col("feed_events") > F.col("log_events"), F.lit("feed"))
+                        .otherwise(F.lit("log"))))

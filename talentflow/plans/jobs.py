@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentflow.functions.json_text import arrays_to_json
-from talentflow.operators import analytics, events as event_ops, hiring, model, quality, silver, star, upsert
+from talentflow.operators import analytics, education, events as event_ops, hiring, model, quality, silver, star, upsert
 from talentflow.plans import pipeline
 from talentflow.plans.reports import sql_analysis_report as answer_hiring_questions
 from talentflow.session import new_work_dir
@@ -416,6 +416,17 @@ def ingest_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     return lake.overwrite(events, "bronze", "feed_events")
 
 
+def feed_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Status changes present in the JSON-lines feed or the event log but not equally in both."""
+    data = Recruiting(spark, folder)
+    feed_events, _ = parse_feed_lines(data.feed_lines)
+    return event_ops.feed_log_reconciliation(feed_events, data.events)
+
+
+def education_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return education.education_degree_summary(Recruiting(spark, folder).education, as_of_year=2025)
+
+
 # --- model ------------------------------------------------------------------
 
 def hire_outcome_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -442,3 +442,32 @@ SELECT line_id,
        CASE WHEN {_GOOD_LINE} THEN NULL ELSE line END AS corrupt_record
 FROM event_feed_lines WHERE NOT regexp_full_match(line, '\\s*')
 """
+
+_FEED_EVENTS = INGEST_EVENT_FEED
+
+FEED_LOG_RECONCILIATION = f"""
+WITH f AS (SELECT application_id, new_status, event_date, count(*) AS feed_events FROM ({_FEED_EVENTS}) GROUP BY 1, 2, 3),
+     l AS (SELECT application_id, new_status, {EV_DATE} AS event_date, count(*) AS log_events
+           FROM workflow_events GROUP BY 1, 2, 3),
+     j AS (SELECT coalesce(f.application_id, l.application_id) AS application_id,
+                  coalesce(f.new_status, l.new_status) AS new_status,
+                  coalesce(f.event_date, l.event_date) AS event_date,
+                  coalesce(f.feed_events, 0) AS feed_events, coalesce(l.log_events, 0) AS log_events
+           FROM f FULL OUTER JOIN l ON f.application_id IS NOT DISTINCT FROM l.application_id
+                AND f.new_status IS NOT DISTINCT FROM l.new_status AND f.event_date IS NOT DISTINCT FROM l.event_date)
+SELECT *, CASE WHEN feed_events > log_events THEN 'feed' ELSE 'log' END AS more_in
+FROM j WHERE feed_events <> log_events
+"""
+
+
+def _key(col: str) -> str:
+    return f"nullif(lower(regexp_replace({col}, '[^A-Za-z0-9]', '', 'g')), '')"
+
+
+EDUCATION_DEGREE_SUMMARY = f"""
+SELECT {_key('degree')} AS degree_key, {_key('field_of_study')} AS field_key, count(*) AS rows,
+       count(DISTINCT candidate_id) AS candidates,
+       count(*) FILTER (WHERE graduation_year > 2025) AS future_graduations,
+       avg(CASE WHEN gpa > 4.0 THEN gpa / 25.0 ELSE gpa END) AS avg_gpa_4pt
+FROM education GROUP BY 1, 2
+"""
