@@ -93,7 +93,7 @@ def ordered_distinct_events(events: DataFrame) -> DataFrame:
         dated,
         group=["application_id"],
         order=["event_date", "ingested_at", "event_id"],
-        chunk=[F.col("event_date"), F.date_trunc("hour", F.col("ingested_at"))],
+        chunk=[F.col("event_date"), F.to_date("ingested_at"), F.hour("ingested_at")],
         carry=["new_status", "event_date"],
     )
 

@@ -18,7 +18,7 @@ from talentflow.operators import hiring, quality, star
 from talentflow.operators.keys import align_key_types
 from talentflow.operators.silver import SILVER_BUILDERS, SILVER_DATE_COLUMNS
 from talentflow.sources import raw_files
-from talentflow.sources.lake import Lake
+from talentflow.sources.lake import Lake, run_concurrently
 from talentflow.sources.tables import RAW_TABLES
 
 
@@ -61,11 +61,9 @@ def read_raw(lake: Lake, raw: RawFiles) -> dict[str, DataFrame]:
 
 def ingest_bronze(lake: Lake, raw: RawFiles) -> DataFrame:
     """Land the five raw sources unchanged as bronze tables (overwrite)."""
-    parts = []
-    for name, df in read_raw(lake, raw).items():
-        written = lake.overwrite(df, "bronze", name)
-        parts.append(_count_rows(written, table_name=name))
-    return _union(parts)
+    sources = read_raw(lake, raw)
+    written = run_concurrently([lambda n=n, df=df: lake.overwrite(df, "bronze", n) for n, df in sources.items()])
+    return _union([_count_rows(w, table_name=n) for n, w in zip(sources, written)])
 
 
 def read_bronze(lake: Lake) -> dict[str, DataFrame]:
@@ -76,9 +74,10 @@ def read_bronze(lake: Lake) -> dict[str, DataFrame]:
 
 def build_silver(lake: Lake, bronze: dict[str, DataFrame]) -> DataFrame:
     """Write silver jobs, applications and events; count rows and NULL dates."""
+    names = list(SILVER_BUILDERS)
+    tables = run_concurrently([lambda n=n: lake.overwrite(SILVER_BUILDERS[n](bronze[n]), "silver", n) for n in names])
     parts = []
-    for name, build in SILVER_BUILDERS.items():
-        written = lake.overwrite(build(bronze[name]), "silver", name)
+    for name, written in zip(names, tables):
         date_col = SILVER_DATE_COLUMNS[name]
         parts.append(written.agg(F.count(F.lit(1)).alias("row_count"),
                                  F.count_if(F.col(date_col).isNull()).alias("null_date_count"))
@@ -101,16 +100,15 @@ def build_gold_star(lake: Lake, silver: dict[str, DataFrame], candidates: DataFr
 
     The time-to-hire table is built from the written fact tables.
     """
-    written = {
-        "dim_job": lake.overwrite(star.dim_job(silver["jobs"]), "gold", "dim_job"),
-        "dim_candidate": lake.overwrite(star.dim_candidate(candidates), "gold", "dim_candidate"),
-        "dim_date": lake.overwrite(star.dim_date(silver["applications"], silver["workflow_events"]),
-                                   "gold", "dim_date"),
-        "fact_applications": lake.overwrite(star.fact_applications(silver["applications"]),
-                                            "gold", "fact_applications"),
-        "fact_workflow_events": lake.overwrite(star.fact_workflow_events(silver["workflow_events"]),
-                                               "gold", "fact_workflow_events"),
+    plans = {
+        "dim_job": star.dim_job(silver["jobs"]),
+        "dim_candidate": star.dim_candidate(candidates),
+        "dim_date": star.dim_date(silver["applications"], silver["workflow_events"]),
+        "fact_applications": star.fact_applications(silver["applications"]),
+        "fact_workflow_events": star.fact_workflow_events(silver["workflow_events"]),
     }
+    tables = run_concurrently([lambda n=n, df=df: lake.overwrite(df, "gold", n) for n, df in plans.items()])
+    written = dict(zip(plans, tables))
     metric = metric_time_to_hire(written["fact_applications"], written["fact_workflow_events"])
     written["metric_time_to_hire"] = lake.overwrite(metric, "gold", "metric_time_to_hire")
     return _union([_count_rows(written[name], table_name=name) for name in GOLD_STAR_TABLES])
@@ -137,9 +135,11 @@ def time_to_hire_metrics(lake: Lake, silver: dict[str, DataFrame]) -> DataFrame:
     per_app = lake.overwrite(
         hiring.time_to_hire_per_application(silver["applications"], silver["workflow_events"]),
         "gold", "metric_time_to_hire_per_application")
-    per_job = lake.overwrite(hiring.time_to_hire_per_job(per_app), "gold", "metric_time_to_hire_per_job")
-    per_dept = lake.overwrite(hiring.time_to_hire_per_department(per_app, silver["jobs"]),
-                              "gold", "metric_time_to_hire_per_department")
+    per_job, per_dept = run_concurrently([
+        lambda: lake.overwrite(hiring.time_to_hire_per_job(per_app), "gold", "metric_time_to_hire_per_job"),
+        lambda: lake.overwrite(hiring.time_to_hire_per_department(per_app, silver["jobs"]),
+                               "gold", "metric_time_to_hire_per_department"),
+    ])
     written = dict(zip(METRIC_TABLES, (per_app, per_job, per_dept)))
     return _union([_count_rows(written[name], table_name=name) for name in METRIC_TABLES])
 
@@ -154,9 +154,10 @@ def quality_run(lake: Lake, applications: DataFrame, events: DataFrame,
     Issue tables are written in full (empty when clean) and the failing
     counts are read from what was written, so no check runs twice.
     """
-    dups = lake.overwrite(quality.duplicate_keys(applications), "quality", "duplicate_application_ids")
-    late_hires = lake.overwrite(quality.hired_before_applied(applications, events),
-                                "quality", "hired_before_applied")
+    dups, late_hires = run_concurrently([
+        lambda: lake.overwrite(quality.duplicate_keys(applications), "quality", "duplicate_application_ids"),
+        lambda: lake.overwrite(quality.hired_before_applied(applications, events), "quality", "hired_before_applied"),
+    ])
     checks = [
         quality.uniqueness_verdict(dups),
         quality.check_freshness(events),

@@ -83,3 +83,20 @@ class Lake:
 
     def exists(self, layer: str, name: str) -> bool:
         return table_exists(self.spark, self.path(layer, name))
+
+
+def run_concurrently(actions: Sequence, max_parallel: int = 4) -> list:
+    """Run independent actions (table writes) as concurrent Spark jobs.
+
+    Spark schedules jobs submitted from several threads side by side, so
+    small writes fill idle cores instead of queueing; large writes simply
+    share the cluster.  Results come back in order; the first failure is
+    raised after all actions finish.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

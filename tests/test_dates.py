@@ -42,7 +42,7 @@ def test_strict_matrix(spark):
     assert [(r.s, r.d) for r in got] == STRICT
 
 
-def test_reference_date_cases_have_exact_values(spark):
+def test_three_layouts_give_exact_dates(spark):
     df = spark.createDataFrame([("2023-01-01",), ("01/05/2023",), ("05-Jan-2023",)], "posted_date string")
     got = [r.posted_date for r in with_clean_date(df, "posted_date").collect()]
     assert got == [dt.date(2023, 1, 1), D, D]

@@ -1,4 +1,4 @@
-"""Operators on the hand-built edge-case set and on the reference's own cases."""
+"""Operators on the hand-built edge-case set and on single-application cases."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from talentflow.operators import analytics, events as event_ops, hiring, quality
 from tests.edge_set import frames
 
 
-def test_reference_time_to_hire_case(spark):
+def test_four_days_from_apply_to_hire(spark):
     apps = spark.createDataFrame([Row(application_id=1, apply_date="2023-01-01")])
     events = spark.createDataFrame([Row(application_id=1, new_status="Hired", event_timestamp="2023-01-05")])
     row = hiring.time_to_hire_per_application(apps, events).first()

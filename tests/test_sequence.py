@@ -21,7 +21,7 @@ def test_with_previous_equals_window_lag(spark):
         rows.append((app, event_id, day, ts, rng.choice(["A", "B", "C", None])))
     df = spark.createDataFrame(rows, "app long, event_id long, d date, ts timestamp_ntz, status string")
     order = ["d", "ts", "event_id"]
-    got = with_previous(df, ["app"], order, [F.col("d"), F.date_trunc("hour", "ts")], ["status", "d"])
+    got = with_previous(df, ["app"], order, [F.col("d"), F.to_date("ts"), F.hour("ts")], ["status", "d"])
     w = Window.partitionBy("app").orderBy(*order)
     expected = df.select("*", F.lag("status").over(w).alias("prev_status"), F.lag("d").over(w).alias("prev_d"),
                          (F.row_number().over(w) > 1).alias("has_prev"))
