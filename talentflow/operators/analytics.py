@@ -168,3 +168,23 @@ def approx_distinct_candidates_per_department(applications: DataFrame, jobs: Dat
             .groupBy("department")
             .agg(F.sum("rows").alias("pairs"),
                  F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("distinct_candidates")))
+
+
+def job_status_history(jobs: DataFrame, open_status: str = OPEN) -> DataFrame:
+    """Per job_id: versions exported, distinct statuses, first and last update, current status.
+
+    The export repeats a posting with another status or update time; the
+    current status is that of the latest ``updated_at`` (ties: the greatest
+    status text).  A grouped aggregate, so a posting with many versions is
+    combined map-side.
+    """
+    latest = F.max(F.struct("updated_at", "status"))
+    return (jobs.groupBy("job_id")
+            .agg(F.count(F.lit(1)).alias("versions"),
+                 F.countDistinct("status").alias("distinct_statuses"),
+                 F.min("updated_at").alias("first_updated"),
+                 F.max("updated_at").alias("last_updated"),
+                 latest.alias("latest"))
+            .select("job_id", "versions", "distinct_statuses", "first_updated", "last_updated",
+                    F.col("latest.status").alias("current_status"),
+                    F.coalesce(F.col("latest.status") == open_status, F.lit(False)).alias("open_now")))

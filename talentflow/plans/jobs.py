@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from talentflow.functions.json_text import arrays_to_json
+from talentflow.functions.json_text import arrays_to_json, flatten_structs as flatten_nested
 from talentflow.operators import analytics, education, events as event_ops, hiring, model, quality, silver, star, upsert
 from talentflow.plans import pipeline
 from talentflow.plans.reports import sql_analysis_report as answer_hiring_questions
@@ -51,6 +51,12 @@ def skills_to_json(spark: SparkSession, folder: str) -> DataFrame:
     return arrays_to_json(cands.select("candidate_id", "first_name", "last_name", "email", "phone", "skills"))
 
 
+def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates as a flat text-friendly table: nested profile fields become
+    ``profile.<field>`` columns and list columns JSON text."""
+    return flatten_nested(arrays_to_json(Recruiting(spark, folder).candidates))
+
+
 def silver_jobs(spark: SparkSession, folder: str) -> DataFrame:
     return silver.silver_jobs(Recruiting(spark, folder).jobs)
 
@@ -197,6 +203,10 @@ def sql_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
     return answer_hiring_questions({name: data.table(name) for name in RAW_TABLES})
 
 
+def job_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.job_status_history(Recruiting(spark, folder).jobs)
+
+
 def applications_unknown_job(spark: SparkSession, folder: str) -> DataFrame:
     data = Recruiting(spark, folder)
     return analytics.applications_unknown_job(data.applications, data.jobs)

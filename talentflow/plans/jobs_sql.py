@@ -62,6 +62,15 @@ SELECT candidate_id, first_name, last_name, email, phone,
 FROM candidates
 """
 
+FLATTEN_STRUCTS = """
+SELECT candidate_id, first_name, last_name, email, phone,
+       CASE WHEN skills IS NULL THEN NULL ELSE CAST(to_json(skills) AS VARCHAR) END AS skills,
+       profile.city AS "profile.city", profile.country AS "profile.country",
+       profile.years_experience AS "profile.years_experience", profile.open_to_remote AS "profile.open_to_remote",
+       created_at
+FROM candidates
+"""
+
 SILVER_JOBS = f"""
 SELECT job_id, title, department, status, location, description, updated_at, {POSTED_DATE} AS posted_date
 FROM jobs
@@ -471,3 +480,12 @@ SELECT {_key('degree')} AS degree_key, {_key('field_of_study')} AS field_key, co
        avg(CASE WHEN gpa > 4.0 THEN gpa / 25.0 ELSE gpa END) AS avg_gpa_4pt
 FROM education GROUP BY 1, 2
 """
+
+JOB_STATUS_HISTORY = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY updated_at DESC, status DESC NULLS LAST) AS rn
+           FROM jobs),
+     g AS (SELECT job_id, count(*) AS versions, count(DISTINCT status) AS distinct_statuses,
+                  min(updated_at) AS first_updated, max(updated_at) AS last_updated FROM jobs GROUP BY job_id)
+SELECT g.*, r.status AS current_status, coalesce(r.status = 'Open', false) AS open_now
+FROM g JOIN r ON r.job_id IS NOT DISTINCT FROM g.job_id AND r.rn = 1
+"""
