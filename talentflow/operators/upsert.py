@@ -8,9 +8,10 @@ compare with plain equality, so a NULL key never matches.  Two different
 source rows matching one target row is an error.
 
 The merged table is computed with three joins that adaptive execution can
-split when a key is hot, written to a staging folder, and only then copied
-over the target; a failure before that copy leaves the target untouched,
-and a failure during it leaves every merged row in the staging copy.
+split when a key is hot, written to a staging folder beside the target, and
+only then copied over the target.  A failure before that copy leaves the
+target untouched; a failure during it leaves every merged row staged, and
+the next upsert on the target finishes the copy before doing anything else.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.session import new_work_dir
 from talentflow.sources.lake import table_exists, write_overwrite
 
 
@@ -72,18 +72,38 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(replaced).unionByName(inserted)
 
 
-def _delete_own_folder(spark: SparkSession, path: str) -> None:
+def _fs_path(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    """True when a write to ``path`` finished (its commit marker exists)."""
+    fs, jvm_path = _fs_path(spark, path)
+    return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(jvm_path, "_SUCCESS")))
+
+
+def _delete_staging(spark: SparkSession, path: str) -> None:
+    fs, jvm_path = _fs_path(spark, path)
     fs.delete(jvm_path, True)
 
 
+def staging_path(path: str) -> str:
+    """Where the merged table is staged before it replaces the target."""
+    return f"{path.rstrip('/')}__merge_staging"
+
+
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge ``source`` into the Parquet table at ``path``; create it if missing.
 
     Raises :class:`UpsertError` (target unchanged) for an empty key list, a
-    missing column or an ambiguous match.  Assumes a single writer.
+    missing column or an ambiguous match.  If an earlier run stopped while
+    copying a finished merge over the target, that copy is completed first,
+    so a lost driver never turns into lost rows.  Assumes a single writer.
     """
+    staging = staging_path(path)
+    if _committed(spark, staging) and not _committed(spark, path):
+        write_overwrite(spark.read.parquet(staging), path)
     if not table_exists(spark, path):
         _validate(keys, source, None)
         write_overwrite(source, path)
@@ -92,14 +112,13 @@ def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     _validate(keys, source, target)
     if ambiguous_matches(target, source.select(*target.columns), keys).limit(1).count() > 0:
         raise UpsertError(f"two different source rows match one target row on keys {list(keys)}")
-    staging = new_work_dir(spark, "upsert-staging")
     write_overwrite(merge_frames(target, source, keys), staging)
     try:
         write_overwrite(spark.read.parquet(staging), path)
     except Exception as exc:
         raise UpsertError(f"copying the merged table to {path} failed; "
-                          f"all merged rows remain at {staging}") from exc
-    _delete_own_folder(spark, staging)
+                          f"all merged rows remain at {staging} and the next upsert restores them") from exc
+    _delete_staging(spark, staging)
     return spark.read.parquet(path)
 
 
