@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.functions.dates import clean_date, with_clean_date
+from talentflow.functions.dates import clean_date, strict_date_iso, with_clean_date
 
 # The raw date column of each table that has a silver version.
 SILVER_DATE_COLUMNS = {
@@ -47,7 +47,6 @@ def lenient_event_dates(events: DataFrame) -> DataFrame:
 
 def strict_apply_dates(applications: DataFrame) -> DataFrame:
     """application_id, the raw apply_date text and its strict ISO text."""
-    from talentflow.functions.dates import strict_date_iso
     return applications.select("application_id", "apply_date",
                                strict_date_iso("apply_date").alias("apply_date_iso"))
 

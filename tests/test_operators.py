@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import Row
 
@@ -120,7 +121,6 @@ def test_volume_check_name_follows_tolerance():
 
 
 def test_suite_document(spark):
-    import json
     summary = spark.createDataFrame(
         [(2, "b", "INFO", "x"), (1, "a", "PASS", "ok"), (3, "c", "WARN", None)],
         "position int, check_name string, status string, details string")

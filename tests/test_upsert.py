@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from talentflow.operators.upsert import UpsertError, latest_per_key, merge_frames, upsert_table
+import shutil
+
+from talentflow.operators.upsert import UpsertError, latest_per_key, merge_frames, staging_path, upsert_table
 
 SCHEMA = "k int, v string"
 
@@ -70,12 +72,10 @@ def test_collapsed_batches_equal_sequential_batches(spark):
 
 
 def test_interrupted_copy_is_finished_by_the_next_upsert(spark, tmp_path):
-    from talentflow.operators.upsert import staging_path
     path = _table(spark, tmp_path, [(1, "a"), (2, "b")])
     upsert_table(spark, path, spark.createDataFrame([(2, "x")], SCHEMA), ["k"])
     # Simulate a driver lost while copying a finished merge over the target.
     spark.createDataFrame([(1, "a"), (2, "y")], SCHEMA).write.parquet(staging_path(path))
-    import shutil
     shutil.rmtree(path)
     out = upsert_table(spark, path, spark.createDataFrame([(3, "z")], SCHEMA), ["k"])
     assert _rows(out) == [(1, "a"), (2, "y"), (3, "z")]
