@@ -13,9 +13,9 @@ from talentflow.plans import jobs
 from tests.conftest import data_root
 
 
-@pytest.fixture(scope="module")
-def folder() -> str:
-    return os.path.join(data_root(), "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request) -> str:
+    return os.path.join(data_root(), request.param)
 
 
 def _within(estimate: float, exact: int) -> bool:
