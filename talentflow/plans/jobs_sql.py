@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs in :mod:`talentflow.plans.jobs`.
+"""SQL (DuckDB dialect) stating what each job in :mod:`talentflow.plans.jobs` returns.
 
 Each constant states, over views named after the recruiting tables, what
 the job of the same name returns.  The test-suite runs both and compares.

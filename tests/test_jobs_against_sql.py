@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly what the SQL states."""
+"""Every job with a SQL statement returns exactly what the SQL states."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ CASES = sorted(name.lower() for name in dir(jobs_sql)
 
 @pytest.mark.parametrize("folder_name", ["small_folder", "odd_folder"])
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_its_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     df = getattr(jobs, name)(spark, folder)
     cols, expected = sql_rows(duck(folder), getattr(jobs_sql, name.upper()))
