@@ -39,14 +39,17 @@ def _silver(data: Recruiting) -> dict[str, DataFrame]:
 # --- cleaning ---------------------------------------------------------------
 
 def normalize_date_lenient(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status event's raw date text beside its lenient DATE (time of day ignored)."""
     return silver.lenient_event_dates(Recruiting(spark, folder).events)
 
 
 def normalize_date_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application's raw apply date beside its ISO text under the exact-format rule."""
     return silver.strict_apply_dates(Recruiting(spark, folder).applications)
 
 
 def skills_to_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates with the skills list encoded as JSON array text, for text-only stores."""
     cands = Recruiting(spark, folder).candidates
     return arrays_to_json(cands.select("candidate_id", "first_name", "last_name", "email", "phone", "skills"))
 
@@ -58,18 +61,22 @@ def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_jobs(spark: SparkSession, folder: str) -> DataFrame:
+    """Job postings with posted_date as a DATE; every row and other column kept."""
     return silver.silver_jobs(Recruiting(spark, folder).jobs)
 
 
 def silver_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications with apply_date as a DATE; every row and other column kept."""
     return silver.silver_applications(Recruiting(spark, folder).applications)
 
 
 def silver_workflow_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Status events with event_timestamp as a DATE; every row and other column kept."""
     return silver.silver_events(Recruiting(spark, folder).events)
 
 
 def build_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three silver tables and report rows and unreadable dates per table."""
     data = Recruiting(spark, folder)
     bronze = {"jobs": data.jobs, "applications": data.applications, "workflow_events": data.events}
     return pipeline.build_silver(_lake(spark, "silver"), bronze)
@@ -78,27 +85,33 @@ def build_silver(spark: SparkSession, folder: str) -> DataFrame:
 # --- star schema ------------------------------------------------------------
 
 def dim_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Job dimension: identity, title, department and cleaned posting date per job row."""
     return star.dim_job(Recruiting(spark, folder).jobs)
 
 
 def dim_candidate(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate dimension: identity, names, contacts and the skills list per candidate row."""
     return star.dim_candidate(Recruiting(spark, folder).candidates)
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Date dimension of the days seen in applications and events, keyed yyyyMMdd."""
     data = Recruiting(spark, folder)
     return star.dim_date(data.applications, data.events)
 
 
 def fact_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Application fact: job, candidate and cleaned apply date per application row."""
     return star.fact_applications(Recruiting(spark, folder).applications)
 
 
 def fact_workflow_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Workflow fact: old and new status and cleaned date per status event."""
     return star.fact_workflow_events(Recruiting(spark, folder).events)
 
 
 def metric_time_to_hire(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the gold time-to-hire table built from the fact tables and read it back."""
     data = Recruiting(spark, folder)
     metric = pipeline.metric_time_to_hire(star.fact_applications(data.applications),
                                           star.fact_workflow_events(data.events))
@@ -106,6 +119,7 @@ def metric_time_to_hire(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_gold_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver, then the star schema and gold time-to-hire table; report their row counts."""
     data = Recruiting(spark, folder)
     lake = _lake(spark, "gold-star")
     pipeline.build_silver(lake, {"jobs": data.jobs, "applications": data.applications,
@@ -134,36 +148,44 @@ def _per_application(data: Recruiting) -> DataFrame:
 
 
 def first_hire_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest hire date per application from the status events."""
     return hiring.first_hire_date(Recruiting(spark, folder).events)
 
 
 def time_to_hire_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from applying to the first hire for every application row."""
     return _per_application(Recruiting(spark, folder))
 
 
 def time_to_hire_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days to hire per job_id, unhired applications excluded from the mean."""
     return hiring.time_to_hire_per_job(_per_application(Recruiting(spark, folder)))
 
 
 def time_to_hire_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days to hire per department over applications (not over job means)."""
     data = Recruiting(spark, folder)
     return hiring.time_to_hire_per_department(_per_application(data), data.jobs)
 
 
 def time_to_hire_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the per-application, per-job and per-department time-to-hire tables."""
     return pipeline.time_to_hire_metrics(_lake(spark, "metrics"), _silver(Recruiting(spark, folder)))
 
 
 def time_to_hire_by_apply_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly apply cohorts: applications, hires and mean days to hire."""
     return hiring.time_to_hire_by_apply_month(_per_application(Recruiting(spark, folder)))
 
 
 def hires_by_department_month(spark: SparkSession, folder: str) -> DataFrame:
+    """First hires per department and month of hire, with mean days to hire."""
     data = Recruiting(spark, folder)
     return hiring.hires_by_department_month(_per_application(data), data.jobs)
 
 
 def approx_time_to_hire_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of days to hire per department."""
     data = Recruiting(spark, folder)
     return hiring.time_to_hire_quantiles(_per_application(data), data.jobs)
 
@@ -171,60 +193,73 @@ def approx_time_to_hire_quantiles(spark: SparkSession, folder: str) -> DataFrame
 # --- hiring questions -------------------------------------------------------
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each of the five source tables."""
     data = Recruiting(spark, folder)
     return analytics.table_row_counts({name: data.table(name) for name in RAW_TABLES})
 
 
 def open_jobs_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of job rows whose status is exactly Open."""
     return analytics.open_jobs_count(Recruiting(spark, folder).jobs)
 
 
 def open_jobs_by_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Open job rows per department."""
     return analytics.open_jobs_by_department(Recruiting(spark, folder).jobs)
 
 
 def top_departments(spark: SparkSession, folder: str) -> DataFrame:
+    """The five departments drawing the most applications."""
     data = Recruiting(spark, folder)
     return analytics.top_departments(data.applications, data.jobs)
 
 
 def department_application_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per department for every department."""
     data = Recruiting(spark, folder)
     return analytics.department_application_counts(data.applications, data.jobs)
 
 
 def frequent_applicants(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidates with more than three applications that name a job."""
     data = Recruiting(spark, folder)
     return analytics.frequent_applicants(data.applications, data.candidates)
 
 
 def sql_analysis_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts, open jobs, top departments and frequent applicants in one report."""
     data = Recruiting(spark, folder)
     return answer_hiring_questions({name: data.table(name) for name in RAW_TABLES})
 
 
 def job_status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job posting: versions, statuses, first and last update, current status."""
     return analytics.job_status_history(Recruiting(spark, folder).jobs)
 
 
 def applications_unknown_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose job_id is missing or names no job posting."""
     data = Recruiting(spark, folder)
     return analytics.applications_unknown_job(data.applications, data.jobs)
 
 
 def candidate_application_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per candidate: applications, distinct jobs, hires, first and last apply date."""
     return analytics.candidate_application_summary(_per_application(Recruiting(spark, folder)))
 
 
 def duplicate_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate ids listed more than once, with how their copies differ."""
     return analytics.duplicate_candidates(Recruiting(spark, folder).candidates)
 
 
 def approx_applicants_per_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per job_id: application rows and estimated distinct applicants."""
     return analytics.approx_applicants_per_job(Recruiting(spark, folder).applications)
 
 
 def approx_distinct_candidates_per_department(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department: application/job pairs and estimated distinct candidates."""
     data = Recruiting(spark, folder)
     return analytics.approx_distinct_candidates_per_department(data.applications, data.jobs)
 
@@ -232,36 +267,44 @@ def approx_distinct_candidates_per_department(spark: SparkSession, folder: str)
 # --- event log --------------------------------------------------------------
 
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each (old, new) status change occurs, and in how many applications."""
     return event_ops.status_transition_counts(Recruiting(spark, folder).events)
 
 
 def current_status_per_application(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest dated status of each application."""
     return event_ops.current_status_per_application(Recruiting(spark, folder).events)
 
 
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events naming no loaded application, per application id."""
     data = Recruiting(spark, folder)
     return event_ops.orphan_events(data.events, data.applications)
 
 
 def dedup_events_silver(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver events with redelivered copies removed and read them back."""
     deduped = event_ops.dedup_events(Recruiting(spark, folder).events)
     return _lake(spark, "dedup").overwrite(deduped, "silver", "workflow_events_dedup")
 
 
 def late_event_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival day: events, late and undated events, and the worst lateness."""
     return event_ops.late_event_report(Recruiting(spark, folder).events)
 
 
 def status_chain_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications whose consecutive events do not chain (old status differs from the previous new status)."""
     return event_ops.status_chain_breaks(Recruiting(spark, folder).events)
 
 
 def stage_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """Stays per status: count, mean and longest days before the next status change."""
     return event_ops.stage_durations(Recruiting(spark, folder).events)
 
 
 def events_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """Write silver events partitioned by event date and report rows per stored partition."""
     lake = _lake(spark, "events-by-date")
     path = lake.path("silver", "workflow_events_by_date")
     pipeline_events = silver.silver_events(Recruiting(spark, folder).events)
@@ -289,6 +332,7 @@ def events_between(spark: SparkSession, path: str, first_day: str, last_day: str
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a quarantine report of raw date values that clean to NULL."""
     data = Recruiting(spark, folder)
     report = event_ops.unreadable_dates({
         "jobs": (data.jobs, "posted_date"),
@@ -301,35 +345,42 @@ def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality ----------------------------------------------------------------
 
 def check_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: is application_id unique in silver applications."""
     return quality.check_uniqueness(silver.silver_applications(Recruiting(spark, folder).applications))
 
 
 def duplicate_application_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the uniqueness issue table (repeated ids with their row counts)."""
     dups = quality.duplicate_keys(Recruiting(spark, folder).applications)
     return _lake(spark, "quality").overwrite(dups, "quality", "duplicate_application_ids")
 
 
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: the latest event date (informational)."""
     return quality.check_freshness(Recruiting(spark, folder).events)
 
 
 def check_status_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality check: hire events dated before their application."""
     data = Recruiting(spark, folder)
     return quality.check_status_sequence(data.applications, data.events)
 
 
 def hired_before_applied(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the status-order issue table (hire event and application pairs out of order)."""
     data = Recruiting(spark, folder)
     issues = quality.hired_before_applied(data.applications, data.events)
     return _lake(spark, "quality").overwrite(issues, "quality", "hired_before_applied")
 
 
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the four checks in order and store summary, issues, history and JSON report."""
     data = _silver(Recruiting(spark, folder))
     return pipeline.quality_run(_lake(spark, "quality"), data["applications"], data["workflow_events"])
 
 
 def quality_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The expectation-suite rows of a quality run, also written as one JSON document."""
     lake = _lake(spark, "quality")
     data = _silver(Recruiting(spark, folder))
     summary = pipeline.quality_run(lake, data["applications"], data["workflow_events"])
@@ -376,10 +427,12 @@ def merge_application_updates(spark: SparkSession, lake: Lake, data: Recruiting)
 
 
 def upsert_application_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge every correction batch into the applications table by application_id."""
     return merge_application_updates(spark, _lake(spark, "upsert"), Recruiting(spark, folder))
 
 
 def refresh_time_to_hire_after_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the corrections, then rewrite time-to-hire per job."""
     data = Recruiting(spark, folder)
     lake = _lake(spark, "refresh")
     merged = merge_application_updates(spark, lake, data)
@@ -390,6 +443,7 @@ def refresh_time_to_hire_after_updates(spark: SparkSession, folder: str) -> Data
 # --- tables and feed --------------------------------------------------------
 
 def table_overwrite_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write applications twice in overwrite mode and read the table back."""
     apps = Recruiting(spark, folder).applications
     path = _lake(spark, "roundtrip").path("bronze", "applications")
     write_overwrite(apps, path)
@@ -409,6 +463,7 @@ def append_batches(updates: DataFrame, path: str, batch_col: str = "batch_no") -
 
 
 def table_append_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Land each correction batch by appending, in batch order."""
     updates = Recruiting(spark, folder).updates
     path = _lake(spark, "landing").path("bronze", "application_updates")
     append_batches(updates, path)
@@ -416,10 +471,12 @@ def table_append_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_json_lines_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the raw feed lines as JSON Lines, keeping unreadable lines as corrupt records."""
     return scan_json_lines(Recruiting(spark, folder).feed_lines)
 
 
 def ingest_event_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse the feed into typed events and write them; quarantine lines that are not one JSON object."""
     lake = _lake(spark, "feed")
     events, bad = parse_feed_lines(Recruiting(spark, folder).feed_lines)
     lake.overwrite(bad, "quality", "feed_quarantine")
@@ -434,12 +491,14 @@ def feed_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def education_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Education rows per folded degree and field of study."""
     return education.education_degree_summary(Recruiting(spark, folder).education, as_of_year=2025)
 
 
 # --- model ------------------------------------------------------------------
 
 def hire_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit a hire-outcome model on earlier applications and score all, later ones held out."""
     data = Recruiting(spark, folder)
     features = model.hire_features(data.applications, data.jobs, data.events)
     return model.train_and_score(features)
