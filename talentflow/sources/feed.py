@@ -71,15 +71,18 @@ def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     line_id, source_file and the line.
     """
     parsed = with_parsed_object(lines, line_col)
-    good = parsed.filter(F.col("_obj").isNotNull())
     obj = F.col("_obj")
-    events = good.select(
-        "line_id", "received_at",
+    fields = F.struct(
+        F.col("line_id").alias("line_id"), F.col("received_at").alias("received_at"),
         _id_field(obj, "application_id").alias("application_id"),
         _text_field(obj, "old_status").alias("old_status"),
         _text_field(obj, "new_status").alias("new_status"),
         _text_field(obj, "event_timestamp").alias("event_timestamp"),
-    ).withColumn("event_date", lenient_date("event_timestamp"))
+    )
+    # A generator instead of a filter: a filter on the parsed object would be
+    # pushed below the projection and parse every line a second time.
+    events = (parsed.select(F.inline(F.when(obj.isNotNull(), F.array(fields))))
+              .withColumn("event_date", lenient_date("event_timestamp")))
     quarantine = parsed.filter(F.col("_obj").isNull()).select("line_id", "source_file", line_col)
     return events, quarantine
 
