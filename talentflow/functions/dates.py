@@ -80,3 +80,16 @@ def with_clean_date(df: DataFrame, name: str) -> DataFrame:
     """Replace date text column ``name`` with its DATE, moved to the last position."""
     others = [F.col(c) for c in df.columns if c != name]
     return df.select(*others, clean_date(df, name).alias(name))
+
+
+def keep_where(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, evaluating derived columns once.
+
+    Catalyst pushes a filter below the projection that derives the columns it
+    tests, substituting their expressions, so a filter on a cleaned date would
+    run the date rule twice per row.  Emitting the kept rows through a
+    generator (``inline`` of a one-element array) gives the same rows without
+    a second evaluation, because filters are not pushed through generators.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))

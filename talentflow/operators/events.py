@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.functions.dates import clean_date
+from talentflow.functions.dates import clean_date, keep_where
 from talentflow.operators.keys import align_key_types
 from talentflow.operators.sequence import with_previous
 
@@ -86,9 +86,11 @@ def ordered_distinct_events(events: DataFrame) -> DataFrame:
     """
     once = events.select("application_id", "event_id", "ingested_at", "old_status", "new_status",
                          "event_timestamp").distinct()
-    dated = (once.select("application_id", "event_id", "ingested_at", "old_status", "new_status",
-                         clean_date(once, "event_timestamp").alias("event_date"))
-             .filter(F.col("application_id").isNotNull() & F.col("event_date").isNotNull()))
+    dated = keep_where(
+        once.filter(F.col("application_id").isNotNull())
+            .select("application_id", "event_id", "ingested_at", "old_status", "new_status",
+                    clean_date(once, "event_timestamp").alias("event_date")),
+        F.col("event_date").isNotNull())
     return with_previous(
         dated,
         group=["application_id"],

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.functions.dates import clean_date
+from talentflow.functions.dates import clean_date, keep_where
 from talentflow.operators.hiring import HIRED
 from talentflow.operators.keys import align_key_types
 from talentflow.session import checkpoint_root
@@ -108,11 +108,12 @@ def check_status_sequence(applications: DataFrame, events: DataFrame, hired_stat
     a replayed application with many events collapses before the join.
     """
     hires = _hire_events(events, hired_status)
-    hire_days = (hires.select("application_id", clean_date(hires, "event_timestamp").alias("d"))
-                 .filter(F.col("d").isNotNull())
+    hire_days = (keep_where(hires.select("application_id", clean_date(hires, "event_timestamp").alias("d")),
+                            F.col("d").isNotNull())
                  .groupBy("application_id", "d").agg(F.count(F.lit(1)).alias("h")))
-    apply_days = (applications.select("application_id", clean_date(applications, "apply_date").alias("a"))
-                  .filter(F.col("application_id").isNotNull() & F.col("a").isNotNull())
+    apps = applications.filter(F.col("application_id").isNotNull())
+    apply_days = (keep_where(apps.select("application_id", clean_date(apps, "apply_date").alias("a")),
+                             F.col("a").isNotNull())
                   .groupBy("application_id", "a").agg(F.count(F.lit(1)).alias("k")))
     apply_days = align_key_types(hire_days, apply_days, ["application_id"])
     pairs = (hire_days.join(apply_days, "application_id").filter(F.col("d") < F.col("a"))
