@@ -38,23 +38,32 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 @dataclass(frozen=True)
 class RawFiles:
-    """Locations of the five raw exports (files or folders of files)."""
+    """Locations of the five raw exports (files or folders of files).
+
+    ``csv_multi_line`` keeps quoted line breaks inside CSV fields (job
+    descriptions carry them); each CSV file is then read by one task, so
+    large exports should arrive as many files.  Set it to False only when
+    no CSV field can hold a line break, which lets Spark split big files.
+    """
 
     jobs: str
     candidates: str
     education: str
     applications: str
     workflow_events: str
+    csv_multi_line: bool = True
 
 
 def read_raw(lake: Lake, raw: RawFiles) -> dict[str, DataFrame]:
     """The five raw sources: CSV as text by header name, JSON with declared schemas."""
     spark = lake.spark
     return {
-        "jobs": raw_files.read_csv_text(spark, raw.jobs, raw_files.JOBS_COLUMNS),
+        "jobs": raw_files.read_csv_text(spark, raw.jobs, raw_files.JOBS_COLUMNS, raw.csv_multi_line),
         "candidates": raw_files.read_json_document(spark, raw.candidates),
-        "education": raw_files.read_csv_text(spark, raw.education, raw_files.EDUCATION_COLUMNS),
-        "applications": raw_files.read_csv_text(spark, raw.applications, raw_files.APPLICATIONS_COLUMNS),
+        "education": raw_files.read_csv_text(spark, raw.education, raw_files.EDUCATION_COLUMNS,
+                                             raw.csv_multi_line),
+        "applications": raw_files.read_csv_text(spark, raw.applications, raw_files.APPLICATIONS_COLUMNS,
+                                                raw.csv_multi_line),
         "workflow_events": raw_files.read_json_lines(spark, raw.workflow_events),
     }
 
