@@ -190,3 +190,43 @@ def suite_document(expectations: DataFrame, suite_name: str = DEFAULT_SUITE_NAME
                    items.alias("expectations"),
                    F.struct(created_col.alias("created")).alias("meta"))
     return expectations.agg(F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+
+
+# --- candidate profiles -----------------------------------------------------
+
+# An address with one @, something before it and a dotted domain after it.
+EMAIL_PATTERN = r"^[^@\s]+@[^@\s]+\.[^@\s]+$"
+# Plausible phone numbers carry 7 to 15 digits whatever their layout.
+PHONE_DIGITS = (7, 15)
+
+
+def candidate_profile_issues(candidates: DataFrame) -> DataFrame:
+    """Per profile issue: candidate rows showing it and distinct candidate ids.
+
+    Issues: missing_email, malformed_email, missing_phone, odd_phone (digit
+    count outside 7-15), missing_first_name, padded_name (leading or trailing
+    spaces) and duplicate_skills (entries equal after trimming and lower-casing).
+    Each row is expanded into its issues, then counted by a grouped aggregate.
+    """
+    email, phone = F.col("email"), F.col("phone")
+    digits = F.length(F.regexp_replace(phone, "[^0-9]", ""))
+    skills = F.filter(F.col("skills"), lambda s: s.isNotNull())
+    folded = F.array_distinct(F.transform(skills, lambda s: F.lower(F.trim(s))))
+
+    def padded(col: str) -> F.Column:
+        return F.coalesce(F.col(col) != F.trim(F.col(col)), F.lit(False))
+
+    issues = [
+        ("missing_email", email.isNull()),
+        ("malformed_email", email.isNotNull() & ~email.rlike(EMAIL_PATTERN)),
+        ("missing_phone", phone.isNull()),
+        ("odd_phone", phone.isNotNull() & ((digits < PHONE_DIGITS[0]) | (digits > PHONE_DIGITS[1]))),
+        ("missing_first_name", F.col("first_name").isNull()),
+        ("padded_name", padded("first_name") | padded("last_name")),
+        ("duplicate_skills", F.coalesce(F.size(folded) < F.size(skills), F.lit(False))),
+    ]
+    flagged = candidates.select(
+        "candidate_id", F.explode(F.array(*[F.when(cond, F.lit(name)) for name, cond in issues])).alias("issue"))
+    return (flagged.filter(F.col("issue").isNotNull())
+            .groupBy("issue")
+            .agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("candidate_id").alias("candidates")))

@@ -355,6 +355,11 @@ def duplicate_application_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _lake(spark, "quality").overwrite(dups, "quality", "duplicate_application_ids")
 
 
+def candidate_profile_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate rows and ids per profile issue (contacts, names, skills)."""
+    return quality.candidate_profile_issues(Recruiting(spark, folder).candidates)
+
+
 def check_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Quality check: the latest event date (informational)."""
     return quality.check_freshness(Recruiting(spark, folder).events)

@@ -489,3 +489,23 @@ WITH r AS (SELECT *, row_number() OVER (PARTITION BY job_id ORDER BY updated_at
 SELECT g.*, r.status AS current_status, coalesce(r.status = 'Open', false) AS open_now
 FROM g JOIN r ON r.job_id IS NOT DISTINCT FROM g.job_id AND r.rn = 1
 """
+
+_SKILLS = "list_filter(skills, lambda x: x IS NOT NULL)"
+_DIGITS = "length(regexp_replace(phone, '[^0-9]', '', 'g'))"
+
+CANDIDATE_PROFILE_QUALITY = f"""
+WITH flags AS (
+  SELECT candidate_id, 'missing_email' AS issue FROM candidates WHERE email IS NULL
+  UNION ALL SELECT candidate_id, 'malformed_email' FROM candidates
+   WHERE email IS NOT NULL AND NOT regexp_matches(email, '^[^@\\s]+@[^@\\s]+\\.[^@\\s]+$')
+  UNION ALL SELECT candidate_id, 'missing_phone' FROM candidates WHERE phone IS NULL
+  UNION ALL SELECT candidate_id, 'odd_phone' FROM candidates
+   WHERE phone IS NOT NULL AND ({_DIGITS} < 7 OR {_DIGITS} > 15)
+  UNION ALL SELECT candidate_id, 'missing_first_name' FROM candidates WHERE first_name IS NULL
+  UNION ALL SELECT candidate_id, 'padded_name' FROM candidates
+   WHERE coalesce(first_name <> trim(first_name), false) OR coalesce(last_name <> trim(last_name), false)
+  UNION ALL SELECT candidate_id, 'duplicate_skills' FROM candidates
+   WHERE coalesce(len(list_distinct(list_transform({_SKILLS}, lambda x: lower(trim(x))))) < len({_SKILLS}), false)
+)
+SELECT issue, count(*) AS rows, count(DISTINCT candidate_id) AS candidates FROM flags GROUP BY issue
+"""
