@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from talentflow.functions.dates import clean_date, lenient_date
 from talentflow.operators.hiring import HIRED
 from talentflow.operators.upsert import upsert_table
+from talentflow.sources.lake import table_exists
 from talentflow.sources.raw_files import EVENTS_SCHEMA
 
 
@@ -106,7 +107,14 @@ def start_first_hire(events: DataFrame, table_path: str, checkpoint: str,
     """Keep ``table_path`` equal to the first hire date per application."""
 
     def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        upsert_table(batch.sparkSession, table_path, batch, ["application_id"])
+        spark = batch.sparkSession
+        if table_exists(spark, table_path):
+            # The stored date wins when it is earlier, so the table stays right
+            # even if the stream restarts with fresh state.
+            stored = spark.read.parquet(table_path).withColumnRenamed("hire_date", "stored")
+            batch = (batch.join(stored, "application_id", "left")
+                     .select("application_id", F.least("hire_date", "stored").alias("hire_date")))
+        upsert_table(spark, table_path, batch, ["application_id"])
 
     writer = (first_hire_stream(events).writeStream.outputMode("update")
               .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))

@@ -51,3 +51,17 @@ def test_date_bounded_reads_prune_partitions(spark, small_folder, tmp_path):
     days = {r.event_date for r in df.select("event_date").distinct().collect()}
     assert days and all(d.year == 2023 and d.month == 1 for d in days)
     assert os.path.isdir(path)
+
+
+def test_hot_keys_are_combined_before_shuffles(spark, small_folder):
+    assert "partial_min(" in _plan(jobs.first_hire_date(spark, small_folder))
+    dept = _plan(jobs.time_to_hire_per_department(spark, small_folder))
+    assert "partial_sum(time_to_hire_days" in dept
+    sketches = _plan(jobs.approx_distinct_candidates_per_department(spark, small_folder))
+    assert "hll_sketch_agg" in sketches and "hll_union_agg" in sketches
+
+
+def test_event_order_windows_are_chunked(spark, small_folder):
+    plan = _plan(jobs.status_chain_breaks(spark, small_folder))
+    event_windows = [line for line in plan.split("\n") if "Window [row_number()" in line]
+    assert event_windows and all("_chunk0" in line and "_chunk2" in line for line in event_windows)
