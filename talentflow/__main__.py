@@ -1,6 +1,7 @@
 """Command line: run one job over a table folder, or the whole pipeline over raw files.
 
     python -m talentflow list
+    python -m talentflow tables --lake /data/lake
     python -m talentflow query time_to_hire_per_department --tables /data/tables [--out /data/out]
     python -m talentflow etl --jobs raw/jobs_csv --candidates raw/candidates_json \\
         --education raw/education_csv --applications raw/applications_csv \\
@@ -52,12 +53,21 @@ def main(argv: list[str] | None = None) -> None:
     for field in ("jobs", "candidates", "education", "applications", "events"):
         e.add_argument(f"--{field}", required=True)
     e.add_argument("--lake", required=True)
+    t = sub.add_parser("tables", help="list the lake's tables with their row counts")
+    t.add_argument("--lake", required=True)
     args = parser.parse_args(argv)
 
     if args.command == "list":
         print("\n".join(job_names()))
         return
     spark = _session(args.master)
+    if args.command == "tables":
+        inventory = Lake(spark, args.lake).inventory()
+        if inventory is None:
+            print("no tables")
+        else:
+            inventory.orderBy("layer", "table_name").show(1000, truncate=False)
+        return
     if args.command == "query":
         result = getattr(jobs, args.name)(spark, args.tables)
         if args.out:

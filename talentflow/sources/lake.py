@@ -12,6 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "quality")
@@ -85,6 +86,28 @@ class Lake:
     def exists(self, layer: str, name: str) -> bool:
         return table_exists(self.spark, self.path(layer, name))
 
+    def table_names(self, layer: str) -> list[str]:
+        """Names of the Parquet tables stored in one layer (a metadata listing)."""
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{layer}")
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [status.getPath().getName() for status in fs.listStatus(root) if status.isDirectory()]
+        return sorted(n for n in names if not n.startswith(("_", ".")) and self.exists(layer, n))
+
+    def inventory(self) -> DataFrame | None:
+        """(layer, table_name, row_count) for every table in the lake; None when empty."""
+        parts = [self.read(layer, name).agg(F.count(F.lit(1)).alias("row_count"))
+                 .select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "row_count")
+                 for layer in LAYERS for name in self.table_names(layer)]
+        if not parts:
+            return None
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out
+
 
 def run_concurrently(actions: Sequence, max_parallel: int = 4) -> list:
     """Run independent actions (table writes) as concurrent Spark jobs.

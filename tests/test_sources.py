@@ -62,3 +62,12 @@ def test_lake_overwrite_and_append(spark, tmp_path):
     assert lake.append(df, "bronze", "u").count() == 5
     assert lake.append(df, "bronze", "u").count() == 10
     assert table_exists(spark, lake.path("bronze", "u"))
+
+
+def test_lake_inventory(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    assert lake.inventory() is None
+    lake.overwrite(spark.range(3), "bronze", "a")
+    lake.overwrite(spark.range(2), "gold", "b")
+    rows = sorted(tuple(r) for r in lake.inventory().collect())
+    assert rows == [("bronze", "a", 3), ("gold", "b", 2)]
