@@ -10,6 +10,7 @@ read back from storage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -460,11 +461,16 @@ def append_batches(updates: DataFrame, path: str, batch_col: str = "batch_no") -
     """Append each batch to the landing table at ``path`` in ascending batch order.
 
     The first append creates the table.  Only the list of batch numbers
-    comes to the driver.
+    comes to the driver.  The input is persisted once, so the per-batch
+    appends do not each scan the whole source.
     """
-    numbers = [r[0] for r in updates.select(batch_col).distinct().orderBy(batch_col).collect()]
-    for number in numbers:
-        write_append(updates.filter(F.col(batch_col) == number), path)
+    cached = updates.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbers = [r[0] for r in cached.select(batch_col).distinct().orderBy(batch_col).collect()]
+        for number in numbers:
+            write_append(cached.filter(F.col(batch_col) == number), path)
+    finally:
+        cached.unpersist()
 
 
 def table_append_batches(spark: SparkSession, folder: str) -> DataFrame:
