@@ -308,8 +308,7 @@ def events_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Write silver events partitioned by event date and report rows per stored partition."""
     lake = _lake(spark, "events-by-date")
     path = lake.path("silver", "workflow_events_by_date")
-    pipeline_events = silver.silver_events(Recruiting(spark, folder).events)
-    write_events_by_date(pipeline_events, path)
+    write_events_by_date(silver.silver_events(Recruiting(spark, folder).events), path)
     stored = spark.read.parquet(path)
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
