@@ -29,11 +29,19 @@ def spark():
     yield session
 
 
+def table_set(name: str) -> str:
+    """Folder of one table set under TEST_DATA_DIR; skips the test when it is absent."""
+    folder = os.path.join(data_root(), name)
+    if not os.path.isdir(folder):
+        pytest.skip(f"table set {name} not present under TEST_DATA_DIR")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def small_folder() -> str:
-    return os.path.join(data_root(), "sf0.001")
+    return table_set("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def odd_folder() -> str:
-    return os.path.join(data_root(), "odd")
+    return table_set("odd")

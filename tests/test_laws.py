@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from talentflow.operators import events as event_ops, hiring
 from talentflow.plans import jobs
-from tests.conftest import data_root
+from tests.conftest import table_set
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request) -> str:
-    return os.path.join(data_root(), request.param)
+    return table_set(request.param)
 
 
 def _within(estimate: float, exact: int) -> bool:
