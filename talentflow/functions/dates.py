@@ -42,11 +42,16 @@ def _as_column(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
+def _real(date: Column) -> Column:
+    """The date when it is in the common era; a year 0000 is not a calendar year."""
+    return F.when(date >= F.lit("0001-01-01").cast("date"), date)
+
+
 def lenient_date(text: Column | str) -> Column:
     """Raw date text to DATE under the lenient rule; NULL when unreadable."""
     text = _as_column(text)
     candidates = [
-        F.try_to_date(F.regexp_extract(text, f"^ *({shape})(?:[^0-9]|$)", 1), fmt)
+        _real(F.try_to_date(F.regexp_extract(text, f"^ *({shape})(?:[^0-9]|$)", 1), fmt))
         for shape, fmt in LENIENT_SHAPES
     ]
     return F.coalesce(*candidates)
@@ -56,7 +61,7 @@ def strict_date_iso(text: Column | str) -> Column:
     """Raw date text to ISO ``yyyy-MM-dd`` text, only for exact whole-text matches."""
     text = _as_column(text)
     candidates = [
-        F.when(text.rlike(f"^{shape}$"), F.try_to_date(text, fmt))
+        F.when(text.rlike(f"^{shape}$"), _real(F.try_to_date(text, fmt)))
         for shape, fmt in STRICT_SHAPES
     ]
     return F.date_format(F.coalesce(*candidates), "yyyy-MM-dd")

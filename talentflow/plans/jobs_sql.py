@@ -14,11 +14,16 @@ _STRPTIME = {"yyyy-M-d": "%Y-%m-%d", "M/d/yyyy": "%m/%d/%Y",
              "d-MMM-yyyy": "%d-%b-%Y", "d-MMMM-yyyy": "%d-%B-%Y"}
 
 
+def _real(date_sql: str) -> str:
+    """Dates in the common era only: a year 0000 is not a calendar year."""
+    return f"(CASE WHEN {date_sql} >= DATE '0001-01-01' THEN {date_sql} END)"
+
+
 def lenient(expr: str) -> str:
     """SQL of the lenient date rule applied to ``expr``."""
     parts = [
-        "CAST(try_strptime(regexp_extract(" + expr + ", '^ *(" + shape + ")([^0-9]|$)', 1), '"
-        + _STRPTIME[fmt] + "') AS DATE)"
+        _real("CAST(try_strptime(regexp_extract(" + expr + ", '^ *(" + shape + ")([^0-9]|$)', 1), '"
+              + _STRPTIME[fmt] + "') AS DATE)")
         for shape, fmt in LENIENT_SHAPES
     ]
     return "coalesce(" + ", ".join(parts) + ")"
@@ -27,8 +32,8 @@ def lenient(expr: str) -> str:
 def strict(expr: str) -> str:
     """SQL of the strict rule: ISO text or NULL."""
     parts = [
-        "CASE WHEN regexp_full_match(" + expr + ", '" + shape + "') THEN try_strptime(" + expr
-        + ", '" + _STRPTIME[fmt] + "') END"
+        "CASE WHEN regexp_full_match(" + expr + ", '" + shape + "') THEN "
+        + _real("CAST(try_strptime(" + expr + ", '" + _STRPTIME[fmt] + "') AS DATE)") + " END"
         for shape, fmt in STRICT_SHAPES
     ]
     return "strftime(CAST(coalesce(" + ", ".join(parts) + ") AS DATE), '%Y-%m-%d')"

@@ -17,6 +17,7 @@ LENIENT = [
     ("2023-02-30", None), ("13/01/2023", None), ("01/05/23", None), ("05-Jan-23", None), ("2023/01/05", None),
     ("2023.01.05", None), ("05-01-2023", None), ("Jan 5, 2023", None), ("", None), ("unknown", None),
     ("N/A", None), ("0000-00-00", None), ("13/45/2022", None), ("2023-01-055", None), ("29-Feb-2023", None),
+    ("0000-01-05", None), ("01/05/0000", None), ("05-Jan-0000", None), ("0001-01-05", dt.date(1, 1, 5)),
     (None, None),
 ]
 
@@ -25,6 +26,7 @@ STRICT = [
     ("1/5/2023", "2023-01-05"), ("05-Jan-2023", "2023-01-05"), ("5-JAN-2023", "2023-01-05"),
     ("2023-01-05T10:30:00", None), ("2023-01-05 10:30:00", None), (" 2023-01-05", None), ("2023-01-05 ", None),
     ("05-January-2023", None), ("01/05/23", None), ("2023-02-30", None), ("", None), (None, None),
+    ("0000-01-05", None), ("05-Jan-0000", None),
 ]
 
 

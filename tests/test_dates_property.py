@@ -67,7 +67,7 @@ def _case(name: str, variant: int) -> str:
 
 @st.composite
 def date_text(draw):
-    y = draw(st.integers(1000, 9999))
+    y = draw(st.one_of(st.integers(1000, 9999), st.integers(0, 999)))
     m = draw(st.integers(0, 13))
     d = draw(st.integers(0, 32))
     pad = draw(st.booleans())
@@ -76,8 +76,9 @@ def date_text(draw):
     layout = draw(st.sampled_from(["ymd", "mdy", "dmony", "dmonthy", "junk"]))
     mm = f"{m:02d}" if pad else str(m)
     dd = f"{d:02d}" if pad else str(d)
-    body = {"ymd": f"{y}-{mm}-{dd}", "mdy": f"{mm}/{dd}/{y}", "dmony": f"{dd}-{_case(month[:3], variant)}-{y}",
-            "dmonthy": f"{dd}-{_case(month, variant)}-{y}",
+    yyyy = f"{y:04d}"
+    body = {"ymd": f"{yyyy}-{mm}-{dd}", "mdy": f"{mm}/{dd}/{yyyy}", "dmony": f"{dd}-{_case(month[:3], variant)}-{yyyy}",
+            "dmonthy": f"{dd}-{_case(month, variant)}-{yyyy}",
             "junk": draw(st.text(alphabet="0123456789-/ :TJanuaryFeb", max_size=14))}[layout]
     lead = draw(st.sampled_from(["", " ", "  "]))
     tail = draw(st.sampled_from(["", " ", "T10:30:00", " 10:30:00", "x", "5", "  "]))
