@@ -79,3 +79,35 @@ def test_interrupted_copy_is_finished_by_the_next_upsert(spark, tmp_path):
     shutil.rmtree(path)
     out = upsert_table(spark, path, spark.createDataFrame([(3, "z")], SCHEMA), ["k"])
     assert _rows(out) == [(1, "a"), (2, "y"), (3, "z")]
+
+
+def _python_merge(target, source):
+    """Direct reading of merge by key: replace matches, insert the rest, keep others."""
+    by_key = {k: (k, v) for k, v in source if k is not None}
+    target_keys = {k for k, _ in target if k is not None}
+    out = [by_key.get(k, (k, v)) if k is not None else (k, v) for k, v in target]
+    out += [(k, v) for k, v in source if k is None or k not in target_keys]
+    return out
+
+
+def test_merge_matches_python_merge_on_random_tables(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    keys = st.one_of(st.none(), st.integers(0, 6))
+    rows = st.lists(st.tuples(keys, st.sampled_from(["a", "b", "c", None])), max_size=12)
+
+    @settings(max_examples=10, deadline=None)
+    @given(rows, rows)
+    def check(target, source):
+        seen, unique_source = set(), []
+        for k, v in source:
+            if k is None or k not in seen:
+                unique_source.append((k, v))
+                seen.add(k)
+        t = spark.createDataFrame(target, SCHEMA)
+        s = spark.createDataFrame(unique_source, SCHEMA)
+        got = sorted(((r.k, r.v) for r in merge_frames(t, s, ["k"]).collect()), key=repr)
+        assert got == sorted(_python_merge(target, unique_source), key=repr)
+
+    check()
