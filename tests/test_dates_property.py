@@ -55,7 +55,8 @@ def strict_python(text):
                          (r"[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4}", "%d-%b-%Y")):
         if re.fullmatch(pattern, text):
             try:
-                return dt.datetime.strptime(text, fmt).strftime("%Y-%m-%d")
+                d = dt.datetime.strptime(text, fmt)
+                return f"{d.year:04d}-{d.month:02d}-{d.day:02d}"
             except ValueError:
                 pass
     return None
