@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from talentflow.operators.frames import union_all
 from talentflow.operators.keys import align_key_types
 
 OPEN = "Open"
@@ -31,10 +32,7 @@ def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     parts = [df.agg(F.count(F.lit(1)).alias("row_count"))
                .select(F.lit(name).alias("table_name"), "row_count")
              for name, df in tables.items()]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return union_all(parts)
 
 
 def open_jobs_count(jobs: DataFrame, open_status: str = OPEN) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import clean_date, keep_where
+from talentflow.operators.frames import union_all
 from talentflow.operators.keys import align_key_types
 from talentflow.operators.sequence import with_previous
 
@@ -130,10 +131,7 @@ def unreadable_dates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         parts.append(df.filter(raw.isNotNull() & clean_date(df, col).isNull())
                      .select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
                              raw.alias("raw_value")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+    return union_all(parts).groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_log_reconciliation(feed_events: DataFrame, events: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.operators import hiring, quality, star
+from talentflow.operators.frames import union_all
 from talentflow.operators.keys import align_key_types
 from talentflow.operators.silver import SILVER_BUILDERS, SILVER_DATE_COLUMNS
 from talentflow.sources import raw_files
@@ -27,13 +28,6 @@ def _count_rows(df: DataFrame, **labels: str) -> DataFrame:
         *[F.lit(v).alias(k) for k, v in labels.items()], "row_count")
 
 
-def _union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
 # --- bronze -----------------------------------------------------------------
 
 @dataclass(frozen=True)
@@ -72,7 +66,7 @@ def ingest_bronze(lake: Lake, raw: RawFiles) -> DataFrame:
     """Land the five raw sources unchanged as bronze tables (overwrite)."""
     sources = read_raw(lake, raw)
     written = run_concurrently([lambda n=n, df=df: lake.overwrite(df, "bronze", n) for n, df in sources.items()])
-    return _union([_count_rows(w, table_name=n) for n, w in zip(sources, written)])
+    return union_all([_count_rows(w, table_name=n) for n, w in zip(sources, written)])
 
 
 def read_bronze(lake: Lake) -> dict[str, DataFrame]:
@@ -91,7 +85,7 @@ def build_silver(lake: Lake, bronze: dict[str, DataFrame]) -> DataFrame:
         parts.append(written.agg(F.count(F.lit(1)).alias("row_count"),
                                  F.count_if(F.col(date_col).isNull()).alias("null_date_count"))
                      .select(F.lit(name).alias("table_name"), "row_count", "null_date_count"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def read_silver(lake: Lake) -> dict[str, DataFrame]:
@@ -120,7 +114,7 @@ def build_gold_star(lake: Lake, silver: dict[str, DataFrame], candidates: DataFr
     written = dict(zip(plans, tables))
     metric = metric_time_to_hire(written["fact_applications"], written["fact_workflow_events"])
     written["metric_time_to_hire"] = lake.overwrite(metric, "gold", "metric_time_to_hire")
-    return _union([_count_rows(written[name], table_name=name) for name in GOLD_STAR_TABLES])
+    return union_all([_count_rows(written[name], table_name=name) for name in GOLD_STAR_TABLES])
 
 
 def metric_time_to_hire(fact_apps: DataFrame, fact_events: DataFrame) -> DataFrame:
@@ -150,7 +144,7 @@ def time_to_hire_metrics(lake: Lake, silver: dict[str, DataFrame]) -> DataFrame:
                                "gold", "metric_time_to_hire_per_department"),
     ])
     written = dict(zip(METRIC_TABLES, (per_app, per_job, per_dept)))
-    return _union([_count_rows(written[name], table_name=name) for name in METRIC_TABLES])
+    return union_all([_count_rows(written[name], table_name=name) for name in METRIC_TABLES])
 
 
 # --- quality ----------------------------------------------------------------
@@ -173,7 +167,7 @@ def quality_run(lake: Lake, applications: DataFrame, events: DataFrame,
         quality.check_volume(applications, lake.path("quality", "volume_history"), tolerance),
         quality.sequence_verdict(late_hires),
     ]
-    summary = _union([c.select(F.lit(i).alias("position"), *quality.RESULT_COLUMNS)
+    summary = union_all([c.select(F.lit(i).alias("position"), *quality.RESULT_COLUMNS)
                       for i, c in enumerate(checks, start=1)])
     summary = lake.overwrite(summary, "quality", "summary")
     export_quality_report(lake, summary, suite_name, created)
@@ -206,4 +200,4 @@ def run_etl(lake: Lake, raw: RawFiles, suite_name: str = quality.DEFAULT_SUITE_N
     metric_counts = time_to_hire_metrics(lake, silver)
     quality_run(lake, silver["applications"], silver["workflow_events"], suite_name, created)
     gold = gold_counts.unionByName(metric_counts).select(F.lit("gold").alias("layer"), "table_name", "row_count")
-    return _union([bronze_counts, silver_counts, gold])
+    return union_all([bronze_counts, silver_counts, gold])

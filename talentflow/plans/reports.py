@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.text import missing_markers_to_null
 from talentflow.operators import analytics
+from talentflow.operators.frames import union_all
 
 
 def sql_analysis_report(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -32,4 +33,4 @@ def sql_analysis_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     frequent = analytics.frequent_applicants(loaded["applications"], loaded["candidates"]).select(
         F.lit("frequent_applicant").alias("metric"), F.col("candidate_id").alias("label"),
         F.col("apps").alias("value"))
-    return counts.unionByName(open_jobs).unionByName(top).unionByName(frequent)
+    return union_all([counts, open_jobs, top, frequent])

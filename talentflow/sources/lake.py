@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -103,10 +104,7 @@ class Lake:
                  for layer in LAYERS for name in self.table_names(layer)]
         if not parts:
             return None
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out
+        return reduce(DataFrame.unionByName, parts)
 
 
 def run_concurrently(actions: Sequence, max_parallel: int = 4) -> list:
