@@ -3,7 +3,9 @@
 Exports spell one degree several ways (``BSc``, ``B.Sc.``, ``bsc``) and mix
 GPA scales (a few on 0-100).  The summary folds spellings to a key of
 lower-case letters and digits, and puts GPAs above 4.0 on the 4-point scale
-(value / 25) before averaging.
+(value / 25) before averaging.  Each GPA is taken to hundredths first, so
+the mean is one of whole hundredths, exact whatever the order in which
+partial sums are added.
 """
 
 from __future__ import annotations
@@ -37,4 +39,4 @@ def education_degree_summary(education: DataFrame, as_of_year: int | None = None
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("candidate_id").alias("candidates"),
                  F.count_if(F.col("graduation_year") > year).alias("future_graduations"),
-                 F.avg("gpa4").alias("avg_gpa_4pt")))
+                 (F.avg(F.round(F.col("gpa4") * 100)) / 100).alias("avg_gpa_4pt")))
