@@ -39,7 +39,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Characters that a passage's edge cuts in two go as well.
     """
-    rest = repeated_passages.remove_repeats(docs)
+    rest = repeated_passages.remove_repeats(docs.drop("n_chars"))
     whole = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
     text = F.when(F.col("repeats.n_removed") > 0, whole).otherwise(F.col("text"))
     return rest.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)

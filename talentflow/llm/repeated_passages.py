@@ -31,9 +31,10 @@ GRAM = 24
 SCANNED_AT_ONCE = 1 << 18
 PLACES = 2 * SCANNED_AT_ONCE
 # Bytes of text in one transform; a worker needs about 60 times as much memory.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 # Passages under a name that occurs more often are compared one by one instead of in a block.
-CROWDED = 10_000
+CROWDED = 30_000
+CLOSED, LAST = 254, 255
 BEFORE_ALL = -(1 << 63)
 
 
@@ -108,63 +109,80 @@ def _name_passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
              pa.array(start << 8 | starts - 1)], ["name", "doc", "text_key", "run"])
 
 
-def repeated_intervals(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Which places of ``text`` start a string of ``length`` bytes that occurs at least twice.
-
-    ``text`` is a row of strings that end before ``ends``; no string spans two
-    of them. Returns the suffix array and the first and last-plus-one row of
-    each interval of equal strings.
-    """
-    count = len(ends)
-    # Every string is closed by an end mark of its own, smaller than any byte.
-    closed = np.zeros(len(text) + count, np.int64)
-    place = np.arange(len(text)) + np.searchsorted(ends, np.arange(len(text)), side="right")
-    closed[place] = text.astype(np.int64) + count
-    marks = ends + np.arange(count)
-    closed[marks] = np.arange(count)
+def _suffix_order(closed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The suffix array of a row of bytes with a unique last one, and each suffix's rank."""
     total = len(closed)
-
-    rank, size = closed, 1
+    rank = np.zeros(total, np.int64)
+    for i in range(min(7, total)):
+        rank[:total - i] |= closed[i:].astype(np.int64) << 8 * (6 - i)
+    size = 7
+    order = np.argsort(rank)
     while True:
-        after = np.zeros(total, np.int64)
-        after[:total - size] = rank[size:] + 1
-        key = rank * (total + 257) + after if size == 1 else rank * (total + 1) + after
-        order = np.argsort(key, kind="stable")
-        ordered = key[order]
+        ordered = rank[order]
+        number = np.append(0, np.cumsum(ordered[1:] != ordered[:-1]))
         rank = np.empty(total, np.int64)
-        rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
+        rank[order] = number
+        if number[-1] == total - 1:
+            return order, rank
+        rank *= total
+        rank[:total - size] += rank[size:] // total
         size *= 2
-        if rank[order[-1]] == total - 1:
-            break
+        # Suffixes that are told apart by now keep their rows.
+        tied = np.append(number[1:] == number[:-1], False)
+        tied[1:] |= tied[:-1]
+        rows = np.flatnonzero(tied)
+        some = order[rows]
+        order[rows] = some[np.argsort(rank[some])]
+
+
+def repeated_intervals(text: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which places of ``text`` start a string of ``length`` bytes that occurs at least twice.
+
+    ``text`` is a row of UTF-8 strings that end before ``ends``; no occurrence
+    spans two of them. Returns the suffix array and the first and last-plus-one
+    row of each interval of equal strings.
+    """
+    # Every string is closed by a byte that UTF-8 never has, the last one by another.
+    total = len(text) + len(ends)
+    closed = np.full(total, CLOSED, np.uint8)
+    closed[np.arange(len(text)) + np.searchsorted(ends, np.arange(len(text)), side="right")] = text
+    closed[-1] = LAST
+    marks = ends + np.arange(len(ends))
+    order, rank = _suffix_order(closed)
 
     before = closed[order - 1]  # the transform: the byte before each suffix
-    back = rank[order - 1]  # the row of the suffix that is one byte longer
+    # The row of the suffix that is one byte longer; none where that would leave the string.
+    back = np.where(before < CLOSED, rank[order - 1], -1).astype(np.int32)
     change = np.flatnonzero(before[1:] != before[:-1]) + 1
-    starts = np.append(0, change)
-    stops = np.append(change, total)
-    run_of = np.zeros(total, np.int64)
+    stops = np.append(change, total).astype(np.int32)
+    run_of = np.zeros(total, np.int32)
     run_of[change] = 1
-    run_of = np.cumsum(run_of)
+    run_of = np.cumsum(run_of, dtype=np.int32)
+    same_until = stops[run_of]
 
-    low, high = np.array([0]), np.array([total])
+    low, high = np.array([0], np.int32), np.array([total], np.int32)
     for _ in range(length):
-        # Cut each interval where the preceding byte changes; almost all have one such byte.
-        first, last = run_of[low], run_of[high - 1]
-        plain = first == last
-        runs = last[~plain] - first[~plain] + 1
-        owner = np.repeat(np.flatnonzero(~plain), runs)
-        run = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs, runs) + first[owner]
-        begin, stop = np.maximum(starts[run], low[owner]), np.minimum(stops[run], high[owner])
-        by = np.lexsort((begin, before[begin], owner))
-        owner, begin, amount = owner[by], begin[by], (stop - begin)[by]
-        new = np.ones(len(by), bool)
-        new[1:] = (owner[1:] != owner[:-1]) | (before[begin[1:]] != before[begin[:-1]])
-        heads = np.flatnonzero(new)
-        amount = np.add.reduceat(amount, heads) if len(heads) else amount
-        low, amount = (np.concatenate([back[low[plain]], back[begin[heads]]]),
-                       np.concatenate([(high - low)[plain], amount]))
-        repeated = (amount > 1) & (closed[order[low]] >= count)
-        low, high = low[repeated], (low + amount)[repeated]
+        # Most intervals have one preceding byte throughout and just move.
+        plain = same_until[low] >= high
+        moved, size = back[low[plain]], (high - low)[plain]
+        # The others are cut where it changes, and parts with the same byte are put together.
+        cut = np.flatnonzero(~plain)
+        first = run_of[low[cut]]
+        runs = run_of[high[cut] - 1] - first + 1
+        owner = np.repeat(cut, runs)
+        run = np.arange(len(owner)) - np.repeat(np.cumsum(runs) - runs - first, runs)
+        begin = np.maximum(np.where(run > 0, stops[run - 1], 0), low[owner])
+        amount = np.minimum(stops[run], high[owner]) - begin
+        label = owner << 8 | before[begin]
+        by = np.argsort(label * total + begin)
+        label, begin, amount = label[by], begin[by], amount[by]
+        heads = np.flatnonzero(np.append(True, label[1:] != label[:-1])) if len(by) else by
+        amount = np.add.reduceat(amount, heads) if len(by) else amount
+        repeated = amount > 1
+        low = np.append(moved, back[begin[heads[repeated]]])
+        high = low + np.append(size, amount[repeated]).astype(np.int32)
+        inside = low >= 0
+        low, high = low[inside], high[inside]
     return order - np.searchsorted(marks, order), low, high
 
 
@@ -243,10 +261,10 @@ def _cut_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
                         ("slice", pa.binary()), ("digest", pa.binary())])
     for batch in batches:
         out = []
-        for doc, key, text, runs in zip(*(batch.column(c) for c in ("doc", "text_key", "text", "runs"))):
+        for doc, key, text, runs in zip(*(batch.column(c) for c in ("_doc", "_text_key", "text", "_runs"))):
             data, doc, key = text.as_buffer(), doc.as_py(), key.as_py()
             view = memoryview(data)
-            names, places, crowded = (runs.values.field(i) for i in range(3))
+            names, places, crowded = (runs.values.field(f) for f in ("name", "run", "crowded"))
             for name, run, alone in zip(names.to_pylist(), places.to_pylist(), crowded.to_pylist()):
                 start, starts = run >> 8, (run & 255) + 1
                 if alone:
@@ -261,31 +279,38 @@ def _cut_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.R
             yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
 
 
+def _identified(docs: DataFrame) -> DataFrame:
+    return docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(BEFORE_ALL)),
+                             "_text_key": F.xxhash64("text")})
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """(doc, text_key, spans) for the documents (doc_id, text) with passages that start earlier.
+    """(_doc, _text_key, _spans) for the documents (doc_id, text) with passages that start earlier.
 
-    ``spans`` are the (start, stop) byte positions these passages cover, in
+    ``_spans`` are the (start, stop) byte positions these passages cover, in
     order and possibly overlapping. Earlier means a smaller doc_id, or the same
     document and a smaller start.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(BEFORE_ALL)).alias("doc"),
-                        F.xxhash64("text").alias("text_key"), F.col("text").cast("binary").alias("text"))
+    texts = _identified(docs)
     place = "doc long, text_key long, start long"
-    named = texts.mapInArrow(lambda b: _name_passages(b, length), "name long, doc long, text_key long, run long")
+    named = texts.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
+        lambda b: _name_passages(b, length), "name long, doc long, text_key long, run long")
     counts = saved(named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
-    runs = (named.join(counts, "name").groupBy("doc", "text_key")
-            .agg(F.collect_set(F.struct("name", "run", (F.col("n") > CROWDED).alias("crowded"))).alias("runs")))
-    cut = texts.join(runs, ["doc", "text_key"]).mapInArrow(
+    runs = (named.join(counts, "name").groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"))
+            .agg(F.collect_set(F.struct("name", "run", (F.col("n") > CROWDED).alias("crowded"))).alias("_runs")))
+    # All columns go along, so that this shuffle of the texts also serves the caller's join.
+    cut = texts.join(runs, ["_doc", "_text_key"]).mapInArrow(
         lambda b: _cut_slices(b, length), f"name long, {place}, slice binary, digest binary")
     found = (cut.where("slice IS NOT NULL").select("name", "doc", "text_key", "start", "slice")
              .repartition("name").sortWithinPartitions("name")
              .mapInArrow(lambda b: _search_blocks(b, length), f"{place}, stop long"))
     if counts.where(F.col("n") > CROWDED).head(1):
         single = cut.where("digest IS NOT NULL").select("digest", F.struct("doc", "text_key", "start").alias("at"))
-        first = single.groupBy("digest").agg(F.min("at").alias("first"))
+        first = single.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
         found = found.unionByName(single.join(first, "digest").where("at > first")
                                   .select("at.*", (F.col("at.start") + length).alias("stop")))
-    return found.groupBy("doc", "text_key").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("spans"))
+    return found.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
+        F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
 
 
 def _without(text: bytes, spans: list) -> tuple[bytes, int]:
@@ -314,10 +339,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         made = [(t, 0) if s is None else _without(t, s) for t, s in zip(texts, spans)]
         return pd.DataFrame(made, columns=["kept", "n_spans"])
 
-    spans = repeated_spans(docs, length).select(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"),
-                                                F.col("spans").alias("_spans"))
-    marked = docs.withColumns({"_doc": F.coalesce(F.col("doc_id").cast("long"), F.lit(BEFORE_ALL)),
-                               "_text_key": F.xxhash64("text")}).join(spans, ["_doc", "_text_key"], "left")
+    marked = _identified(docs).join(repeated_spans(docs, length), ["_doc", "_text_key"], "left")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
     changed = F.col("_spans").isNotNull()
     made = marked.withColumn("_rest", rest(F.when(changed, text), F.col("_spans")))
