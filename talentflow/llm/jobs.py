@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import decontamination, near_duplicates, packing, quality, repeated_passages
+from talentflow.llm import (decontamination, embedding_links, licenses, near_duplicates, packing, page_text, quality,
+                            repeated_passages, url_filter)
 
 # Documents that score lower are taken for poor text.
 QUALITY_THRESHOLD = 0.3
@@ -44,3 +45,34 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     rest = repeated_passages.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     return rest.select("doc_id", "repeats.n_bytes", "repeats.n_removed", "repeats.n_spans",
                        F.sha2("repeats.kept", 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Which license notices each document holds, and how surely."""
+    return licenses.license_notices(_table(spark, folder, "documents"))
+
+
+# Hosts and paths that are decided whatever their addresses' words.
+ADDRESS_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def address_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or else by its words."""
+    judged = url_filter.judge_addresses(_table(spark, folder, "pages").select("page_id", "url"), ADDRESS_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return page_text.main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embeddings that are linked by a cosine of 0.95 or more."""
+    return embedding_links.embedding_links(_table(spark, folder, "embeddings"))

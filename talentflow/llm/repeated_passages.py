@@ -33,7 +33,7 @@ PLACES = 2 * SCANNED_AT_ONCE
 # Bytes of text in one transform; a worker needs about 60 times as much memory.
 BLOCK_BYTES = 1 << 19
 # Passages under a name that occurs more often are compared one by one instead of in a block.
-CROWDED = 30_000
+CROWDED = 100_000
 CLOSED, LAST = 254, 255
 BEFORE_ALL = -(1 << 63)
 
