@@ -26,7 +26,7 @@ def _ends(tokens: np.ndarray, end: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.int64)
 
 
-def token_counts(spark: SparkSession, path: str, end: int = 1, kind: str = "<u2") -> DataFrame:
+def token_counts(spark: SparkSession, path: str, end: int, kind: str = "<u2") -> DataFrame:
     """(document, start, n_tokens, closed) for every document in the files under ``path``.
 
     Files follow each other in the order of their names, and documents may run on
