@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from talentflow.llm.graph import saved
+
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Pieces packed together in one task. Each such group leaves a few sequences partly filled.
@@ -138,6 +140,7 @@ def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     Pieces are dealt to groups of about PIECES_PER_GROUP at random, so each group
     has the same mix of lengths, however the input is ordered or skewed.
     """
+    cut = saved(cut)
     groups = max(1, round(cut.count() / PIECES_PER_GROUP))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
