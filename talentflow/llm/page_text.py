@@ -98,11 +98,11 @@ def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break; ``text`` is empty where nothing is left, as
-    for a null page. The page to compare with is the one before in the order of
-    paths among those of the host whose paths begin alike up to the second
-    character of their last part, else the one after, else the host's first
-    page. A page that is alone on its host keeps all its blocks. Other columns of
-    ``pages`` are ignored.
+    for a null page. Pages with blocks outside of an article are compared with each
+    other: with the one before in the order of paths among those of the host whose
+    paths begin alike up to the first character of their last part, else the one
+    after, else the host's first. A page that is alone on its host keeps all its
+    blocks. Other columns of ``pages`` are ignored.
     """
 
     @F.pandas_udf("texts array<string>, own array<boolean>")
@@ -124,9 +124,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     blocks = pages.select("page_id", "url", F.lower(host).alias("host"), path.alias("path"), cut(F.col("html")).alias("b"))
     loose = F.transform(F.filter(F.arrays_zip("b.texts", "b.own"), lambda b: ~b["own"]), lambda b: b["texts"])
     blocks = blocks.select("page_id", "url", "host", "path", "b.texts", "b.own", loose.alias("loose"),
-                           F.regexp_extract("path", r"^(.*/)?[^/]{0,2}", 0).alias("near"))
-    first = blocks.groupBy("host").agg(F.min(F.struct("path", "page_id", "loose")).alias("first"))
-    order = W.partitionBy("host", "near").orderBy("path", "page_id", "url")
+                           F.regexp_extract("path", r"^(.*/)?[^/]?", 0).alias("near"))
+    first = blocks.groupBy("host").agg(F.min(F.when(F.size("loose") > 0, F.struct("path", "page_id", "loose"))).alias("first"))
+    order = W.partitionBy("host", "near", F.size("loose") > 0).orderBy("path", "page_id", "url")
     paired = blocks.withColumn("other", F.coalesce(F.lag("loose").over(order), F.lead("loose").over(order)))
     needs = F.when(F.col("other").isNull() & (F.size("loose") > 0), F.col("host"))
     joined = paired.withColumn("alone", needs).join(first.select(F.col("host").alias("first_host"), "first"),

@@ -169,7 +169,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
     """
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
     sample = (known.where(~held_out(F.col("_id"))).orderBy(F.xxhash64("_id"), "_id", "_label").limit(training_rows))
-    rows = (docs.select("doc_id", "text").join(sample, F.col("doc_id") == F.col("_id"))
+    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))
             .select("_id", "_label", features(F.col("text")).alias("x")).toPandas())
     rows = rows.assign(order=rows["x"].map(tuple)).sort_values(["_id", "_label", "order"])
     model = fit(np.array(rows["x"].tolist(), np.float64).reshape(-1, len(FEATURES)), rows["_label"].to_numpy(np.float64))
