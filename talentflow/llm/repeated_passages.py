@@ -20,7 +20,6 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +31,8 @@ SCANNED_AT_ONCE = 1 << 18
 PLACES = 2 * SCANNED_AT_ONCE
 # Bytes of text in one transform; a worker needs about 60 times as much memory.
 BLOCK_BYTES = 1 << 19
-# Passages under a name that occurs more often are compared one by one instead of in a block.
-CROWDED = 100_000
+# Slices of names that occur more often are thinned out before they meet in a block.
+CROWDED = 20_000
 CLOSED, LAST = 254, 255
 BEFORE_ALL = -(1 << 63)
 
@@ -256,27 +255,48 @@ def _search_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[p
 
 
 def _cut_slices(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The bytes that each run of passages covers; for crowded names, a digest of each passage."""
+    """The bytes that each run of passages covers."""
     schema = pa.schema([("name", pa.int64()), ("doc", pa.int64()), ("text_key", pa.int64()), ("start", pa.int64()),
-                        ("slice", pa.binary()), ("digest", pa.binary())])
+                        ("slice", pa.binary()), ("crowded", pa.bool_())])
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*rows), schema)], schema=schema)
+
     for batch in batches:
-        out = []
+        out: list[tuple] = []
         for doc, key, text, runs in zip(*(batch.column(c) for c in ("_doc", "_text_key", "text", "_runs"))):
-            data, doc, key = text.as_buffer(), doc.as_py(), key.as_py()
-            view = memoryview(data)
-            names, places, crowded = (runs.values.field(f) for f in ("name", "run", "crowded"))
-            for name, run, alone in zip(names.to_pylist(), places.to_pylist(), crowded.to_pylist()):
-                start, starts = run >> 8, (run & 255) + 1
-                if alone:
-                    out += [(name, doc, key, i, None, xxhash.xxh3_128_digest(view[i:i + length]))
-                            for i in range(start, start + starts)]
-                else:
-                    out.append((name, doc, key, start, view[start:start + starts + length - 1].tobytes(), None))
+            view, doc, key = memoryview(text.as_buffer()), doc.as_py(), key.as_py()
+            for name, run, crowded in zip(*(runs.values.field(f).to_pylist() for f in ("name", "run", "crowded"))):
+                start = run >> 8
+                out.append((name, doc, key, start, view[start:start + (run & 255) + length].tobytes(), crowded))
             if len(out) > 20_000:
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
+                yield batch_of(out)
                 out = []
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out), schema)], schema=schema)
+            yield batch_of(out)
+
+
+def _repeats_of_crowded(slices: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Thins out the slices of names that very many places share.
+
+    Equal slices are reduced to the earliest before they meet; the others are
+    repeats throughout. Returns the spans found and the slices that are left for
+    the blocks. Names that still have too many different ones are settled here,
+    passage by passage.
+    """
+    slices = saved(slices.select("name", "slice", F.struct("doc", "text_key", "start").alias("at")))
+    first = saved(slices.groupBy("name", "slice").agg(F.min("at").alias("first")))
+    spans = slices.join(first, ["name", "slice"]).where("at > first").select(
+        "at.*", (F.col("at.start") + F.octet_length("slice")).alias("stop"))
+    crowded = first.groupBy("name").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED)
+    single = (first.join(crowded, "name", "left_semi")
+              .select("slice", "first", F.explode(F.sequence(F.lit(0), F.octet_length("slice") - length)).alias("i"))
+              .select(F.substring("slice", F.col("i") + 1, F.lit(length)).alias("passage"),
+                      F.struct("first.doc", "first.text_key", (F.col("first.start") + F.col("i")).alias("start")).alias("at")))
+    earliest = single.groupBy("passage").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
+    spans = spans.unionByName(single.join(earliest, "passage").where("at > first")
+                              .select("at.*", (F.col("at.start") + length).alias("stop")))
+    return spans, first.join(crowded, "name", "left_anti").select("name", "first.*", "slice")
 
 
 def _identified(docs: DataFrame) -> DataFrame:
@@ -300,15 +320,15 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             .agg(F.collect_set(F.struct("name", "run", (F.col("n") > CROWDED).alias("crowded"))).alias("_runs")))
     # All columns go along, so that this shuffle of the texts also serves the caller's join.
     cut = texts.join(runs, ["_doc", "_text_key"]).mapInArrow(
-        lambda b: _cut_slices(b, length), f"name long, {place}, slice binary, digest binary")
-    found = (cut.where("slice IS NOT NULL").select("name", "doc", "text_key", "start", "slice")
-             .repartition("name").sortWithinPartitions("name")
-             .mapInArrow(lambda b: _search_blocks(b, length), f"{place}, stop long"))
+        lambda b: _cut_slices(b, length), f"name long, {place}, slice binary, crowded boolean")
+    columns = ["name", "doc", "text_key", "start", "slice"]
+    slices, spans = cut.where("NOT crowded").select(columns), None
     if counts.where(F.col("n") > CROWDED).head(1):
-        single = cut.where("digest IS NOT NULL").select("digest", F.struct("doc", "text_key", "start").alias("at"))
-        first = single.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1")
-        found = found.unionByName(single.join(first, "digest").where("at > first")
-                                  .select("at.*", (F.col("at.start") + length).alias("stop")))
+        spans, rest = _repeats_of_crowded(cut.where("crowded"), length)
+        slices = slices.unionByName(rest)
+    found = (slices.repartition("name").sortWithinPartitions("name")
+             .mapInArrow(lambda b: _search_blocks(b, length), f"{place}, stop long"))
+    found = found if spans is None else found.unionByName(spans)
     return found.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
 
