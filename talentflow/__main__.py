@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from talentflow.plans import jobs
 from talentflow.plans.pipeline import RawFiles, run_etl
@@ -39,6 +39,11 @@ def _session(master: str | None) -> SparkSession:
     return builder.getOrCreate()
 
 
+def _show_all(listing: DataFrame) -> None:
+    """Prints a listing of tables or steps, however many there are."""
+    listing.show(max(1, listing.count()), truncate=False)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="talentflow")
     parser.add_argument("--master", default=None)
@@ -66,7 +71,7 @@ def main(argv: list[str] | None = None) -> None:
         if inventory is None:
             print("no tables")
         else:
-            inventory.orderBy("layer", "table_name").show(1000, truncate=False)
+            _show_all(inventory.orderBy("layer", "table_name"))
         return
     if args.command == "query":
         result = getattr(jobs, args.name)(spark, args.tables)
@@ -77,7 +82,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         raw = RawFiles(jobs=args.jobs, candidates=args.candidates, education=args.education,
                        applications=args.applications, workflow_events=args.events)
-        run_etl(Lake(spark, args.lake), raw).show(50, truncate=False)
+        _show_all(run_etl(Lake(spark, args.lake), raw))
 
 
 if __name__ == "__main__":

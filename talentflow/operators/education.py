@@ -2,10 +2,8 @@
 
 Exports spell one degree several ways (``BSc``, ``B.Sc.``, ``bsc``) and mix
 GPA scales (a few on 0-100).  The summary folds spellings to a key of
-lower-case letters and digits, and puts GPAs above 4.0 on the 4-point scale
-(value / 25) before averaging.  Each GPA is taken to hundredths first, so
-the mean is one of whole hundredths, exact whatever the order in which
-partial sums are added.
+lower-case letters and digits, and puts percentages on the 4-point scale
+(value / 25) before averaging.  Weighted GPAs somewhat above 4 stay as they are.
 """
 
 from __future__ import annotations
@@ -13,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# GPAs above this value are read as percentages and divided by 25.
-FOUR_POINT_MAX = 4.0
+# GPAs above this value, which no point scale reaches, are percentages.
+POINT_SCALE_MAX = 10.0
 
 
 def text_key(col: str) -> F.Column:
@@ -31,7 +29,7 @@ def education_degree_summary(education: DataFrame, as_of_year: int | None = None
     """
     year = F.lit(as_of_year) if as_of_year is not None else F.year(F.current_date())
     gpa = F.col("gpa")
-    gpa4 = F.when(gpa > FOUR_POINT_MAX, gpa / 25.0).otherwise(gpa)
+    gpa4 = F.when(gpa > POINT_SCALE_MAX, gpa / 25.0).otherwise(gpa)
     return (education
             .select(text_key("degree").alias("degree_key"), text_key("field_of_study").alias("field_key"),
                     "candidate_id", "graduation_year", gpa4.alias("gpa4"))
@@ -39,4 +37,4 @@ def education_degree_summary(education: DataFrame, as_of_year: int | None = None
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.countDistinct("candidate_id").alias("candidates"),
                  F.count_if(F.col("graduation_year") > year).alias("future_graduations"),
-                 (F.avg(F.round(F.col("gpa4") * 100)) / 100).alias("avg_gpa_4pt")))
+                 F.avg("gpa4").alias("avg_gpa_4pt")))

@@ -120,8 +120,8 @@ def stage_durations(events: DataFrame) -> DataFrame:
                  F.max("days").alias("max_days")))
 
 
-def unreadable_dates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
-    """Raw date values that are non-NULL but clean to NULL, counted per value.
+def rows_with_unreadable_dates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Rows whose raw date is non-NULL but cleans to NULL, each whole as JSON in ``record``.
 
     ``tables`` maps a table name to (DataFrame, raw date column).
     """
@@ -130,8 +130,13 @@ def unreadable_dates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         raw = F.col(col)
         parts.append(df.filter(raw.isNotNull() & clean_date(df, col).isNull())
                      .select(F.lit(name).alias("table_name"), F.lit(col).alias("column_name"),
-                             raw.alias("raw_value")))
-    return union_all(parts).groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
+                             raw.alias("raw_value"), F.to_json(F.struct(*df.columns)).alias("record")))
+    return union_all(parts)
+
+
+def count_unreadable_dates(rows: DataFrame) -> DataFrame:
+    """Quarantined rows per table, column and raw value."""
+    return rows.groupBy("table_name", "column_name", "raw_value").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def feed_log_reconciliation(feed_events: DataFrame, events: DataFrame) -> DataFrame:

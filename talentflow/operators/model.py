@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.dates import clean_date
 from talentflow.operators.hiring import time_to_hire_per_application
 from talentflow.operators.keys import align_key_types
+from talentflow.session import checkpoint_root
 
 CATEGORICAL = ("department_key", "channel_key")
 NUMERIC = ("apply_month", "apply_weekday", "days_since_posting", "posting_known")
@@ -51,19 +52,18 @@ def hire_features(applications: DataFrame, jobs: DataFrame, events: DataFrame) -
         _label_text("source").alias("channel_key"),
         F.coalesce(F.month("apply_date"), F.lit(0)).cast("double").alias("apply_month"),
         F.coalesce(F.dayofweek("apply_date"), F.lit(0)).cast("double").alias("apply_weekday"),
-        F.coalesce(F.least(F.greatest(since, F.lit(-365)), F.lit(365)), F.lit(0)).cast("double")
-         .alias("days_since_posting"),
+        F.coalesce(since, F.lit(0)).cast("double").alias("days_since_posting"),
         since.isNotNull().cast("double").alias("posting_known"),
     )
 
 
 def hire_outcome_pipeline() -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL]
+    indexer = StringIndexer(inputCols=list(CATEGORICAL), outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORICAL],
                             outputCols=[f"{c}_vec" for c in CATEGORICAL], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[*[f"{c}_vec" for c in CATEGORICAL], *NUMERIC], outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol="hired", maxIter=50, regParam=0.01)
-    return Pipeline(stages=[*indexers, encoder, assembler, model])
+    return Pipeline(stages=[indexer, encoder, assembler, model])
 
 
 def train_and_score(features: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
@@ -71,13 +71,18 @@ def train_and_score(features: DataFrame, holdout_fraction: float = 0.2) -> DataF
 
     The cutoff is the apply-date quantile that leaves ``holdout_fraction``
     of dated applications for evaluation.  Output: application_id, job_id,
-    apply_date, split ('train' or 'holdout'), hired and hire_probability.
+    apply_date, split ('train', 'holdout', or 'undated' for applications
+    without a readable date, which are only scored), hired and
+    hire_probability.  The features are stored once and read for each step.
     """
+    checkpoint_root(features.sparkSession)
+    features = features.checkpoint()
     dated = features.filter(F.col("apply_date").isNotNull())
     day_number = F.datediff("apply_date", F.lit("1970-01-01").cast("date")).cast("double")
     cutoff_day = dated.select(day_number.alias("d")).approxQuantile("d", [1.0 - holdout_fraction], 0.001)[0]
-    split = F.when(day_number < F.lit(cutoff_day), F.lit("train")).otherwise(F.lit("holdout"))
-    labelled = dated.withColumn("split", split)
+    split = (F.when(F.col("apply_date").isNull(), F.lit("undated"))
+             .when(day_number < F.lit(cutoff_day), F.lit("train")).otherwise(F.lit("holdout")))
+    labelled = features.withColumn("split", split)
     fitted = hire_outcome_pipeline().fit(labelled.filter(F.col("split") == "train"))
     scored = fitted.transform(labelled)
     return scored.select("application_id", "job_id", "apply_date", "split", "hired",

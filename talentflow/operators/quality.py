@@ -136,7 +136,7 @@ def volume_verdict(applications: DataFrame, history: DataFrame | None, tolerance
     if history is not None:
         parts = now.unionByName(history.select(F.lit(0).alias("is_now"),
                                                F.col("row_count").cast("double").alias("past")))
-    stats = parts.agg(F.sum("is_now").cast("long").alias("n"), F.avg("past").alias("m"))
+    stats = parts.agg(F.coalesce(F.sum("is_now"), F.lit(0)).cast("long").alias("n"), F.avg("past").alias("m"))
     n, m = F.col("n"), F.col("m")
     outside = (n < m * (1 - tolerance)) | (n > m * (1 + tolerance))
     return stats.select(

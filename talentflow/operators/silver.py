@@ -49,9 +49,3 @@ def strict_apply_dates(applications: DataFrame) -> DataFrame:
     """application_id, the raw apply_date text and its strict ISO text."""
     return applications.select("application_id", "apply_date",
                                strict_date_iso("apply_date").alias("apply_date_iso"))
-
-
-def null_date_count(silver: DataFrame, date_col: str) -> DataFrame:
-    """One row: row_count and null_date_count of a silver table."""
-    return silver.agg(F.count(F.lit(1)).alias("row_count"),
-                      F.count_if(F.col(date_col).isNull()).alias("null_date_count"))

@@ -313,16 +313,21 @@ def events_partitioned_by_date(spark: SparkSession, folder: str) -> DataFrame:
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
 
 
+# Tasks that share the events of one day when they are stored by date.
+DAY_PARTS = 2
+
+
 def write_events_by_date(silver_events: DataFrame, path: str) -> None:
     """Store silver events partitioned by event date (NULL dates in one partition).
 
-    The ``rebalance`` hint clusters rows by date before the write and lets
-    adaptive execution split a busy day over several tasks and merge quiet
-    days, so files stay near the advisory size without a task per day or a
-    file per (task, day) pair.
+    Each day is dealt to ``DAY_PARTS`` tasks by event id, and the days are spread
+    over as many tasks as a shuffle has.  A day so has at most that many files,
+    and neither a busy day nor many quiet ones wait for a single writer.
     """
     by_day = silver_events.withColumnRenamed("event_timestamp", "event_date")
-    write_overwrite(by_day.hint("rebalance", "event_date"), path, partition_by=("event_date",))
+    tasks = int(silver_events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.pmod(F.xxhash64("event_id"), F.lit(DAY_PARTS))
+    write_overwrite(by_day.repartition(tasks, "event_date", part), path, partition_by=("event_date",))
 
 
 def events_between(spark: SparkSession, path: str, first_day: str, last_day: str) -> DataFrame:
@@ -332,14 +337,15 @@ def events_between(spark: SparkSession, path: str, first_day: str, last_day: str
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a quarantine report of raw date values that clean to NULL."""
+    """Quarantine the rows whose dates can't be read, and count them per raw value."""
     data = Recruiting(spark, folder)
-    report = event_ops.unreadable_dates({
+    rows = event_ops.rows_with_unreadable_dates({
         "jobs": (data.jobs, "posted_date"),
         "applications": (data.applications, "apply_date"),
         "workflow_events": (data.events, "event_timestamp"),
     })
-    return _lake(spark, "date-quarantine").overwrite(report, "quality", "unparseable_dates")
+    stored = _lake(spark, "date-quarantine").overwrite(rows, "quality", "unparseable_dates")
+    return event_ops.count_unreadable_dates(stored)
 
 
 # --- quality ----------------------------------------------------------------
@@ -502,7 +508,7 @@ def feed_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def education_degree_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Education rows per folded degree and field of study."""
-    return education.education_degree_summary(Recruiting(spark, folder).education, as_of_year=2025)
+    return education.education_degree_summary(Recruiting(spark, folder).education)
 
 
 # --- model ------------------------------------------------------------------

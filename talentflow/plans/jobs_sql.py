@@ -481,8 +481,8 @@ def _key(col: str) -> str:
 EDUCATION_DEGREE_SUMMARY = f"""
 SELECT {_key('degree')} AS degree_key, {_key('field_of_study')} AS field_key, count(*) AS rows,
        count(DISTINCT candidate_id) AS candidates,
-       count(*) FILTER (WHERE graduation_year > 2025) AS future_graduations,
-       avg(round((CASE WHEN gpa > 4.0 THEN gpa / 25.0 ELSE gpa END) * 100)) / 100 AS avg_gpa_4pt
+       count(*) FILTER (WHERE graduation_year > year(current_date)) AS future_graduations,
+       avg(CASE WHEN gpa > 10 THEN gpa / 25.0 ELSE gpa END) AS avg_gpa_4pt
 FROM education GROUP BY 1, 2
 """
 

@@ -31,15 +31,16 @@ def _object_variant(line: Column) -> Column:
     """The parsed object, or NULL when the line is not exactly one JSON object.
 
     The JSON reader stops after the first complete value, so the text is
-    parsed wrapped in ``[ ]``: a second value or trailing junk then breaks
-    the array syntax.  The array must hold one element, an object.
+    parsed as the one element of an array and as the one member of an object.
+    Nothing that follows the object can satisfy both.
     """
     text = _trimmed(line)
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"k":'), text, F.lit("}")))
     first = F.try_variant_get(wrapped, "$[0]", "variant")
     is_object = (text.startswith("{") & text.endswith("}")
                  & F.schema_of_variant(first).startswith("OBJECT")
-                 & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
+                 & F.try_variant_get(wrapped, "$[1]", "variant").isNull() & member.isNotNull())
     return F.when(is_object, first)
 
 
@@ -48,17 +49,23 @@ def _text_field(obj: Column, key: str) -> Column:
 
 
 def _id_field(obj: Column, key: str) -> Column:
-    """A JSON integer, or a string of digits, as BIGINT; anything else NULL."""
+    """A whole JSON number in any notation, or a string of digits, as BIGINT; anything else NULL."""
     raw = F.try_variant_get(obj, f"$.{key}", "variant")
     kind = F.schema_of_variant(raw)
     text = F.try_variant_get(obj, f"$.{key}", "string")
-    is_digits = text.rlike("^[0-9]+$")
+    is_digits = (kind == "STRING") & text.rlike(r"\A[0-9]+\z")
     is_integer = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    return F.when(is_digits | is_integer, F.try_variant_get(obj, f"$.{key}", "bigint"))
+    number = F.try_variant_get(obj, f"$.{key}", "double")
+    is_whole = (kind.startswith("DECIMAL") | (kind == "DOUBLE")) & (number == F.floor(number))
+    return F.when(is_digits | is_integer | is_whole, F.try_variant_get(obj, f"$.{key}", "bigint"))
 
 
 def with_parsed_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``_obj``: the line's JSON object as VARIANT, NULL for a bad line."""
+    """Add ``_obj``: the line's JSON object as VARIANT, NULL for a bad line.
+
+    Of a repeated key the last value counts.
+    """
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return lines.withColumn("_obj", _object_variant(F.col(line_col)))
 
 

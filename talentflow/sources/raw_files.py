@@ -24,6 +24,8 @@ from talentflow.functions.text import empty_to_null
 # Text layout of timestamps in exported JSON and CSV: microsecond precision.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+CORRUPT_RECORD = "_corrupt_record"
+
 JOBS_COLUMNS = ("job_id", "title", "department", "posted_date", "status",
                 "location", "description", "updated_at")
 EDUCATION_COLUMNS = ("candidate_id", "institution", "degree", "field_of_study",
@@ -63,7 +65,7 @@ EVENTS_SCHEMA = T.StructType([
 
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                   multi_line: bool = True) -> DataFrame:
-    """Read header CSV files with every column as text, selected by header name.
+    """Read header CSV files with every column as text: ``columns`` first, then any others.
 
     ``multi_line`` keeps quoted line breaks inside a field; it makes each
     file one split, so large exports should arrive as many files.
@@ -81,7 +83,7 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
         missing = [c for c in columns if c not in df.columns]
         if missing:
             raise ValueError(f"CSV at {path} lacks columns {missing}; header has {df.columns}")
-        df = df.select(*columns)
+        df = df.select(*columns, *[c for c in df.columns if c not in columns])
     return df
 
 
@@ -95,12 +97,20 @@ def read_json_document(spark: SparkSession, path: str,
             .json(path))
 
 
-def read_json_lines(spark: SparkSession, path: str,
-                    schema: T.StructType = EVENTS_SCHEMA) -> DataFrame:
-    """Read JSON Lines files, one object per line."""
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = EVENTS_SCHEMA,
+                    mode: str = "PERMISSIVE") -> DataFrame:
+    """Read JSON Lines files, one object per line.
+
+    ``mode`` is Spark's: PERMISSIVE keeps the text of a line that is malformed or
+    has a value of the wrong type in ``_corrupt_record``, DROPMALFORMED leaves
+    such lines out, FAILFAST raises.
+    """
+    if mode == "PERMISSIVE":
+        schema = T.StructType([*schema, T.StructField(CORRUPT_RECORD, T.StringType())])
     return (spark.read.schema(schema)
             .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
-            .option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
+            .option("mode", mode)
             .json(path))
 
 

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 # The five source tables of the pipeline, in landing order.
 RAW_TABLES = ("jobs", "candidates", "education", "applications", "workflow_events")
-# Correction feed and second event integration.
-FEED_TABLES = ("application_updates", "event_feed_lines")
 
 
 def table_path(folder: str, name: str) -> str:

@@ -25,7 +25,7 @@ from talentflow.sources.lake import table_exists
 from talentflow.sources.raw_files import EVENTS_SCHEMA
 
 
-def read_event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1) -> DataFrame:
+def read_event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Stream Parquet event files of ``landing`` in arrival (file time) order."""
     reader = spark.readStream.schema(EVENTS_SCHEMA)
     if files_per_trigger:

@@ -22,6 +22,10 @@ LINES = [
     (10, '{"application_id": 12}{"application_id": 13}'),
     (11, '[{"application_id": 14}]'),
     (12, '{"application_id": null, "note": "n"}'),
+    (13, '{"application_id": 1}] {"x":2}'),
+    (14, '{"application_id": 1e3, "new_status": "Offer", "new_status": "Hired"}'),
+    (15, '{"application_id": "16\\n"}'),
+    (16, '{"application_id": 1.5}'),
 ]
 
 
@@ -40,8 +44,11 @@ def test_parse_feed_lines(spark):
         3: (None, "Offer", None, None, None),
         4: (9, None, "Café", None, None),
         12: (None, None, None, None, None),
+        14: (1000, None, "Hired", None, None),
+        15: (None, None, None, None, None),
+        16: (None, None, None, None, None),
     }
-    assert sorted(r.line_id for r in bad.collect()) == [5, 6, 7, 8, 9, 10, 11]
+    assert sorted(r.line_id for r in bad.collect()) == [5, 6, 7, 8, 9, 10, 11, 13]
 
 
 def test_scan_json_lines_keeps_corrupt_records(spark):

@@ -10,12 +10,14 @@ def test_degree_spellings_fold_and_gpa_scales(spark):
     rows = [("c1", "Uni", "BSc", "Computer Science", 2020, 3.5),
             ("c2", "Uni", "B.Sc.", "computer science ", 2030, 87.5),
             ("c2", "Uni", "bsc", "Computer-Science", 2019, None),
+            ("c4", "Uni", "MSc", "Art", 2020, 4.3), ("c5", "Uni", "MSc", "Art", 2020, 87.5),
             ("c3", None, None, None, None, None)]
     df = spark.createDataFrame(rows, "candidate_id string, institution string, degree string, "
                                      "field_of_study string, graduation_year int, gpa double")
     got = {(r.degree_key, r.field_key): r for r in education_degree_summary(df, as_of_year=2025).collect()}
     bsc = got[("bsc", "computerscience")]
     assert (bsc.rows, bsc.candidates, bsc.future_graduations, bsc.avg_gpa_4pt) == (3, 2, 1, 3.5)
+    assert abs(got[("msc", "art")].avg_gpa_4pt - 3.9) < 1e-12
     assert got[(None, None)].rows == 1
 
 

@@ -42,19 +42,19 @@ def test_event_streams_equal_batch(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(events, landing, "ingested_at")
 
-    stream = event_streams.read_event_stream(spark, landing)
+    stream = event_streams.read_event_stream(spark, landing, files_per_trigger=1)
     event_streams.start_dedup_events(stream, str(tmp_path / "dedup"), str(tmp_path / "ck1")).awaitTermination()
     cols = events.columns
     assert _rows(spark.read.parquet(str(tmp_path / "dedup")), cols) == _rows(event_ops.dedup_events(events), cols)
 
-    stream = event_streams.read_event_stream(spark, landing)
+    stream = event_streams.read_event_stream(spark, landing, files_per_trigger=1)
     event_streams.start_daily_status_counts(stream, str(tmp_path / "daily"), str(tmp_path / "ck2")).awaitTermination()
     got = event_streams.daily_status_counts_result(spark, str(tmp_path / "daily"), str(tmp_path / "ck2"))
     expected = (events.select(hiring.clean_date(events, "event_timestamp").alias("event_date"), "new_status")
                 .groupBy("event_date", "new_status").count())
     assert _rows(got, ["event_date", "new_status", "events"]) == _rows(expected, ["event_date", "new_status", "count"])
 
-    stream = event_streams.read_event_stream(spark, landing)
+    stream = event_streams.read_event_stream(spark, landing, files_per_trigger=1)
     event_streams.start_first_hire(stream, str(tmp_path / "hire"), str(tmp_path / "ck3")).awaitTermination()
     cols = ["application_id", "hire_date"]
     assert _rows(spark.read.parquet(str(tmp_path / "hire")), cols) == _rows(hiring.first_hire_date(events), cols)
