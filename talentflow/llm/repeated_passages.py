@@ -32,7 +32,7 @@ PLACES = 2 * SCANNED_AT_ONCE
 # Bytes of text in one transform; a worker needs about 60 times as much memory.
 BLOCK_BYTES = 1 << 19
 # Slices of names that occur more often are thinned out before they meet in a block.
-CROWDED = 20_000
+CROWDED = 100_000
 CLOSED, LAST = 254, 255
 BEFORE_ALL = -(1 << 63)
 
