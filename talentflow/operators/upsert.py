@@ -7,22 +7,30 @@ rows are inserted, other target rows stay, nothing is deleted.  Keys
 compare with plain equality, so a NULL key never matches.  Two different
 source rows matching one target row is an error.
 
-The merged table is computed with three joins that adaptive execution can
-split when a key is hot, written to a staging folder beside the target, and
-only then copied over the target.  A failure before that copy leaves the
-target untouched; a failure during it leaves every merged row staged, and
-the next upsert on the target finishes the copy before doing anything else.
+A merged table is partitioned by a hash bucket of its key.  A merge reads and
+rewrites only the buckets that hold keys of the source; files of other buckets
+stay as they are.  The new buckets are staged beside the target and then
+replace the old ones.  A failure before that leaves the target untouched; a
+failure during it leaves the new buckets staged, and the next upsert on the
+target puts them in place before doing anything else.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentflow.session import checkpoint_root
 from talentflow.sources.lake import table_exists, write_overwrite
 
+# Key buckets of a new table.  A merge rewrites whole buckets, so large tables
+# that receive small corrections want more of them.
+BUCKETS = 32
+BUCKET_COLUMN = r"merge_bucket_of_(\d+)_by_(.+)"
+
 
 class UpsertError(ValueError):
     """The upsert was rejected and the target left as it was."""
@@ -72,6 +80,45 @@ def merge_frames(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return kept.unionByName(replaced).unionByName(inserted)
 
 
+def _bucket_column(table: DataFrame) -> str | None:
+    """The column that ``table`` is bucketed by; it names the number of buckets and the keys."""
+    return next((c for c in table.columns if re.fullmatch(BUCKET_COLUMN, c)), None)
+
+
+def _with_bucket(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    buckets = int(re.fullmatch(BUCKET_COLUMN, column)[1])
+    return rows.withColumn(column, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+
+
+def _without_bucket(table: DataFrame) -> DataFrame:
+    column = _bucket_column(table)
+    return table.drop(column) if column else table
+
+
+def _write_buckets(rows: DataFrame, path: str, keys: Sequence[str], column: str) -> None:
+    """Replace the table at ``path``; a large bucket is shared by several tasks."""
+    bucketed = _with_bucket(rows, keys, column)
+    write_overwrite(bucketed.hint("rebalance", F.col(column)), path, partition_by=(column,))
+    if not table_exists(rows.sparkSession, path):
+        # Without rows there are no buckets; one empty file keeps the columns.
+        write_overwrite(rows, path)
+
+
+def _put_in_place(spark: SparkSession, staging: str, path: str) -> None:
+    """Replace the buckets of ``path`` that are staged, or all of a table bucketed otherwise.
+
+    Doing it again changes nothing.
+    """
+    staged = spark.read.parquet(staging)
+    column = _bucket_column(staged)
+    if column is None:
+        write_overwrite(staged, path)
+        return
+    same = table_exists(spark, path) and column in spark.read.parquet(path).columns
+    (staged.write.mode("overwrite").partitionBy(column)
+     .option("partitionOverwriteMode", "dynamic" if same else "static").parquet(path))
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
@@ -79,47 +126,68 @@ def _fs_path(spark: SparkSession, path: str):
 
 def _committed(spark: SparkSession, path: str) -> bool:
     """True when a write to ``path`` finished (its commit marker exists)."""
-    fs, jvm_path = _fs_path(spark, path)
-    return bool(fs.exists(spark._jvm.org.apache.hadoop.fs.Path(jvm_path, "_SUCCESS")))
+    fs, marker = _fs_path(spark, f"{path}/_SUCCESS")
+    return bool(fs.exists(marker))
 
 
 def _delete_staging(spark: SparkSession, path: str) -> None:
-    fs, jvm_path = _fs_path(spark, path)
-    fs.delete(jvm_path, True)
+    """Delete what this merge staged, its commit marker first: half a staging folder must not count."""
+    for part in (f"{path}/_SUCCESS", path):
+        fs, jvm_path = _fs_path(spark, part)
+        fs.delete(jvm_path, True)
 
 
 def staging_path(path: str) -> str:
-    """Where the merged table is staged before it replaces the target."""
+    """Where changed buckets are staged before they replace those of the target."""
     return f"{path.rstrip('/')}__merge_staging"
 
 
-def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def read_upserted(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an upserted table, without the column it is bucketed by."""
+    return _without_bucket(spark.read.parquet(path))
+
+
+def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
+                 buckets: int = BUCKETS) -> DataFrame:
     """Merge ``source`` into the Parquet table at ``path``; create it if missing.
 
     Raises :class:`UpsertError` (target unchanged) for an empty key list, a
-    missing column or an ambiguous match.  If an earlier run stopped while
-    copying a finished merge over the target, that copy is completed first,
-    so a lost driver never turns into lost rows.  Assumes a single writer.
+    missing column or an ambiguous match.  The source is evaluated once.  A
+    table that isn't bucketed by ``keys`` yet is rewritten whole, once.  If an
+    earlier run stopped while putting merged buckets in place, that is
+    completed first, so a lost driver never turns into lost rows.  Assumes a
+    single writer.
     """
-    staging = staging_path(path)
-    if _committed(spark, staging) and not _committed(spark, path):
-        write_overwrite(spark.read.parquet(staging), path)
+    keys, staging = list(keys), staging_path(path)
+    if _committed(spark, staging):
+        _put_in_place(spark, staging, path)
+    column = f"merge_bucket_of_{buckets}_by_{'_'.join(keys)}"
     if not table_exists(spark, path):
         _validate(keys, source, None)
-        write_overwrite(source, path)
-        return spark.read.parquet(path)
-    target = spark.read.parquet(path)
+        _write_buckets(source, path, keys, column)
+        return read_upserted(spark, path)
+    stored = spark.read.parquet(path)
+    target = _without_bucket(stored)
     _validate(keys, source, target)
-    if ambiguous_matches(target, source.select(*target.columns), keys).limit(1).count() > 0:
-        raise UpsertError(f"two different source rows match one target row on keys {list(keys)}")
-    write_overwrite(merge_frames(target, source, keys), staging)
+    checkpoint_root(spark)
+    source = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns]).checkpoint()
+    present = _bucket_column(stored)
+    if present and re.fullmatch(BUCKET_COLUMN, present)[2] == "_".join(keys):
+        column = present
+        touched = [r[0] for r in _with_bucket(source, keys, column).select(column).distinct().collect()]
+        if not touched:
+            return target
+        target = stored.filter(F.col(column).isin(touched)).drop(column)
+    if ambiguous_matches(target, source, keys).limit(1).count() > 0:
+        raise UpsertError(f"two different source rows match one target row on keys {keys}")
+    _write_buckets(merge_frames(target, source, keys), staging, keys, column)
     try:
-        write_overwrite(spark.read.parquet(staging), path)
+        _put_in_place(spark, staging, path)
     except Exception as exc:
-        raise UpsertError(f"copying the merged table to {path} failed; "
-                          f"all merged rows remain at {staging} and the next upsert restores them") from exc
+        raise UpsertError(f"replacing merged buckets of {path} failed; "
+                          f"they remain at {staging} and the next upsert puts them in place") from exc
     _delete_staging(spark, staging)
-    return spark.read.parquet(path)
+    return read_upserted(spark, path)
 
 
 def latest_per_key(batches: DataFrame, keys: Sequence[str], order_col: str,

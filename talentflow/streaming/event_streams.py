@@ -8,8 +8,9 @@
   the input ends stay in the state store and are read from it, so the
   complete answer needs no extra pass over the events.
 * First hire: the earliest hire date per application is kept as streaming
-  aggregation state; every micro-batch upserts the changed applications
-  into a table, idempotently, so a replayed batch does no harm.
+  aggregation state; every micro-batch appends the dates it changed, and a
+  reader takes the earliest per application.  No batch rewrites the table,
+  and a replayed batch does no harm.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from talentflow.functions.dates import clean_date, lenient_date
 from talentflow.operators.hiring import HIRED
-from talentflow.operators.upsert import upsert_table
-from talentflow.sources.lake import table_exists
+from talentflow.sources.lake import write_append
 from talentflow.sources.raw_files import EVENTS_SCHEMA
 
 
@@ -104,19 +104,14 @@ def first_hire_stream(events: DataFrame, hired_status: str = HIRED) -> DataFrame
 
 def start_first_hire(events: DataFrame, table_path: str, checkpoint: str,
                      available_now: bool = True) -> StreamingQuery:
-    """Keep ``table_path`` equal to the first hire date per application."""
-
-    def upsert_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if table_exists(spark, table_path):
-            # The stored date wins when it is earlier, so the table stays right
-            # even if the stream restarts with fresh state.
-            stored = spark.read.parquet(table_path).withColumnRenamed("hire_date", "stored")
-            batch = (batch.join(stored, "application_id", "left")
-                     .select("application_id", F.least("hire_date", "stored").alias("hire_date")))
-        upsert_table(spark, table_path, batch, ["application_id"])
-
+    """Append every changed first hire date to ``table_path``; :func:`read_first_hires` reads it."""
     writer = (first_hire_stream(events).writeStream.outputMode("update")
-              .foreachBatch(upsert_batch).option("checkpointLocation", checkpoint))
+              .foreachBatch(lambda batch, _: write_append(batch, table_path))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
+
+
+def read_first_hires(spark: SparkSession, table_path: str) -> DataFrame:
+    """The first hire date per application, from all changes appended so far."""
+    return spark.read.parquet(table_path).groupBy("application_id").agg(F.min("hire_date").alias("hire_date"))

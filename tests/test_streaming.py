@@ -57,7 +57,7 @@ def test_event_streams_equal_batch(spark, tmp_path):
     stream = event_streams.read_event_stream(spark, landing, files_per_trigger=1)
     event_streams.start_first_hire(stream, str(tmp_path / "hire"), str(tmp_path / "ck3")).awaitTermination()
     cols = ["application_id", "hire_date"]
-    assert _rows(spark.read.parquet(str(tmp_path / "hire")), cols) == _rows(hiring.first_hire_date(events), cols)
+    assert _rows(event_streams.read_first_hires(spark, str(tmp_path / "hire")), cols) == _rows(hiring.first_hire_date(events), cols)
 
 
 def test_feed_ingest_resumes_from_checkpoint(spark, tmp_path):
@@ -82,3 +82,20 @@ def test_feed_ingest_resumes_from_checkpoint(spark, tmp_path):
     cols = list(feed_ingest.BRONZE_FEED_SCHEMA.names)
     assert _rows(feed_ingest.read_bronze_feed(spark, bronze), cols) == _rows(expected_events, cols)
     assert _rows(spark.read.parquet(quarantine), ["line_id"]) == _rows(expected_bad, ["line_id"])
+
+
+def test_first_hire_batches_leave_earlier_files_alone(spark, tmp_path):
+    events = _events(spark)
+    landing, table, ck = (str(tmp_path / n) for n in ("landing", "hire", "ck"))
+
+    def run(part):
+        _land(part, landing, "ingested_at")
+        stream = event_streams.read_event_stream(spark, landing)
+        event_streams.start_first_hire(stream, table, ck).awaitTermination()
+        return {f.name: f.stat().st_mtime_ns for f in (tmp_path / "hire").glob("*.parquet")}
+
+    first = run(events.filter("event_id < 30"))
+    second = run(events.filter("event_id >= 30"))
+    assert first.items() < second.items()
+    cols = ["application_id", "hire_date"]
+    assert _rows(event_streams.read_first_hires(spark, table), cols) == _rows(hiring.first_hire_date(events), cols)

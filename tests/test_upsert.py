@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import pytest
-
 import shutil
 
-from talentflow.operators.upsert import UpsertError, latest_per_key, merge_frames, staging_path, upsert_table
+import pytest
+
+from talentflow.operators import upsert
+from talentflow.operators.upsert import UpsertError, latest_per_key, merge_frames, read_upserted, upsert_table
 
 SCHEMA = "k int, v string"
 
@@ -71,14 +72,59 @@ def test_collapsed_batches_equal_sequential_batches(spark):
     assert _rows(collapsed) == _rows(sequential)
 
 
-def test_interrupted_copy_is_finished_by_the_next_upsert(spark, tmp_path):
-    path = _table(spark, tmp_path, [(1, "a"), (2, "b")])
-    upsert_table(spark, path, spark.createDataFrame([(2, "x")], SCHEMA), ["k"])
-    # Simulate a driver lost while copying a finished merge over the target.
-    spark.createDataFrame([(1, "a"), (2, "y")], SCHEMA).write.parquet(staging_path(path))
-    shutil.rmtree(path)
-    out = upsert_table(spark, path, spark.createDataFrame([(3, "z")], SCHEMA), ["k"])
-    assert _rows(out) == [(1, "a"), (2, "y"), (3, "z")]
+def test_interrupted_replacement_is_finished_by_the_next_upsert(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "target")
+    upsert_table(spark, path, spark.createDataFrame([(k, "a") for k in range(20)], SCHEMA), ["k"], buckets=4)
+
+    def lose_the_driver(spark, staging, path):
+        # Spark deletes the old folder of a bucket before it moves the new one there.
+        shutil.rmtree(next((tmp_path / "target").glob("merge_bucket*=" + staged_bucket(staging))))
+        raise RuntimeError("lost")
+
+    def staged_bucket(staging):
+        return next((tmp_path / "target__merge_staging").glob("merge_bucket*")).name.split("=")[1]
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upsert, "_put_in_place", lose_the_driver)
+        with pytest.raises(UpsertError):
+            upsert_table(spark, path, spark.createDataFrame([(2, "x")], SCHEMA), ["k"])
+    out = upsert_table(spark, path, spark.createDataFrame([(30, "z")], SCHEMA), ["k"])
+    assert _rows(out) == [(k, "x" if k == 2 else "a") for k in range(20)] + [(30, "z")]
+
+
+def test_only_buckets_with_source_keys_are_rewritten(spark, tmp_path):
+    path = str(tmp_path / "target")
+    upsert_table(spark, path, spark.createDataFrame([(k, "a") for k in range(200)], SCHEMA), ["k"], buckets=8)
+
+    def files():
+        return {f: f.stat().st_mtime_ns for f in (tmp_path / "target").glob("*/*.parquet")}
+
+    before = files()
+    upsert_table(spark, path, spark.createDataFrame([(7, "x")], SCHEMA), ["k"])
+    changed = {f.parent.name for f in before.keys() ^ files().keys()}
+    assert len(changed) == 1 and len({f.parent.name for f in before}) == 8
+    assert _rows(read_upserted(spark, path)) == [(k, "x" if k == 7 else "a") for k in range(200)]
+
+
+def test_source_is_evaluated_once(spark, tmp_path):
+    path = _table(spark, tmp_path, [(1, "a")])
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    upsert_table(spark, path, spark.createDataFrame([(1, "x"), (2, "y")], SCHEMA).mapInPandas(count, SCHEMA), ["k"])
+    assert seen.value == 2
+
+
+def test_empty_tables_merge(spark, tmp_path):
+    path = str(tmp_path / "target")
+    nothing = spark.createDataFrame([], SCHEMA)
+    assert _rows(upsert_table(spark, path, nothing, ["k"])) == []
+    assert _rows(upsert_table(spark, path, nothing, ["k"])) == []
+    assert _rows(upsert_table(spark, path, spark.createDataFrame([(1, "a")], SCHEMA), ["k"])) == [(1, "a")]
 
 
 def _python_merge(target, source):
