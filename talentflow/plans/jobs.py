@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentflow.functions.json_text import arrays_to_json, flatten_structs as flatten_nested
-from talentflow.operators import analytics, education, events as event_ops, hiring, model, quality, silver, star, upsert
+from talentflow.operators import (analytics, education, events as event_ops, funnel, hiring, history, identities, model,
+                                  quality, silver, star, upsert)
 from talentflow.plans import pipeline
 from talentflow.plans.reports import sql_analysis_report as answer_hiring_questions
 from talentflow.session import new_work_dir
-from talentflow.sources.feed import parse_feed_lines, scan_json_lines
-from talentflow.sources.lake import Lake, write_append, write_overwrite
+from talentflow.sources.feed import feed_events, parse_feed, parse_feed_lines, scan_json_lines
+from talentflow.sources.lake import Lake, read_path, write_append, write_overwrite
 from talentflow.sources.tables import RAW_TABLES, Recruiting
 
 MERGE_COLUMNS = ("application_id", "job_id", "candidate_id", "apply_date", "source")
@@ -265,6 +266,17 @@ def approx_distinct_candidates_per_department(spark: SparkSession, folder: str)
     return analytics.approx_distinct_candidates_per_department(data.applications, data.jobs)
 
 
+def link_candidate_identities(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate ids that belong to one person, by shared email address."""
+    return identities.link_candidate_identities(Recruiting(spark, folder).candidates)
+
+
+def hiring_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications that reach each hiring stage: overall, per department, per department and channel."""
+    data = Recruiting(spark, folder)
+    return funnel.hiring_funnel(data.applications, data.jobs, data.events)
+
+
 # --- event log --------------------------------------------------------------
 
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,6 +289,11 @@ def current_status_per_application(spark: SparkSession, folder: str) -> DataFram
     return event_ops.current_status_per_application(Recruiting(spark, folder).events)
 
 
+def month_end_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications per status at the end of every month."""
+    return funnel.month_end_status_counts(Recruiting(spark, folder).events)
+
+
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
     """Events naming no loaded application, per application id."""
     data = Recruiting(spark, folder)
@@ -384,17 +401,22 @@ def hired_before_applied(spark: SparkSession, folder: str) -> DataFrame:
     return _lake(spark, "quality").overwrite(issues, "quality", "hired_before_applied")
 
 
+def _stored_silver(lake: Lake, data: Recruiting) -> tuple[DataFrame, DataFrame]:
+    """Silver applications and events, written first so that no check cleans dates again."""
+    return (lake.overwrite(silver.silver_applications(data.applications), "silver", "applications"),
+            lake.overwrite(silver.silver_events(data.events), "silver", "workflow_events"))
+
+
 def quality_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the four checks in order and store summary, issues, history and JSON report."""
-    data = _silver(Recruiting(spark, folder))
-    return pipeline.quality_run(_lake(spark, "quality"), data["applications"], data["workflow_events"])
+    lake = _lake(spark, "quality")
+    return pipeline.quality_run(lake, *_stored_silver(lake, Recruiting(spark, folder)))
 
 
 def quality_export(spark: SparkSession, folder: str) -> DataFrame:
     """The expectation-suite rows of a quality run, also written as one JSON document."""
     lake = _lake(spark, "quality")
-    data = _silver(Recruiting(spark, folder))
-    summary = pipeline.quality_run(lake, data["applications"], data["workflow_events"])
+    summary = pipeline.quality_run(lake, *_stored_silver(lake, Recruiting(spark, folder)))
     return quality.expectation_rows(summary)
 
 
@@ -451,6 +473,16 @@ def refresh_time_to_hire_after_updates(spark: SparkSession, folder: str) -> Data
     return lake.overwrite(per_job, "gold", "metric_time_to_hire_per_job")
 
 
+def application_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each application through the correction batches.
+
+    :func:`talentflow.operators.history.as_of_batch` reads the table as of a batch.
+    """
+    data = Recruiting(spark, folder)
+    versions = history.version_history(data.applications, data.updates, "application_id", "batch_no", MERGE_COLUMNS)
+    return _lake(spark, "history").overwrite(versions, "silver", "application_history")
+
+
 # --- tables and feed --------------------------------------------------------
 
 def table_overwrite_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -493,10 +525,10 @@ def scan_json_lines_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_event_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Parse the feed into typed events and write them; quarantine lines that are not one JSON object."""
-    lake = _lake(spark, "feed")
-    events, bad = parse_feed_lines(Recruiting(spark, folder).feed_lines)
-    lake.overwrite(bad, "quality", "feed_quarantine")
-    return lake.overwrite(events, "bronze", "feed_events")
+    parsed = parse_feed(Recruiting(spark, folder).feed_lines)
+    path = _lake(spark, "feed").path("bronze", "feed")
+    write_overwrite(parsed, path, partition_by=("outcome",))
+    return feed_events(read_path(spark, path, parsed.schema))
 
 
 def feed_log_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

@@ -514,3 +514,36 @@ WITH flags AS (
 )
 SELECT issue, count(*) AS rows, count(DISTINCT candidate_id) AS candidates FROM flags GROUP BY issue
 """
+
+HIRING_FUNNEL = """
+WITH reached AS (
+  SELECT DISTINCT a.application_id, j.department, a.source, e.new_status
+  FROM applications a JOIN jobs j ON a.job_id = j.job_id
+  LEFT JOIN workflow_events e ON e.application_id = a.application_id
+), levels AS (
+  SELECT 'all' AS level, NULL AS department, NULL AS source, application_id, new_status FROM reached
+  UNION ALL SELECT 'department', department, NULL, application_id, new_status FROM reached
+  UNION ALL SELECT 'department_source', department, source, application_id, new_status FROM reached
+)
+SELECT level, department, source, count(DISTINCT application_id) AS applications,
+       count(DISTINCT application_id) FILTER (WHERE new_status = 'Screening') AS screening,
+       count(DISTINCT application_id) FILTER (WHERE new_status = 'Interview') AS interview,
+       count(DISTINCT application_id) FILTER (WHERE new_status = 'Offer') AS offer,
+       count(DISTINCT application_id) FILTER (WHERE new_status = 'Hired') AS hired
+FROM levels GROUP BY level, department, source
+"""
+
+MONTH_END_STATUS_COUNTS = f"""
+WITH dated AS (
+  SELECT application_id, ingested_at, event_id, new_status, {EV_DATE} AS d
+  FROM workflow_events WHERE application_id IS NOT NULL AND {EV_DATE} IS NOT NULL
+), months AS (
+  SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
+  FROM (SELECT unnest(generate_series(date_trunc('month', min(d)), date_trunc('month', max(d)), INTERVAL 1 MONTH)) AS m FROM dated)
+), standing AS (
+  SELECT month_end, new_status AS status,
+         row_number() OVER (PARTITION BY month_end, application_id ORDER BY d DESC, ingested_at DESC, event_id DESC) AS n
+  FROM months JOIN dated ON d <= month_end
+)
+SELECT month_end, status, count(*) AS applications FROM standing WHERE n = 1 GROUP BY month_end, status
+"""

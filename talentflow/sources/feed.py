@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.functions.dates import lenient_date
+from talentflow.functions.dates import keep_where, lenient_date
 
 EVENT_KEYS = ("application_id", "old_status", "new_status", "event_timestamp")
 
+# What became of a line.
+EVENT, QUARANTINED = "event", "quarantined"
+
 PARSED_COLUMNS = ("line_id", "received_at", "application_id", "old_status",
                   "new_status", "event_timestamp", "event_date")
 
@@ -69,29 +72,40 @@ def with_parsed_object(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.withColumn("_obj", _object_variant(F.col(line_col)))
 
 
-def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
-    """Split feed rows into (typed events, quarantined lines).
+def parse_feed(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Every feed row once, with its ``outcome``: EVENT or QUARANTINED.
 
-    Events carry line_id, received_at, application_id (BIGINT), the three
-    text fields as given and ``event_date``, the lenient date of
-    event_timestamp.  Repeated lines are kept.  The quarantine keeps
-    line_id, source_file and the line.
+    Events carry application_id (BIGINT), the three text fields as given and
+    ``event_date``, the lenient date of event_timestamp; quarantined rows
+    carry the line.  Repeated lines are kept.  Stored partitioned by outcome,
+    the result serves as both tables, and each line is parsed only once.
     """
     parsed = with_parsed_object(lines, line_col)
     obj = F.col("_obj")
-    fields = F.struct(
-        F.col("line_id").alias("line_id"), F.col("received_at").alias("received_at"),
+    return parsed.select(
+        "line_id", "source_file", "received_at",
         _id_field(obj, "application_id").alias("application_id"),
-        _text_field(obj, "old_status").alias("old_status"),
-        _text_field(obj, "new_status").alias("new_status"),
-        _text_field(obj, "event_timestamp").alias("event_timestamp"),
-    )
-    # A generator instead of a filter: a filter on the parsed object would be
-    # pushed below the projection and parse every line a second time.
-    events = (parsed.select(F.inline(F.when(obj.isNotNull(), F.array(fields))))
-              .withColumn("event_date", lenient_date("event_timestamp")))
-    quarantine = parsed.filter(F.col("_obj").isNull()).select("line_id", "source_file", line_col)
-    return events, quarantine
+        *[_text_field(obj, k).alias(k) for k in EVENT_KEYS[1:]],
+        F.when(obj.isNull(), F.col(line_col)).alias("line"),
+        F.when(obj.isNull(), F.lit(QUARANTINED)).otherwise(F.lit(EVENT)).alias("outcome"),
+    ).withColumn("event_date", lenient_date("event_timestamp"))
+
+
+def feed_events(stored: DataFrame) -> DataFrame:
+    """The typed events of a stored :func:`parse_feed` result."""
+    return stored.filter(F.col("outcome") == EVENT).select(*PARSED_COLUMNS)
+
+
+def quarantined_lines(stored: DataFrame) -> DataFrame:
+    """The lines of a stored :func:`parse_feed` result that aren't one JSON object."""
+    return stored.filter(F.col("outcome") == QUARANTINED).select("line_id", "source_file", "line")
+
+
+def parse_feed_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """(typed events, quarantined lines) of feed rows that aren't stored in between."""
+    parsed = parse_feed(lines, line_col)
+    events = keep_where(parsed, F.col("outcome") == EVENT).select(*PARSED_COLUMNS)
+    return events, quarantined_lines(parsed)
 
 
 def scan_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:

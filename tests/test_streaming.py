@@ -69,19 +69,17 @@ def test_feed_ingest_resumes_from_checkpoint(spark, tmp_path):
                 if i % 8 else "not json")
         rows.append((i, "week.jsonl", t0 + dt.timedelta(days=i), line))
     lines = spark.createDataFrame(rows, "line_id long, source_file string, received_at timestamp_ntz, line string")
-    landing, bronze, quarantine, ck = (str(tmp_path / n) for n in ("landing", "bronze", "quarantine", "ck"))
+    landing, table, ck = (str(tmp_path / n) for n in ("landing", "feed", "ck"))
     early = lines.filter(F.col("line_id") < 20)
     late = lines.filter(F.col("line_id") >= 20)
     _land(early, landing, "received_at")
-    feed_ingest.await_all(feed_ingest.start_feed_ingest(feed_ingest.read_feed_stream(spark, landing), bronze,
-                                                        quarantine, ck))
+    feed_ingest.start_feed_ingest(feed_ingest.read_feed_stream(spark, landing), table, ck).awaitTermination()
     _land(late, landing, "received_at")
-    feed_ingest.await_all(feed_ingest.start_feed_ingest(feed_ingest.read_feed_stream(spark, landing), bronze,
-                                                        quarantine, ck))
+    feed_ingest.start_feed_ingest(feed_ingest.read_feed_stream(spark, landing), table, ck).awaitTermination()
     expected_events, expected_bad = parse_feed_lines(lines)
-    cols = list(feed_ingest.BRONZE_FEED_SCHEMA.names)
-    assert _rows(feed_ingest.read_bronze_feed(spark, bronze), cols) == _rows(expected_events, cols)
-    assert _rows(spark.read.parquet(quarantine), ["line_id"]) == _rows(expected_bad, ["line_id"])
+    cols = expected_events.columns
+    assert _rows(feed_ingest.read_bronze_feed(spark, table), cols) == _rows(expected_events, cols)
+    assert _rows(feed_ingest.read_quarantine(spark, table), ["line_id"]) == _rows(expected_bad, ["line_id"])
 
 
 def test_first_hire_batches_leave_earlier_files_alone(spark, tmp_path):
