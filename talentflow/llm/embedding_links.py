@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.llm.graph import connected_components, saved
+from talentflow.operators.components import connected_components, saved
 
 COSINE = 0.95
 TABLES = 10

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.llm.graph import connected_components, saved
+from talentflow.operators.components import connected_components, saved
 
 HASH_SEED = 42
 MAX_BITS = 2

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from talentflow.llm.graph import saved
+from talentflow.operators.components import saved
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.llm.graph import saved
+from talentflow.operators.components import saved
 
 LENGTH = 100
 GRAM = 24

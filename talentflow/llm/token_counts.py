@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from talentflow.llm.graph import saved
+from talentflow.operators.components import saved
 
 SEARCHED_AT_ONCE = 1 << 20
 
