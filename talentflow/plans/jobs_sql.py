@@ -7,11 +7,11 @@ Jobs whose result is an estimate or a fitted model have no constant here.
 
 from __future__ import annotations
 
-from talentflow.functions.dates import LENIENT_SHAPES, STRICT_SHAPES
-
-# strptime formats matching the Spark patterns of the date shapes.
-_STRPTIME = {"yyyy-M-d": "%Y-%m-%d", "M/d/yyyy": "%m/%d/%Y",
-             "d-MMM-yyyy": "%d-%b-%Y", "d-MMMM-yyyy": "%d-%B-%Y"}
+# Readable date layouts with their strptime formats, stated here anew so that
+# a comparison notices a wrong pattern in the library.
+_STRICT_LAYOUTS = [(r"\d{4}-\d\d?-\d\d?", "%Y-%m-%d"), (r"\d\d?/\d\d?/\d{4}", "%m/%d/%Y"),
+                   (r"\d\d?-[a-zA-Z]{3}-\d{4}", "%d-%b-%Y")]
+_LENIENT_LAYOUTS = [*_STRICT_LAYOUTS, (r"\d\d?-[a-zA-Z]{4,}-\d{4}", "%d-%B-%Y")]
 
 
 def _real(date_sql: str) -> str:
@@ -23,8 +23,8 @@ def lenient(expr: str) -> str:
     """SQL of the lenient date rule applied to ``expr``."""
     parts = [
         _real("CAST(try_strptime(regexp_extract(" + expr + ", '^ *(" + shape + ")([^0-9]|$)', 1), '"
-              + _STRPTIME[fmt] + "') AS DATE)")
-        for shape, fmt in LENIENT_SHAPES
+              + fmt + "') AS DATE)")
+        for shape, fmt in _LENIENT_LAYOUTS
     ]
     return "coalesce(" + ", ".join(parts) + ")"
 
@@ -33,8 +33,8 @@ def strict(expr: str) -> str:
     """SQL of the strict rule: ISO text or NULL."""
     parts = [
         "CASE WHEN regexp_full_match(" + expr + ", '" + shape + "') THEN "
-        + _real("CAST(try_strptime(" + expr + ", '" + _STRPTIME[fmt] + "') AS DATE)") + " END"
-        for shape, fmt in STRICT_SHAPES
+        + _real("CAST(try_strptime(" + expr + ", '" + fmt + "') AS DATE)") + " END"
+        for shape, fmt in _STRICT_LAYOUTS
     ]
     return "strftime(CAST(coalesce(" + ", ".join(parts) + ") AS DATE), '%Y-%m-%d')"
 
