@@ -54,7 +54,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Places every document's tokens in training sequences."""
+    """Every document's token ids with their places in training sequences."""
     return packing.pack(packing.pieces(docs, packing.tokenizer_path()))
 
 

@@ -24,8 +24,9 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each tokenized document lies in training sequences of 4096 tokens."""
-    return packing.pack(packing.pieces(_table(spark, folder, "documents"), packing.tokenizer_path()))
+    """Where each piece of each tokenized document lies in training sequences of 4096 tokens, with a checksum of its ids."""
+    packed = packing.pack(packing.pieces(_table(spark, folder, "documents"), packing.tokenizer_path()))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Packing token sequences into fixed-length training sequences.
 
-Documents are tokenized where they lie; only the lengths of their pieces are
-shuffled. Pieces are packed by the sum-of-squares rule: each goes where the
+Documents are tokenized where they lie, once. Places are found from the lengths of
+their pieces alone and then joined to the token ids. Pieces are packed by the sum-of-squares rule: each goes where the
 squared counts of open sequences per remaining gap become smallest in sum.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import os
 import re
-import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,7 +17,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from talentflow.operators.components import saved
 
@@ -82,8 +80,9 @@ def tokenizer_path(folder: str | None = None) -> str:
 
 def pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKENS,
            end: int = END_OF_DOCUMENT) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): every document's tokens and an end mark,
-    cut only where they are longer than a sequence. A null text is empty: one piece, the end mark."""
+    """(doc_id, piece, start, length, ids): every document's tokens and an end mark, cut only
+    where they are longer than a sequence. ``ids`` holds them as little-endian unsigned 32-bit
+    numbers. A null text is empty: one piece, the end mark."""
     closing = np.asarray([end], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -91,14 +90,14 @@ def pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKE
         for batch in batches:
             out = []
             for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = memoryview(words.encode(text) + closing)
-                out += [(doc_id, n, at // 4, len(part := ids[at:at + 4 * sequence_tokens]) // 4, zlib.crc32(part))
+                ids = words.encode(text) + closing
+                out += [(doc_id, n, at // 4, len(part := ids[at:at + 4 * sequence_tokens]) // 4, part)
                         for n, at in enumerate(range(0, len(ids), 4 * sequence_tokens))]
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
             yield made.assign(doc_id=made["doc_id"].astype("Int64"))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
-        cut, "doc_id long, piece int, start long, length long, ids_crc32 long")
+        cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,16 +136,19 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Adds sequence_id and offset to pieces (with a ``length`` of 1 to ``sequence_tokens``).
 
-    Pieces are dealt to groups of about PIECES_PER_GROUP at random, so each group
-    has the same mix of lengths, however the input is ordered or skewed.
+    A sequence is the ``ids`` of its pieces in the order of their offsets. Pieces are
+    dealt to groups of about PIECES_PER_GROUP at random, so each group has the same
+    mix of lengths, however the input is ordered or skewed. Only lengths are dealt;
+    the places found are joined to the pieces.
     """
-    cut = saved(cut)
+    cut = saved(cut.withColumn("_nth", F.monotonically_increasing_id()))
     groups = max(1, round(cut.count() / PIECES_PER_GROUP))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("_nth")  # a task that runs again finds the same places
         sequence, offset = sum_of_squares(group["length"].to_numpy(), sequence_tokens)
-        return group.assign(sequence_id=group["pack_group"] + groups * sequence, offset=offset)
+        return pd.DataFrame({"_nth": group["_nth"], "sequence_id": group["pack_group"] + groups * sequence, "offset": offset})
 
-    dealt = cut.withColumn("pack_group", F.pmod(F.xxhash64(*cut.columns), F.lit(groups)))
-    schema = StructType([*dealt.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return dealt.groupBy("pack_group").applyInPandas(place, schema).drop("pack_group")
+    dealt = cut.select("_nth", "length", F.pmod(F.xxhash64("_nth"), F.lit(groups)).alias("pack_group"))
+    places = dealt.groupBy("pack_group").applyInPandas(place, "_nth long, sequence_id long, offset long")
+    return cut.join(places, "_nth").drop("_nth")

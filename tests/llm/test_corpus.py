@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from talentflow.llm import (decontamination, embedding_links, licenses, near_duplicates, packing, page_text, quality,
+from talentflow.llm import (decontamination, embedding_links, jobs, licenses, near_duplicates, packing, page_text, quality,
                             repeated_passages, token_counts, url_filter)
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -83,8 +83,8 @@ def test_packing_keeps_every_token_once(documents, no_documents):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         for n, at in enumerate(range(0, len(ids), 256)):
             part = np.array(ids[at:at + 256], "<u4")
-            want[doc_id, n, at, len(part), zlib.crc32(part.tobytes())] += 1
-    assert Counter((r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in got) == want
+            want[doc_id, n, at, len(part), part.tobytes()] += 1
+    assert Counter((r.doc_id, r.piece, r.start, r.length, bytes(r.ids)) for r in got) == want
     sequences = defaultdict(list)
     for r in got:
         sequences[r.sequence_id].append((r.offset, r.length))
@@ -95,6 +95,13 @@ def test_packing_keeps_every_token_once(documents, no_documents):
     assert packing.pack(packing.pieces(no_documents, packing.tokenizer_path())).count() == 0
 
 
+def test_packed_sequences_have_checksums_of_their_tokens(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    cut = packing.pieces(documents, packing.tokenizer_path()).collect()
+    got = jobs.packed_sequences(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.start, r.ids_crc32) for r in got) == Counter((r.doc_id, r.start, zlib.crc32(r.ids)) for r in cut)
+
+
 def test_word_ids_equal_the_tokenizer():
     known, tokenizer = packing.WordIds(packing.tokenizer_path()), Tokenizer.from_file(packing.tokenizer_path())
     tokenizer.encode_special_tokens = True
@@ -288,5 +295,7 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, tmp_
         assert number == len(corpus_pipeline.STAGES) - 1 or docs.columns == columns
     kept = {r.doc_id for r in docs.collect()}
     assert 30 not in kept and {40, 41, 42} <= kept
+    # The last stage stores the tokens themselves.
+    assert docs.where("length(ids) = 4 * length AND length > 0").count() == docs.count()
     # Two different texts have the id 7.
     assert len(kept) + 1 == docs.where("piece = 0").count()
