@@ -23,7 +23,16 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
                    "strong sub sup time tt u var wbr".split())
 LEFT_OUT = frozenset("aside button dialog footer form head iframe menu nav noscript object select svg template".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-WHOLE = frozenset(("html", "body", "main", "article"))
+# Elements that a class name can mark as furniture.
+CONTAINERS = frozenset("details div dl fieldset figure header li ol p section table ul".split())
+# Start tags that end an open paragraph.
+ENDS_P = frozenset("address article aside blockquote center details dialog dir div dl fieldset figcaption figure footer form h1 h2 h3 "
+                   "h4 h5 h6 header hgroup hr main menu nav ol p pre search section summary table ul".split())
+TABLE = frozenset("caption table tbody td tfoot th thead tr".split())
+# Elements beyond which no tag inside ends anything.
+CLOSED_IN = frozenset("button caption object svg table td template th".split())
+LISTS = CLOSED_IN | frozenset("article aside main menu nav ol section ul".split())
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/\s*$")
 # Names of classes, ids and roles that mark furniture inside or outside of an article.
 MARKED = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*?(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|"
                     r"cookies?|disclaimer|footer|menu|nav\w*|newsletter|notices?|popup|promo\w*|related|share|sharing|sidebar|"
@@ -32,40 +41,53 @@ HOST_AND_PATH = r"^[^:/?#]*://([^/?#]*)([^?#]*)"
 
 
 def page_blocks(html: str | None) -> list[tuple[str, bool]]:
-    """The text blocks of a page in order, each with whether it belongs to an article."""
+    """The text blocks of a page in order, each with whether it belongs to an article.
+
+    Elements end where HTML ends them, also without a closing tag of their own.
+    """
     html = html or ""
     blocks: list[tuple[str, bool]] = []
     pieces: list[str] = []
-    at = article = 0
-    skipped, depth = "", 0
+    # Open elements, each with whether its text is left out and whether it belongs to an article.
+    opened: list[tuple[str, bool, bool]] = [("", False, False)]
+    at = 0
 
     def close() -> None:
         if text := " ".join(unescape("".join(pieces)).split()):
-            blocks.append((text, article > 0))
+            blocks.append((text, opened[-1][2]))
         pieces.clear()
 
+    def end(name: str, within: frozenset) -> None:
+        for i in range(len(opened) - 1, 0, -1):
+            if opened[i][0] == name:
+                del opened[i:]
+                return
+            if opened[i][0] in within:
+                return
+
     for tag in TAG.finditer(html):
-        if not skipped:
+        if not opened[-1][1]:
             pieces.append(html[at:tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        ends = tag[2] == "/"
-        if skipped:
-            if name == skipped:
-                depth += -1 if ends else 1
-                if not depth:
-                    skipped = ""
-        elif name and not ends and name not in VOID and (
-                name in LEFT_OUT or name == "header" and not article or name not in WHOLE and "=" in tag[4] and MARKED.search(tag[4])):
-            close()
-            skipped, depth = name, 1
-        elif name == "br":
+        if name == "br":
             pieces.append(" ")
-        elif name and name not in INLINE:
-            close()
-            if name in ("article", "main"):
-                article = max(0, article + (-1 if ends else 1))
-    if not skipped:
+        if not name or name in INLINE:
+            continue
+        close()
+        if tag[2] == "/":
+            end(name, frozenset() if name in TABLE or name in LEFT_OUT else TABLE)
+            continue
+        if name in ENDS_P:
+            end("p", CLOSED_IN)
+        elif name == "li":
+            end("li", LISTS)
+        if name not in VOID and not SELF_CLOSED.search(tag[4]):
+            _, skipped, article = opened[-1]
+            skipped = (skipped or name in LEFT_OUT or name == "header" and not article
+                       or name in CONTAINERS and "=" in tag[4] and bool(MARKED.search(tag[4])))
+            opened.append((name, skipped, article or name in ("article", "main")))
+    if not opened[-1][1]:
         pieces.append(html[at:])
     close()
     return blocks

@@ -239,6 +239,17 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["Title & more\nOne two three four", "First story", "Second story", "Only page", "", ""]
 
 
+@pytest.mark.parametrize("html, want", [
+    ("<article><p class='share'>Share<p>One</p><p>Two</p></article>", ["One", "Two"]),
+    ("<article><p>One</p><svg/><p>Two</p></article>", ["One", "Two"]),
+    ("<ul><li class='ad'>Buy<li>One</ul><p>Two", ["One", "Two"]),
+    ("<div><p class='share'>Share</div><p>One</p>", ["One"]),
+    ("<article><h2 id='related-work'>Related work</h2><pre>x <span class='comment'># why</span></pre></article>", ["Related work", "x # why"]),
+    ("<nav><ul><li>Menu<li>More</ul></nav><div class='ad'><div>Buy</div>now</div><p>One", ["One"])])
+def test_left_out_elements_end_where_html_ends_them(html, want):
+    assert [t for t, _ in page_text.page_blocks(html)] == want
+
+
 def test_common_lines_are_longest():
     rng = random.Random(2)
     for _ in range(100):
