@@ -1,9 +1,10 @@
 """The main text of web pages.
 
-A page is cut into blocks of text. Blocks of its article are kept; menus, forms,
-adverts and the like are left out by their markup. Whatever else stands on the
-page is compared with the page whose address is nearest on the same host: blocks
-that both have in the same order are the site's own furniture and are deleted.
+A page is cut into blocks of text. Menus, forms, adverts and the like are left out
+by their markup, since many belong to a single page. The other blocks are compared
+with the pages whose addresses are nearest on the same host: what stands there too,
+in the same order, is the site's own furniture and is deleted. Blocks of an article
+stay.
 """
 
 from __future__ import annotations
@@ -17,6 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from talentflow.operators.components import saved
+from talentflow.session import new_work_dir
+
 TAG = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[|<(script|style|textarea|title)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
                  r"|<[!?][^>]*>|<(/?)([a-z][a-z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL | re.IGNORECASE)
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark q s samp small span strike "
@@ -116,15 +120,41 @@ def common_lines(mine: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def furniture(lines: list, own: list, sizes: list, near: list[list]) -> list[int]:
+    """The places of the blocks in ``lines`` that belong to the site, judged by its nearest other pages.
+
+    One page that has a block too is enough. Blocks of an article stay.
+    """
+    found = [common_lines(lines, other) for other in near]
+    return sorted({i for f in found for i in f if not own[i]})
+
+
+def with_neighbours(pages: DataFrame) -> DataFrame:
+    """Adds ``before`` and ``after``: the lines of the nearest pages of the same host in the order of paths, or null.
+
+    ``pages`` (host, path, key, lines) are ordered in ranges, so a host's pages may lie in any number of tasks.
+    """
+    ranges = saved(pages.repartitionByRange("host", "path", "key").withColumn("range", F.spark_partition_id()))
+    page = F.struct("host", "path", "key", "lines")
+    # What a range's first and last page have next to them.
+    along = W.orderBy("range")
+    edges = (ranges.groupBy("range").agg(F.min(page).alias("first"), F.max(page).alias("last"))
+             .select("range", F.lag("last").over(along).alias("last_before"), F.lead("first").over(along).alias("first_after")))
+    order = W.partitionBy("range").orderBy("host", "path", "key")
+    found = (ranges.withColumns({"_before": F.lag(page).over(order), "_after": F.lead(page).over(order)}).join(edges, "range", "left")
+             .withColumns({"_before": F.coalesce("_before", "last_before"), "_after": F.coalesce("_after", "first_after")}))
+    same = {n: F.when(F.col(f"_{n}.host") == F.col("host"), F.col(f"_{n}.lines")) for n in ("before", "after")}
+    return found.withColumns(same).select(*pages.columns, "before", "after")
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break; ``text`` is empty where nothing is left, as
-    for a null page. Pages with blocks outside of an article are compared with each
-    other: with the one before in the order of paths among those of the host whose
-    paths begin alike up to the first character of their last part, else the one
-    after, else the host's first. A page that is alone on its host keeps all its
-    blocks. Other columns of ``pages`` are ignored.
+    for a null page. Each is compared with the pages before and after it on its
+    host in the order of paths. A page that
+    no other page of its host differs from keeps all its blocks. Other columns of
+    ``pages`` are ignored.
     """
 
     @F.pandas_udf("texts array<string>, own array<boolean>")
@@ -132,27 +162,25 @@ def main_text(pages: DataFrame) -> DataFrame:
         found = [page_blocks(p) for p in pages]
         return pd.DataFrame({"texts": [[t for t, _ in f] for f in found], "own": [[o for _, o in f] for f in found]})
 
-    @F.pandas_udf("string")
-    def rest(texts: pd.Series, own: pd.Series, other: pd.Series) -> pd.Series:
-        made = []
-        for mine, kept, near in zip(texts, own, other):
-            loose = [i for i, k in enumerate(kept) if not k]
-            gone = {loose[i] for i in common_lines([mine[i] for i in loose], list(near))} if loose and near is not None else ()
-            made.append("\n".join(t for i, t in enumerate(mine) if i not in gone))
-        return pd.Series(made, dtype=object)
+    @F.pandas_udf("array<int>")
+    def judged(lines: pd.Series, own: pd.Series, sizes: pd.Series, before: pd.Series, after: pd.Series) -> pd.Series:
+        return pd.Series([furniture(list(mine), o, n, [list(x) for x in near if x is not None])
+                          for mine, o, n, *near in zip(lines, own, sizes, before, after)], dtype=object)
 
+    spark = pages.sparkSession
     address = F.coalesce("url", F.lit(""))
     host, path = (F.regexp_extract(address, HOST_AND_PATH, i) for i in (1, 2))
+    stored = new_work_dir(spark, "page-blocks")
     blocks = pages.select("page_id", "url", F.lower(host).alias("host"), path.alias("path"), cut(F.col("html")).alias("b"))
-    loose = F.transform(F.filter(F.arrays_zip("b.texts", "b.own"), lambda b: ~b["own"]), lambda b: b["texts"])
-    blocks = blocks.select("page_id", "url", "host", "path", "b.texts", "b.own", loose.alias("loose"),
-                           F.regexp_extract("path", r"^(.*/)?[^/]?", 0).alias("near"))
-    first = blocks.groupBy("host").agg(F.min(F.when(F.size("loose") > 0, F.struct("path", "page_id", "loose"))).alias("first"))
-    order = W.partitionBy("host", "near", F.size("loose") > 0).orderBy("path", "page_id", "url")
-    paired = blocks.withColumn("other", F.coalesce(F.lag("loose").over(order), F.lead("loose").over(order)))
-    needs = F.when(F.col("other").isNull() & (F.size("loose") > 0), F.col("host"))
-    joined = paired.withColumn("alone", needs).join(first.select(F.col("host").alias("first_host"), "first"),
-                                                    F.col("alone") == F.col("first_host"), "left")
-    itself = F.col("first.path").eqNullSafe(F.col("path")) & F.col("first.page_id").eqNullSafe(F.col("page_id"))
-    other = F.coalesce("other", F.when(~itself, F.col("first.loose")))
-    return joined.select("page_id", "url", rest("texts", "own", other).alias("text"))
+    blocks = blocks.select("page_id", "url", "host", "path", "b.texts", "b.own")
+    blocks.withColumn("key", F.monotonically_increasing_id()).write.parquet(stored)
+    blocks = spark.read.parquet(stored)
+
+    lines = blocks.where(F.size("texts") > 0).select(
+        "host", "path", "key", F.transform("texts", lambda t: F.xxhash64(t)).alias("lines"), "own",
+        F.transform("texts", lambda t: F.length(t)).alias("sizes"))
+    different = lines.groupBy("host", "key").agg(F.min("path").alias("path"), *[F.first(c).alias(c) for c in ("lines", "own", "sizes")])
+    near = with_neighbours(different).where("before IS NOT NULL OR after IS NOT NULL")
+    gone = near.select("host", "key", judged("lines", "own", "sizes", "before", "after").alias("gone")).where(F.size("gone") > 0)
+    left = F.filter("texts", lambda _, i: ~F.array_contains(F.coalesce("gone", F.array().cast("array<int>")), i))
+    return blocks.join(gone, ["host", "key"], "left").select("page_id", "url", F.array_join(left, "\n").alias("text"))

@@ -239,6 +239,18 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["Title & more\nOne two three four", "First story", "Second story", "Only page", "", ""]
 
 
+def test_neighbours_are_found_across_ranges(spark):
+    rows = [(h, f"/{i:03}", i, [i]) for h, n in (("a", 150), ("b", 1), ("c", 20)) for i in range(n)]
+    pages = spark.createDataFrame(rows, "host string, path string, key long, lines array<long>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.host, r.key): (r.before, r.after) for r in page_text.with_neighbours(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    known = {(h, i) for h, _, i, _ in rows}
+    assert got == {(h, i): tuple([j] if (h, j) in known else None for j in (i - 1, i + 1)) for h, i in known}
+
+
 @pytest.mark.parametrize("html, want", [
     ("<article><p class='share'>Share<p>One</p><p>Two</p></article>", ["One", "Two"]),
     ("<article><p>One</p><svg/><p>Two</p></article>", ["One", "Two"]),
