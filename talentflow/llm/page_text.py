@@ -151,8 +151,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, text) for every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by a line break; ``text`` is empty where nothing is left, as
-    for a null page. Each is compared with the pages before and after it on its
-    host in the order of paths. A page that
+    for a null page. Pages of a host with the same blocks count as one, which is
+    compared with the pages before and after it in the order of paths. A page that
     no other page of its host differs from keeps all its blocks. Other columns of
     ``pages`` are ignored.
     """
@@ -173,7 +173,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     stored = new_work_dir(spark, "page-blocks")
     blocks = pages.select("page_id", "url", F.lower(host).alias("host"), path.alias("path"), cut(F.col("html")).alias("b"))
     blocks = blocks.select("page_id", "url", "host", "path", "b.texts", "b.own")
-    blocks.withColumn("key", F.monotonically_increasing_id()).write.parquet(stored)
+    blocks.withColumn("key", F.xxhash64("texts", "own")).write.parquet(stored)
     blocks = spark.read.parquet(stored)
 
     lines = blocks.where(F.size("texts") > 0).select(

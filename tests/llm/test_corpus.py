@@ -239,6 +239,14 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["Title & more\nOne two three four", "First story", "Second story", "Only page", "", ""]
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<div>All about us</div><div>{}</div>"
+    pages = [(i, f"http://a.b/x?copy={i}", page.format("Story")) for i in range(4)] + [(4, "http://a.b/y", page.format("Other"))]
+    pages += [(i, f"http://c.d/x?copy={i}", page.format("Only")) for i in (5, 6)]
+    got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in got] == ["Story"] * 4 + ["Other"] + ["All about us\nOnly"] * 2
+
+
 def test_neighbours_are_found_across_ranges(spark):
     rows = [(h, f"/{i:03}", i, [i]) for h, n in (("a", 150), ("b", 1), ("c", 20)) for i in range(n)]
     pages = spark.createDataFrame(rows, "host string, path string, key long, lines array<long>")
