@@ -4,7 +4,7 @@ A page is cut into blocks of text. Menus, forms, adverts and the like are left o
 by their markup, since many belong to a single page. The other blocks are compared
 with the pages whose addresses are nearest on the same host: what stands there too,
 in the same order, is the site's own furniture and is deleted. Blocks of an article
-stay.
+need more evidence than others, because articles share passages.
 """
 
 from __future__ import annotations
@@ -123,10 +123,15 @@ def common_lines(mine: list[str], other: list[str]) -> set[int]:
 def furniture(lines: list, own: list, sizes: list, near: list[list]) -> list[int]:
     """The places of the blocks in ``lines`` that belong to the site, judged by its nearest other pages.
 
-    One page that has a block too is enough. Blocks of an article stay.
+    One page that has a block too is enough outside of an article. Inside, two must have it,
+    and blocks that make up over half of the article stay: such pages are versions of one text.
     """
     found = [common_lines(lines, other) for other in near]
-    return sorted({i for f in found for i in f if not own[i]})
+    gone = {i for f in found for i in f if not own[i]}
+    inside = {i for i in set.intersection(*found) if own[i]} if len(found) > 1 else set()
+    if 2 * sum(sizes[i] for i in inside) <= sum(n for n, o in zip(sizes, own) if o):
+        gone |= inside
+    return sorted(gone)
 
 
 def with_neighbours(pages: DataFrame) -> DataFrame:

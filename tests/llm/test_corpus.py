@@ -239,6 +239,15 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["Title & more\nOne two three four", "First story", "Second story", "Only page", "", ""]
 
 
+def test_shared_notices_inside_articles_go_and_versions_stay(spark):
+    story = "<main><p>Join our letter</p><p>Story {0} goes on for a while, and says what only story {0} says</p></main>"
+    version = "<article><p>Day {}</p><p>One long text that all of its versions have in common</p></article>"
+    pages = [(i, f"http://a.b/{i}", story.format(i)) for i in range(3)] + [(i, f"http://c.d/{i}", version.format(i)) for i in range(3, 6)]
+    got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert got[1].text == "Story 1 goes on for a while, and says what only story 1 says"
+    assert got[4].text == "Day 4\nOne long text that all of its versions have in common"
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     page = "<div>All about us</div><div>{}</div>"
     pages = [(i, f"http://a.b/x?copy={i}", page.format("Story")) for i in range(4)] + [(4, "http://a.b/y", page.format("Other"))]
