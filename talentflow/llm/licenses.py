@@ -1,7 +1,8 @@
 """Finding license notices in documents.
 
-Every line of a text is a block. A block holds a notice if it has at least a
-given share of the notice's different words. Words are ordered by how few
+Every line of a text is a block, and so are all windows of consecutive words that
+are about as long as a notice, since notices are wrapped. A block holds a notice if it
+has at least a given share of the notice's different words. Words are ordered by how few
 documents have them. A block that reaches the share must have one of the first
 words of the notice in this order, which rules out almost all blocks; length and
 position bounds rule out more, and the rest is counted exactly. Fixed phrases
@@ -11,6 +12,7 @@ are found word for word besides.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -67,11 +69,14 @@ class NoticeFinder:
     def __init__(self, documents: dict[bytes, int], share: float = SHARE):
         self.place = {w: i for i, w in enumerate(sorted(documents, key=lambda w: (documents[w], w)))}
         self.notices = []
+        self.widths: list[int] = []
         self.starting: dict[bytes, list[tuple[int, int]]] = {}
         for number, (label, notice) in enumerate(NOTICES):
             ordered = sorted(set(_words(notice)), key=self.place.get)
             needed = math.ceil(share * len(ordered) - 1e-9)
             self.notices.append((label, frozenset(ordered), needed))
+            # Room for as many other words as may be missing.
+            self.widths.append(math.ceil(len(_words(notice)) / share))
             for at, word in enumerate(ordered[:len(ordered) - needed + 1]):
                 self.starting.setdefault(word, []).append((number, at))
         self.first_words = frozenset(self.starting)
@@ -94,6 +99,55 @@ class NoticeFinder:
                         found[number] = shared / len(notice)
         return {n: share for n, share in found.items() if not any(self._outdone(n, m, found) for m in found)}
 
+    def in_windows(self, words: list[bytes], present: set[bytes]) -> dict[int, float]:
+        """The notices that windows of a text hold, with the largest share of their words."""
+        found: dict[int, list[tuple[int, int, float]]] = {}
+        for number in {n for w in self.first_words & present for n, _ in self.starting[w]}:
+            _, notice, needed = self.notices[number]
+            if len(notice & present) >= needed and (spans := self._spans(words, number)):
+                found[number] = spans
+        best: dict[int, float] = {}
+        for number, spans in found.items():
+            for first, last, share in spans:
+                if share > best.get(number, 0) and not any(
+                        self._outdone(number, other, {number: share, other: theirs})
+                        for other in found if other != number for theirs in self._shares_within(found[other], first, last)):
+                    best[number] = share
+        return best
+
+    def _spans(self, words: list[bytes], number: int) -> list[tuple[int, int, float]]:
+        """First word, last word and share of the places that hold a notice; of those that overlap, the best."""
+        _, notice, needed = self.notices[number]
+        places = [i for i, w in enumerate(words) if w in notice]
+        inside: Counter = Counter()
+        spans: list[tuple[int, int, float]] = []
+        start = 0
+        for last in places:
+            inside[words[last]] += 1
+            while places[start] <= last - self.widths[number]:
+                gone = words[places[start]]
+                inside[gone] -= 1
+                if not inside[gone]:
+                    del inside[gone]
+                start += 1
+            if len(inside) >= needed:
+                span = (places[start], last, len(inside) / len(notice))
+                if not spans or spans[-1][1] < span[0]:
+                    spans.append(span)
+                elif spans[-1][2] < span[2]:
+                    spans[-1] = span
+        return spans
+
+    @staticmethod
+    def _shares_within(spans: list[tuple[int, int, float]], first: int, last: int) -> list[float]:
+        """The shares of the spans that overlap with the words from ``first`` to ``last``."""
+        at = bisect_left(spans, first, key=lambda s: s[1])
+        shares = []
+        while at < len(spans) and spans[at][0] <= last:
+            shares.append(spans[at][2])
+            at += 1
+        return shares
+
     def _outdone(self, number: int, other: int, shares: dict[int, float]) -> bool:
         """Whether another notice in the same block has most of this one's words and fits better."""
         words, others = self.notices[number][1], self.notices[other][1]
@@ -117,6 +171,9 @@ class NoticeFinder:
                 for number, share in self.in_block(line.split()).items():
                     labels.add(self.notices[number][0])
                     score = max(score, share)
+            for number, share in self.in_windows(words, present).items():
+                labels.add(self.notices[number][0])
+                score = max(score, share)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | labels)), 1.0 if base else score)
 
@@ -126,7 +183,7 @@ def license_notices(docs: DataFrame, share: float = SHARE) -> DataFrame:
 
     n_words; n_base, first_word and last_word: number and places of the fixed
     phrases; base_labels and labels: theirs, and together with those of notices;
-    score: the largest share of a notice's words in one line, 1 for a phrase.
+    score: the largest share of a notice's words in one line or window, 1 for a phrase.
     Null texts are empty. Other columns of ``docs`` are ignored.
     """
     documents = word_documents(docs)

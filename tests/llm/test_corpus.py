@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter, defaultdict
 
@@ -204,6 +205,13 @@ def test_license_notices(spark):
     assert licenses.license_notices(docs.limit(0)).count() == 0
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = [("code\n" + "".join(f" * {line}\n" for line in textwrap.wrap(notice, 40)) + "more code", label) for label, notice in licenses.NOTICES]
+    texts.append((" ".join(["Permission granted by"] + ["other words"] * 40 + ["free of charge to any person"]), ""))
+    got = licenses.license_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string"))
+    assert [r.labels for r in got.orderBy("doc_id").collect()] == [label for _, label in texts]
+
+
 def test_notice_search_equals_comparing_all_blocks():
     rng = random.Random(4)
     vocabulary = sorted({w for _, n in licenses.NOTICES for w in licenses._words(n)})
