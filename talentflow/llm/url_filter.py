@@ -1,26 +1,34 @@
 """Judging web addresses by host rules and a weighted vocabulary.
 
-One automaton finds every vocabulary term in an address at once. Terms count
-only as whole words. One strict term rejects an address, and so do several
-different soft ones. Explicit rules for hosts and paths come first.
+One automaton finds every vocabulary term in a whole address at once, its query and
+fragment included. Terms count only as whole words, each once. An address is rejected
+when their weights reach a limit: one strict term does, two telling ones do, and one
+of these with a word that is also common elsewhere. Explicit rules for hosts and paths
+come first.
 """
 
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+LIMIT = 4
 # Words that mark a site as unwanted by themselves.
-STRICT_TERMS = ("casino", "escort", "hentai", "porn", "porno", "sportsbook", "spam", "viagra", "warez", "xxx")
-# Words that do so only together with others.
-SOFT_TERMS = ("ads", "adult", "bet", "bets", "betting", "bonus", "cheap", "cialis", "clicks", "crack", "dating", "deal",
-              "farm", "free", "hot", "jackpot", "keygen", "loan", "loans", "nude", "payday", "pharma", "pill", "pills",
-              "poker", "replica", "sex", "sexy", "slots", "torrent", "track", "tracker", "win", "x")
-SOFT_HITS = 2
+STRICT_TERMS = ("bukkake", "camgirls", "casino", "cialis", "escort", "escorts", "hentai", "milf", "porn", "porno", "pornography",
+                "sportsbook", "viagra", "warez", "xvideos", "xxx")
+# Words that are rare on other sites.
+TELLING_TERMS = ("baccarat", "bets", "betting", "blackjack", "bookmaker", "casinos", "erotic", "erotica", "fetish", "gambling", "jackpot",
+                 "keygen", "kamagra", "levitra", "lottery", "nude", "nudes", "payday", "pharma", "phentermine", "pills", "poker", "replica",
+                 "roulette", "sex", "sexy", "slots", "spam", "steroids", "stripper", "topless", "torrent", "torrents", "tramadol")
+# Words that are common on other sites too.
+COMMON_TERMS = ("adult", "adults", "bet", "bonus", "cams", "cheap", "crack", "cracked", "dating", "discount", "free", "girls", "instant",
+                "loan", "loans", "naked", "online", "pill", "singles", "webcam")
+WEIGHTS = dict.fromkeys(COMMON_TERMS, 1) | dict.fromkeys(TELLING_TERMS, 3) | dict.fromkeys(STRICT_TERMS, LIMIT)
 ADDRESS = re.compile(r"://([^/?#]*)([^?#]*)", re.DOTALL)
 UPPER_TO_LOWER = {i: i + 32 for i in range(65, 91)}
 
@@ -39,8 +47,8 @@ class AddressJudge:
         for rule in sorted(rules, key=len, reverse=True):
             self.rules.setdefault(rule[:rule.index("/")], []).append((rule[rule.index("/"):], rules[rule]))
         self.terms = ahocorasick.Automaton()
-        for term in (*SOFT_TERMS, *STRICT_TERMS):
-            self.terms.add_word(term, (term, SOFT_HITS if term in STRICT_TERMS else 1))
+        for term, weight in WEIGHTS.items():
+            self.terms.add_word(term, (term, weight))
         self.terms.make_automaton()
 
     def rule(self, host: str, path: str) -> tuple[str, str] | None:
@@ -53,7 +61,7 @@ class AddressJudge:
 
     def weight(self, address: str) -> int:
         """The summed weights of the different terms that stand as whole words."""
-        text = address.translate(UPPER_TO_LOWER)
+        text = unquote(address).translate(UPPER_TO_LOWER)
         found = {}
         for last, (term, weight) in self.terms.iter(text):
             first = last - len(term) + 1
@@ -65,13 +73,13 @@ class AddressJudge:
         host, path = split_address(url)
         if ruled := self.rule(host, path):
             return host, path, *ruled
-        return host, path, None, "block" if self.weight(host + path) >= SOFT_HITS else "allow"
+        return host, path, None, "block" if self.weight(url or "") >= LIMIT else "allow"
 
 
 def judge_addresses(pages: DataFrame, rules: dict[str, str]) -> DataFrame:
     """Adds host, path, rule (null if none fits) and verdict (allow or block) to every row of ``pages`` (url).
 
-    A null address has an empty host and path and is allowed. Columns of these
+    An address without ``://`` has an empty host and path, and is judged by its words. A null one is allowed. Columns of these
     four names are replaced.
     """
 

@@ -237,6 +237,13 @@ def test_addresses(spark):
     assert url_filter.judge_addresses(pages.limit(0), rules).count() == 0
 
 
+@pytest.mark.parametrize("url, verdict", [
+    ("http://x.net/out?to=casino", "block"), ("http://x.net/#free%20bets", "block"), ("casino-porn.net/xxx", "block"),
+    ("http://farm.example.org/track/5", "allow"), ("http://hot.org/deal?win=x", "allow"), ("http://shop.org/free/loan", "allow")])
+def test_whole_addresses_are_searched(url, verdict):
+    assert url_filter.AddressJudge({}).judge(url)[3] == verdict
+
+
 def test_page_text(spark):
     article = "<nav><a>Menu</a></nav><article><h1>Title &amp; more</h1><p>One <b>two</b>\n three<br>four<div class='comments'>Hi</div></article>"
     furniture = "<div>All about us</div><div>{}</div><div>Contact</div>"
