@@ -322,7 +322,9 @@ def test_embedding_links_find_nearly_all_pairs(spark):
     assert embedding_links.embedding_links(table.limit(0)).count() == 0
 
 
-def test_token_counts_across_files(spark, tmp_path):
+@pytest.mark.parametrize("range_bytes", [1 << 25, 64])
+def test_token_counts_across_files(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(token_counts, "RANGE_BYTES", range_bytes)
     rng = np.random.default_rng(6)
     tokens = rng.integers(2, 9, 5000).astype("<u2")
     tokens[rng.choice(5000, 40, replace=False)] = 1
@@ -337,6 +339,18 @@ def test_token_counts_across_files(spark, tmp_path):
         (i, a, b - a, i < len(ends)) for i, (a, b) in enumerate(zip(starts, np.append(ends, 5000)))]
 
 
+def test_token_files_are_read_in_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "RANGE_BYTES", 1000)
+    np.full(5000, 7, "<u2").tofile(tmp_path / "one file")
+    # A file above the limit can't be loaded whole.
+    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 2000)
+    try:
+        got = token_counts.token_counts(spark, str(tmp_path), 1).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")
+    assert [tuple(r) for r in got] == [(0, 0, 5000, False)]
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, tmp_path):
     texts = {i: t for i, t in odd_documents()}
     documents.select("doc_id", "text", "lang", F.lit("s").alias("source"), F.length("text").cast("long").alias("n_chars")).write.parquet(f"{tmp_path}/documents.parquet")
