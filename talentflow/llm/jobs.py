@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import (decontamination, embedding_links, licenses, near_duplicates, packing, page_text, quality,
-                            repeated_passages, url_filter)
+from talentflow.llm import (conversations, decontamination, embedding_links, inner_products, lexical_search, licenses, near_duplicates,
+                            packing, page_text, quality, repeated_passages, url_filter)
+from talentflow.operators.components import saved
+from talentflow.session import new_work_dir
 
 # Documents that score lower are taken for poor text.
 QUALITY_THRESHOLD = 0.3
@@ -77,3 +79,29 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of embeddings that are linked by a cosine of 0.95 or more."""
     return embedding_links.embedding_links(_table(spark, folder, "embeddings"))
+
+
+def largest_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding the five others with the largest inner products."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    index = saved(inner_products.bit_sliced_index(vectors, "vec_id", "embedding"))
+    found = inner_products.largest_inner_products(index, vectors.where("vec_id % 50 = 0"), "vec_id", "embedding", 5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def repair_conversations(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and checksum of the repaired text for each of ``conv_ids``, also those without any turn."""
+    faults = saved(conversations.conversation_faults(turns))
+    digests = conversations.conversation_digests(conversations.repaired_turns(turns, faults))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conv_ids.join(faults, "conv_id", "left").join(digests, "conv_id", "left")
+            .select("conv_id", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts), F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    path = new_work_dir(spark, "signature-index")
+    lexical_search.signature_index(documents).write.parquet(path)
+    return lexical_search.best_documents(spark.read.parquet(path), documents, _table(spark, folder, "benchmark"), 10)
