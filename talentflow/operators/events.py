@@ -162,3 +162,18 @@ def feed_log_reconciliation(feed_events: DataFrame, events: DataFrame) -> DataFr
     return (joined.filter(F.col("feed_events") != F.col("log_events"))
             .withColumn("more_in", F.when(F.col("feed_events") > F.col("log_events"), F.lit("feed"))
                         .otherwise(F.lit("log"))))
+
+
+def unified_changes(events: DataFrame, feed_events: DataFrame) -> DataFrame:
+    """One row per status change that the event log or the parsed feed reports.
+
+    A change is an application's new status on a day; rows without one of the three
+    are none. in_log and in_feed tell who reports it, first_seen_at is its earliest
+    arrival in either. Partial aggregation collapses replayed applications.
+    """
+    rows = (events.select("application_id", "new_status", clean_date(events, "event_timestamp").alias("event_date"),
+                          F.lit(True).alias("log"), F.col("ingested_at").alias("seen"))
+            .unionByName(feed_events.select("application_id", "new_status", "event_date", F.lit(False).alias("log"), F.col("received_at").alias("seen"))))
+    return (keep_where(rows, F.col("application_id").isNotNull() & F.col("new_status").isNotNull() & F.col("event_date").isNotNull())
+            .groupBy("application_id", "new_status", "event_date")
+            .agg(F.bool_or("log").alias("in_log"), F.bool_or(~F.col("log")).alias("in_feed"), F.min("seen").alias("first_seen_at")))

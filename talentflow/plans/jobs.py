@@ -10,20 +10,23 @@ read back from storage.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from talentflow.functions.json_text import arrays_to_json, flatten_structs as flatten_nested
-from talentflow.operators import (analytics, education, events as event_ops, funnel, hiring, history, identities, model,
-                                  quality, silver, star, upsert)
-from talentflow.plans import pipeline
+from talentflow.operators import (analytics, education, events as event_ops, funnel, hiring, history, identities, job_versions,
+                                  model, quality, silver, star, survival, upsert)
+from talentflow.plans import erasure, landing, load_checks, pipeline, refresh
 from talentflow.plans.reports import sql_analysis_report as answer_hiring_questions
 from talentflow.session import new_work_dir
 from talentflow.sources.feed import feed_events, parse_feed, parse_feed_lines, scan_json_lines
 from talentflow.sources.lake import Lake, read_path, write_append, write_overwrite
-from talentflow.sources.tables import RAW_TABLES, Recruiting
+from talentflow.sources.published import WHOLE, PublishedTables
+from talentflow.sources.tables import RAW_TABLES, Recruiting, table_path
 
 MERGE_COLUMNS = ("application_id", "job_id", "candidate_id", "apply_date", "source")
 
@@ -550,3 +553,53 @@ def hire_outcome_model(spark: SparkSession, folder: str) -> DataFrame:
     data = Recruiting(spark, folder)
     features = model.hire_features(data.applications, data.jobs, data.events)
     return model.train_and_score(features)
+
+
+# --- keeping tables up to date ----------------------------------------------
+
+def refresh_lake_incrementally(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold time-to-hire table after taking in the arrivals quarter by quarter."""
+    data = Recruiting(spark, folder)
+    tables = PublishedTables(spark, new_work_dir(spark, "refreshed-lake"))
+    refresh.refresh_by_quarter(tables, data.applications, data.events, dt.date(2024, 7, 1))
+    return refresh.time_to_hire(tables)
+
+
+def duplicate_ids_across_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """New, returning and repeated application ids of each quarterly load, checked as it arrives."""
+    tables = PublishedTables(spark, new_work_dir(spark, "load-checks"))
+    return load_checks.check_quarterly_loads(tables, Recruiting(spark, folder).applications)
+
+
+def land_damaged_event_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the raw event lines in bronze, with unknown keys, mistyped values and unreadable lines."""
+    tables = PublishedTables(spark, new_work_dir(spark, "event-lines"))
+    return landing.land_event_lines(tables, "event_lines", "first", Recruiting(spark, folder).feed_lines.select("line_id", "line"))
+
+
+def erase_inactive_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the personal data of candidates inactive since 2023; rows erased and left per table."""
+    tables = PublishedTables(spark, new_work_dir(spark, "erasure"))
+    tables.publish("as-exported", {(name, WHOLE): table_path(folder, name) for name in erasure.TABLES})
+    return erasure.erase_inactive(tables, "erase-2023-01-01", dt.date(2023, 1, 1))
+
+
+# --- versions and waiting times ---------------------------------------------
+
+def job_version_at_application(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application with the version of its posting that was in force when it was made."""
+    data = Recruiting(spark, folder)
+    return job_versions.job_version_at_application(data.applications, data.jobs)
+
+
+def time_to_hire_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """Per department and day, the estimated share of applications still waiting to be hired."""
+    data = Recruiting(spark, folder)
+    return survival.time_to_hire_survival(data.applications, data.events, data.jobs)
+
+
+def unify_event_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one history of status changes from the event log and the feed, each change once."""
+    data = Recruiting(spark, folder)
+    events, _ = parse_feed_lines(data.feed_lines)
+    return _lake(spark, "unified").overwrite(event_ops.unified_changes(data.events, events), "silver", "status_changes")

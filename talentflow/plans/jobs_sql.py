@@ -547,3 +547,64 @@ WITH dated AS (
 )
 SELECT month_end, status, count(*) AS applications FROM standing WHERE n = 1 GROUP BY month_end, status
 """
+
+REFRESH_LAKE_INCREMENTALLY = METRIC_TIME_TO_HIRE
+
+DUPLICATE_IDS_ACROSS_LOADS = """
+WITH a AS (SELECT application_id AS id, CAST(date_trunc('quarter', loaded_at) AS DATE) AS load_start FROM applications),
+     loads AS (SELECT DISTINCT load_start FROM a),
+     firsts AS (SELECT id, min(load_start) AS first_load FROM a GROUP BY id),
+     twice AS (SELECT id, load_start FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_start) AS n FROM a) WHERE n = 2)
+SELECT l.load_start, (SELECT count(*) FROM a WHERE a.load_start = l.load_start) AS rows,
+       (SELECT count(*) FROM firsts WHERE first_load = l.load_start) AS new_ids,
+       (SELECT count(DISTINCT a.id) FROM a JOIN firsts f ON a.id = f.id WHERE a.load_start = l.load_start AND f.first_load < l.load_start) AS returning_ids,
+       (SELECT count(*) FROM twice WHERE twice.load_start <= l.load_start) AS duplicate_ids
+FROM loads l
+"""
+
+ERASE_INACTIVE_CANDIDATES = """
+WITH active AS (SELECT candidate_id FROM candidates WHERE created_at >= TIMESTAMP '2023-01-01'
+                UNION SELECT candidate_id FROM applications WHERE loaded_at >= TIMESTAMP '2023-01-01' AND candidate_id IS NOT NULL),
+     blanked AS (SELECT * FROM applications WHERE candidate_id IS NOT NULL AND candidate_id NOT IN (FROM active)),
+     gone AS (SELECT count(*) AS n FROM candidates WHERE candidate_id NOT IN (FROM active)),
+     unschooled AS (SELECT count(*) AS n FROM education WHERE candidate_id IS NOT NULL AND candidate_id NOT IN (FROM active))
+SELECT 'candidates' AS table_name, n AS rows_erased, (SELECT count(*) FROM candidates) - n AS rows_left FROM gone
+UNION ALL SELECT 'education', n, (SELECT count(*) FROM education) - n FROM unschooled
+UNION ALL SELECT 'applications', (SELECT count(*) FROM blanked), count(*) FROM applications
+UNION ALL SELECT 'workflow_events', (SELECT count(*) FROM workflow_events WHERE application_id IN (SELECT application_id FROM blanked)), count(*)
+FROM workflow_events
+"""
+
+JOB_VERSION_AT_APPLICATION = f"""
+WITH a AS (SELECT row_number() OVER () AS n, application_id, job_id, candidate_id, {APPLY_DATE} AS apply_date FROM applications),
+     ranked AS (SELECT a.n, j.*, row_number() OVER (PARTITION BY a.n ORDER BY
+                    j.updated_at < CAST(a.apply_date AS TIMESTAMP) + INTERVAL 1 DAY DESC,
+                    CASE WHEN j.updated_at < CAST(a.apply_date AS TIMESTAMP) + INTERVAL 1 DAY THEN -epoch_us(j.updated_at) ELSE epoch_us(j.updated_at) END,
+                    j.title NULLS FIRST, j.department NULLS FIRST, j.status NULLS FIRST) AS place
+                FROM a JOIN jobs j ON a.job_id = j.job_id WHERE a.apply_date IS NOT NULL)
+SELECT a.application_id, a.job_id, a.candidate_id, a.apply_date, r.title, r.department, r.status, r.updated_at AS version_at
+FROM a LEFT JOIN ranked r ON a.n = r.n AND r.place = 1
+"""
+
+TIME_TO_HIRE_SURVIVAL = f"""
+WITH last AS (SELECT max({EV_DATE}) AS d FROM workflow_events),
+     pairs AS (SELECT p.department, p.time_to_hire_days AS hired_after,
+                      CAST(coalesce(CASE WHEN s.current_status IN ('Rejected', 'Withdrawn') THEN s.status_date END, last.d) - p.apply_date AS INTEGER) AS waited
+               FROM ({_PAIRS}) p CROSS JOIN last
+               LEFT JOIN ({CURRENT_STATUS_PER_APPLICATION}) s ON p.application_id = s.application_id
+               WHERE p.apply_date IS NOT NULL
+                 AND (p.application_id IS NULL OR p.application_id NOT IN (SELECT application_id FROM ({HIRES}) WHERE hire_date IS NULL))),
+     days AS (SELECT department, hired_after AS days, count(*) AS hired FROM pairs WHERE hired_after IS NOT NULL GROUP BY ALL),
+     risk AS (SELECT d.department, d.days, count(*) AS at_risk, any_value(d.hired) AS hired
+              FROM days d JOIN pairs p ON d.department IS NOT DISTINCT FROM p.department AND coalesce(p.hired_after, p.waited) >= d.days GROUP BY ALL)
+SELECT department, days, at_risk, hired,
+       list_reduce(list(1 - hired / at_risk) OVER (PARTITION BY department ORDER BY days), lambda a, b: a * b) AS share_waiting
+FROM (SELECT department, days, at_risk, hired FROM risk)
+"""
+
+UNIFY_EVENT_SOURCES = f"""
+WITH both_sources AS (SELECT application_id, new_status, {EV_DATE} AS event_date, true AS log, ingested_at AS seen FROM workflow_events
+                      UNION ALL SELECT application_id, new_status, event_date, false, received_at FROM ({INGEST_EVENT_FEED}))
+SELECT application_id, new_status, event_date, bool_or(log) AS in_log, bool_or(NOT log) AS in_feed, min(seen) AS first_seen_at
+FROM both_sources WHERE application_id IS NOT NULL AND new_status IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
+"""

@@ -12,6 +12,9 @@ included, are ignored.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -124,3 +127,31 @@ def scan_json_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         *[_text_field(obj, k).alias(k) for k in EVENT_KEYS],
         F.when(obj.isNull(), F.col(line_col)).alias("corrupt_record"),
     )
+
+
+def _mistyped(obj: Column, key: str, fits: Column) -> Column:
+    """True when the object has a value for ``key`` that isn't null and doesn't fit."""
+    kind = F.schema_of_variant(F.try_variant_get(obj, f"$.{key}", "variant"))
+    return kind.isNotNull() & (kind != "VOID") & ~fits
+
+
+def all_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Raw lines as events without losing anything: one row per line that isn't blank.
+
+    The four known fields are typed: application_id a BIGINT, the others text. A
+    value of another type leaves only its own field NULL, and corrupt_record then
+    has the whole line. Keys that aren't known are listed by name in other_keys
+    and kept with their values in other_fields, one JSON object. A line that isn't
+    exactly one JSON object has only a corrupt_record.
+    """
+    parsed = with_parsed_object(lines.filter(~F.col(line_col).rlike(r"\A\s*\z")), line_col)
+    obj = F.col("_obj")
+    text = lambda key: F.when(F.schema_of_variant(F.try_variant_get(obj, f"$.{key}", "variant")) == "STRING", _text_field(obj, key))
+    fields = parsed.select("line_id", line_col, "_obj", _id_field(obj, "application_id").alias("application_id"),
+                           *[text(k).alias(k) for k in EVENT_KEYS[1:]],
+                           F.map_filter(obj.try_cast("map<string,variant>"), lambda k, _: ~k.isin(*EVENT_KEYS)).alias("_others"))
+    mistyped = reduce(or_, [_mistyped(obj, k, F.col(k).isNotNull()) for k in EVENT_KEYS])
+    keys = F.sort_array(F.map_keys("_others"))
+    return fields.select("line_id", *EVENT_KEYS, keys.alias("other_keys"),
+                         F.when(F.size("_others") > 0, F.to_json("_others")).alias("other_fields"),
+                         F.when(obj.isNull() | mistyped, F.col(line_col)).alias("corrupt_record"))

@@ -14,12 +14,14 @@ data, and types do not drift between runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentflow.functions.text import empty_to_null
+from talentflow.sources.lake import run_concurrently
 
 # Text layout of timestamps in exported JSON and CSV: microsecond precision.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -63,28 +65,58 @@ EVENTS_SCHEMA = T.StructType([
 ])
 
 
+def _first_line(spark: SparkSession, file: str) -> str | None:
+    """The first line of a text file, unpacked if it is compressed; None for an empty file."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path(file)
+    stream = path.getFileSystem(conf).open(path)
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(path)
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(codec.createInputStream(stream) if codec else stream, "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at ``path`` by their header line. Empty files are left out."""
+    files = [r.path for r in spark.read.format("binaryFile").load(path).where("length > 0").select("path").orderBy("path").collect()]
+    groups: dict[str, list[str]] = {}
+    for file, header in zip(files, run_concurrently([lambda f=f: _first_line(spark, f) for f in files], max_parallel=16)):
+        groups.setdefault(header, []).append(file)
+    return groups
+
+
 def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
                   multi_line: bool = True) -> DataFrame:
-    """Read header CSV files with every column as text: ``columns`` first, then any others.
+    """Read header CSV files with every column as text: ``columns`` first, then any others by name.
+
+    Files may have different columns, or the same ones in another order. Values go
+    to the column that the file's own header names; a column that a file lacks is
+    NULL for its rows. A column of ``columns`` that no file has is an error.
 
     ``multi_line`` keeps quoted line breaks inside a field; it makes each
     file one split, so large exports should arrive as many files.
     """
-    df = (spark.read
-          .option("header", True)
-          .option("inferSchema", False)
-          .option("multiLine", multi_line)
-          .option("quote", '"')
-          .option("escape", '"')
-          .option("mode", "PERMISSIVE")
-          .csv(path))
+    groups = files_by_header(spark, path)
+    if not groups:
+        if columns is None:
+            raise ValueError(f"no CSV file with a header at {path}")
+        return spark.createDataFrame([], T.StructType([T.StructField(c, T.StringType()) for c in columns]))
+    reader = (spark.read
+              .option("header", True)
+              .option("inferSchema", False)
+              .option("enforceSchema", False)
+              .option("multiLine", multi_line)
+              .option("quote", '"')
+              .option("escape", '"')
+              .option("mode", "PERMISSIVE"))
+    df = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [reader.csv(files) for _, files in sorted(groups.items())])
     df = empty_to_null(df)
-    if columns is not None:
-        missing = [c for c in columns if c not in df.columns]
-        if missing:
-            raise ValueError(f"CSV at {path} lacks columns {missing}; header has {df.columns}")
-        df = df.select(*columns, *[c for c in df.columns if c not in columns])
-    return df
+    missing = [c for c in columns or () if c not in df.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}; the headers have {df.columns}")
+    return df.select(*columns or (), *sorted(c for c in df.columns if c not in (columns or ())))
 
 
 def read_json_document(spark: SparkSession, path: str,
