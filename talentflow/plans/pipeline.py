@@ -78,7 +78,7 @@ def read_bronze(lake: Lake) -> dict[str, DataFrame]:
 def build_silver(lake: Lake, bronze: dict[str, DataFrame]) -> DataFrame:
     """Write silver jobs, applications and events; count rows and NULL dates."""
     names = list(SILVER_BUILDERS)
-    tables = run_concurrently([lambda n=n: lake.overwrite(SILVER_BUILDERS[n](bronze[n].drop(raw_files.CORRUPT_RECORD)), "silver", n) for n in names])
+    tables = run_concurrently([lambda n=n: lake.overwrite(SILVER_BUILDERS[n](bronze[n].drop(raw_files.CORRUPT_RECORD, raw_files.OTHER_FIELDS)), "silver", n) for n in names])
     parts = []
     for name, written in zip(names, tables):
         date_col = SILVER_DATE_COLUMNS[name]

@@ -26,7 +26,8 @@ from talentflow.sources.lake import run_concurrently
 # Text layout of timestamps in exported JSON and CSV: microsecond precision.
 TIMESTAMP_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-CORRUPT_RECORD = "_corrupt_record"
+# Columns for what doesn't fit the declared schema: whole records, and keys that it lacks.
+CORRUPT_RECORD, OTHER_FIELDS = "_corrupt_record", "_other_fields"
 
 JOBS_COLUMNS = ("job_id", "title", "department", "posted_date", "status",
                 "location", "description", "updated_at")
@@ -79,8 +80,8 @@ def _first_line(spark: SparkSession, file: str) -> str | None:
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The CSV files at ``path`` by their header line. Empty files are left out."""
-    files = [r.path for r in spark.read.format("binaryFile").load(path).where("length > 0").select("path").orderBy("path").collect()]
+    """The CSV files at ``path`` and in its subfolders by their header line. Empty files are left out."""
+    files = [r.path for r in spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path).where("length > 0").select("path").orderBy("path").collect()]
     groups: dict[str, list[str]] = {}
     for file, header in zip(files, run_concurrently([lambda f=f: _first_line(spark, f) for f in files], max_parallel=16)):
         groups.setdefault(header, []).append(file)
@@ -121,29 +122,34 @@ def read_csv_text(spark: SparkSession, path: str, columns: Sequence[str] | None
 
 def read_json_document(spark: SparkSession, path: str,
                        schema: T.StructType = CANDIDATES_SCHEMA) -> DataFrame:
-    """Read JSON documents that each hold an array of objects, one row per element."""
-    return (spark.read.schema(schema)
+    """Read JSON documents that each hold an array of objects, one row per element.
+
+    A document that can't be read to its end has one row, with its text in ``_corrupt_record``.
+    """
+    return (spark.read.schema(T.StructType([*schema, T.StructField(CORRUPT_RECORD, T.StringType())]))
             .option("multiLine", True)
             .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
+            .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
             .option("mode", "PERMISSIVE")
             .json(path))
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType = EVENTS_SCHEMA,
                     mode: str = "PERMISSIVE") -> DataFrame:
-    """Read JSON Lines files, one object per line.
+    """Read JSON Lines files, one object per line, without losing keys that ``schema`` lacks.
 
-    ``mode`` is Spark's: PERMISSIVE keeps the text of a line that is malformed or
-    has a value of the wrong type in ``_corrupt_record``, DROPMALFORMED leaves
-    such lines out, FAILFAST raises.
+    Such keys are kept with their values in ``_other_fields``, one JSON object.
+    PERMISSIVE keeps the text of a line that is malformed or has a value of the wrong
+    type in ``_corrupt_record``, DROPMALFORMED leaves such lines out, FAILFAST raises.
     """
-    if mode == "PERMISSIVE":
-        schema = T.StructType([*schema, T.StructField(CORRUPT_RECORD, T.StringType())])
-    return (spark.read.schema(schema)
-            .option("timestampNTZFormat", TIMESTAMP_TEXT_FORMAT)
-            .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-            .option("mode", mode)
-            .json(path))
+    lines = spark.read.text(path).where(~F.col("value").rlike(r"\A\s*\z"))
+    whole = T.StructType([*schema, T.StructField(CORRUPT_RECORD, T.StringType())])
+    options = {"timestampNTZFormat": TIMESTAMP_TEXT_FORMAT, "columnNameOfCorruptRecord": CORRUPT_RECORD,
+               "mode": "FAILFAST" if mode == "FAILFAST" else "PERMISSIVE"}
+    others = F.map_filter(F.from_json("value", "map<string,variant>"), lambda key, _: ~key.isin(*schema.names))
+    read = (lines.select(F.from_json("value", whole, options).alias("_row"), F.when(F.size(others) > 0, F.to_json(others)).alias(OTHER_FIELDS))
+            .select("_row.*", OTHER_FIELDS))
+    return read if mode == "PERMISSIVE" else read.where(F.col(CORRUPT_RECORD).isNull()).drop(CORRUPT_RECORD)
 
 
 def json_text_of_rows(df: DataFrame) -> DataFrame:

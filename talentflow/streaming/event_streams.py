@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from talentflow.functions.dates import clean_date, lenient_date
 from talentflow.operators.hiring import HIRED
@@ -25,16 +26,18 @@ from talentflow.sources.lake import write_append
 from talentflow.sources.raw_files import EVENTS_SCHEMA
 
 
-def read_event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream Parquet event files of ``landing`` in arrival (file time) order."""
-    reader = spark.readStream.schema(EVENTS_SCHEMA)
+def read_event_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None,
+                      schema: StructType = EVENTS_SCHEMA) -> DataFrame:
+    """Stream Parquet files of ``landing``, of events unless another schema is given, in arrival (file time) order."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing)
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
-           available_now: bool = True) -> StreamingQuery:
+def start_appending(df: DataFrame, path: str, checkpoint: str, mode: str = "append",
+                    available_now: bool = True) -> StreamingQuery:
+    """Start a query that writes a stream to the Parquet table at ``path``."""
     writer = (df.writeStream.format("parquet").outputMode(mode)
               .option("path", path).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -54,7 +57,7 @@ def dedup_events_stream(events: DataFrame, watermark: str = "1 day") -> DataFram
 def start_dedup_events(events: DataFrame, silver_path: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
     """Append deduplicated events to a silver table."""
-    return _start(dedup_events_stream(events), silver_path, checkpoint, available_now=available_now)
+    return start_appending(dedup_events_stream(events), silver_path, checkpoint, available_now=available_now)
 
 
 # --- daily status counts ----------------------------------------------------
@@ -73,7 +76,7 @@ def daily_status_counts_stream(events: DataFrame, watermark: str = "90 days") ->
 def start_daily_status_counts(events: DataFrame, sink_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:
     """Append each day's counts once the watermark finalizes the day."""
-    return _start(daily_status_counts_stream(events), sink_path, checkpoint, available_now=available_now)
+    return start_appending(daily_status_counts_stream(events), sink_path, checkpoint, available_now=available_now)
 
 
 def open_daily_counts(spark: SparkSession, checkpoint: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from talentflow.operators import events, model, quality
 from talentflow.sources import raw_files
@@ -37,6 +38,13 @@ def test_json_lines_keep_damaged_records(spark, tmp_path):
     assert [r.event_id for r in raw_files.read_json_lines(spark, str(tmp_path), mode="DROPMALFORMED").collect()] == [1]
 
 
+def test_json_lines_keep_unknown_keys(spark, tmp_path):
+    (tmp_path / "a.jsonl").write_text('{"event_id": 1, "meta": {"tags": ["a"]}, "Note": 2}\n\n{"event_id": 2}')
+    rows = {r.event_id: r._other_fields for r in raw_files.read_json_lines(spark, str(tmp_path)).collect()}
+    assert json.loads(rows.pop(1)) == {"meta": {"tags": ["a"]}, "Note": 2}
+    assert rows == {2: None}
+
+
 def test_volume_of_an_empty_table_is_zero(spark):
     row = quality.volume_verdict(spark.createDataFrame([], "application_id long"), None).first()
     assert (row.status, row.details, row.row_count) == ("INFO", "Baseline created: 0", 0)
