@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -254,13 +255,16 @@ def test_page_text(spark):
     assert [r.text for r in got] == ["Title & more\nOne two three four", "First story", "Second story", "Only page", "", ""]
 
 
-def test_shared_notices_inside_articles_go_and_versions_stay(spark):
-    story = "<main><p>Join our letter</p><p>Story {0} goes on for a while, and says what only story {0} says</p></main>"
+def test_inside_articles_only_shared_lines_of_links_go(spark):
+    story = "<main><p><a href='/l'>Join our letter</a></p><p>Story {0} goes on for a while, and says what only story {0} says</p></main>"
     version = "<article><p>Day {}</p><p>One long text that all of its versions have in common</p></article>"
+    recipe = "<article><h1>Soup</h1><h2>Ingredients</h2><p>Salt</p><h2>Method</h2><p>Stir {0} times</p></article>"
     pages = [(i, f"http://a.b/{i}", story.format(i)) for i in range(3)] + [(i, f"http://c.d/{i}", version.format(i)) for i in range(3, 6)]
+    pages += [(i, f"http://e.f/{i}", recipe.format(i)) for i in (6, 7, 8)]
     got = page_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).orderBy("page_id").collect()
     assert got[1].text == "Story 1 goes on for a while, and says what only story 1 says"
     assert got[4].text == "Day 4\nOne long text that all of its versions have in common"
+    assert got[7].text == "Soup\nIngredients\nSalt\nMethod\nStir 7 times"
 
 
 def test_copies_of_a_page_keep_their_text(spark):
@@ -289,11 +293,22 @@ def test_neighbours_are_found_across_ranges(spark):
     ("<ul><li class='ad'>Buy<li>One</ul><p>Two", ["One", "Two"]),
     ("<div><p class='share'>Share</div><p>One</p>", ["One"]),
     ("<article><h2 id='related-work'>Related work</h2><pre>x <span class='comment'># why</span></pre></article>", ["Related work", "x # why"]),
+    ("<section id='navy'>Ships</section><div class='share-prices'>Up</div><div id='social-science'>Facts</div><div class='x\nAds y'>Buy</div>",
+     ["Ships", "Up", "Facts"]),
+    ("<p title=it's>One</p><p>Two 'three'</p>", ["One", "Two 'three'"]), ("<p title='a>b' class=\"ad\">Buy</p><p data-id=ad>1 > 0</p>", ["1 > 0"]),
     ("<nav><ul><li>Menu<li>More</ul></nav><div class='ad'><div>Buy</div>now</div><p>One", ["One"])])
 def test_left_out_elements_end_where_html_ends_them(html, want):
     assert [t for t, _ in page_text.page_blocks(html)] == want
 
 
+@pytest.mark.parametrize("piece", ["<a ", "<p title=\"x ", "<p title='x ", "<", "<!--", "<script>", "<a b= ", "</p", "<div></p>", "<p><table></p>", "<!x ", "= '"])
+def test_malformed_pages_take_time_in_proportion(piece):
+    """A million characters each; made up to be as bad as possible."""
+    began = time.process_time()
+    page_text.page_blocks("One" + piece * (1_000_000 // len(piece)) + "<p>Two</p>" * 10)
+    assert time.process_time() - began < 5
+
+
 def test_common_lines_are_longest():
     rng = random.Random(2)
     for _ in range(100):
