@@ -33,6 +33,8 @@ PLACES = 2 * SCANNED_AT_ONCE
 BLOCK_BYTES = 1 << 19
 # Slices of names that occur more often are thinned out before they meet in a block.
 CROWDED = 100_000
+# Hashes of repeated texts that may be sent to all tasks.
+SENT_KEYS = 1_000_000
 CLOSED, LAST = 254, 255
 BEFORE_ALL = -(1 << 63)
 
@@ -304,6 +306,20 @@ def _identified(docs: DataFrame) -> DataFrame:
                              "_text_key": F.xxhash64("text")})
 
 
+def _whole_copies(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The spans of texts that an earlier document has as a whole, and the other texts, which alone need a search.
+
+    A text's first document holds all that its copies could repeat or be repeated by.
+    """
+    sizes = saved(texts.select("_doc", "_text_key", F.octet_length("text").alias("size")).where(F.col("size") >= length))
+    several = saved(sizes.groupBy("_text_key").agg(F.min("_doc").alias("_first"), F.max("_doc").alias("_last"))
+                    .where("_last > _first").select("_text_key", "_first"))
+    several = F.broadcast(several) if several.count() <= SENT_KEYS else several
+    copies = sizes.join(several, "_text_key").where("_doc > _first").distinct().select(
+        F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), F.lit(0).cast("long").alias("start"), F.col("size").cast("long").alias("stop"))
+    return copies, texts.join(several, "_text_key", "left").where("_first IS NULL OR _doc = _first")
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(_doc, _text_key, _spans) for the documents (doc_id, text) with passages that start earlier.
 
@@ -313,7 +329,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     texts = _identified(docs)
     place = "doc long, text_key long, start long"
-    named = texts.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
+    copies, originals = _whole_copies(texts, length)
+    named = originals.select(F.col("_doc").alias("doc"), F.col("_text_key").alias("text_key"), "text").mapInArrow(
         lambda b: _name_passages(b, length), "name long, doc long, text_key long, run long")
     counts = saved(named.groupBy("name").agg(F.count("*").alias("n")).where("n > 1"))
     runs = (named.join(counts, "name").groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key"))
@@ -328,7 +345,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         slices = slices.unionByName(rest)
     found = (slices.repartition("name").sortWithinPartitions("name")
              .mapInArrow(lambda b: _search_blocks(b, length), f"{place}, stop long"))
-    found = found if spans is None else found.unionByName(spans)
+    found = (found if spans is None else found.unionByName(spans)).unionByName(copies)
     return found.groupBy(F.col("doc").alias("_doc"), F.col("text_key").alias("_text_key")).agg(
         F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("_spans"))
 
