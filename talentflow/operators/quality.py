@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.dates import clean_date, keep_where
+from talentflow.operators.components import saved
 from talentflow.operators.hiring import HIRED
 from talentflow.operators.keys import align_key_types
 from talentflow.session import checkpoint_root
@@ -25,6 +26,8 @@ VOLUME_BASELINE_CHECK = "expect_table_row_count_to_have_baseline"
 SEQUENCE_CHECK = "expect_event_timestamp_to_be_after_application_date"
 DEFAULT_SUITE_NAME = "recruiting_data_quality_suite"
 RESULT_COLUMNS = ("check_name", "status", "details")
+# Ids of applications that may be sent to all tasks.
+SENT_IDS = 1_000_000
 
 
 def volume_check_name(tolerance: float) -> str:
@@ -82,9 +85,18 @@ def hired_before_applied(applications: DataFrame, events: DataFrame, hired_statu
 
     Inner equi-join on application_id (NULL never matches, repeats multiply)
     with a strict ``<`` on the cleaned dates; same-day hires, NULL dates and
-    orphan events pass.
+    orphan events pass.  Which applications are concerned is found first, from
+    ids and dates alone; long texts of the others are never moved.
     """
     hires = _hire_events(events, hired_status)
+    first = hires.select("application_id", clean_date(hires, "event_timestamp").alias("d")).groupBy("application_id").agg(F.min("d").alias("first"))
+    last = (applications.select("application_id", clean_date(applications, "apply_date").alias("d"))
+            .groupBy("application_id").agg(F.max("d").alias("last")))
+    concerned = saved(first.join(align_key_types(first, last, ["application_id"]), "application_id").where("first < last").select("application_id"))
+    if concerned.count() <= SENT_IDS:
+        concerned = F.broadcast(concerned)
+        hires = hires.join(concerned, "application_id", "left_semi")
+        applications = applications.join(align_key_types(applications, concerned, ["application_id"]), "application_id", "left_semi")
     hires = hires.select("application_id", "event_id", "old_status", "new_status", "actor",
                          "ingested_at", "note",
                          clean_date(hires, "event_timestamp").alias("event_timestamp"))

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from talentflow.session import checkpoint_root
 from talentflow.sources.lake import table_exists, write_overwrite
 
-# Key buckets of a new table.  A merge rewrites whole buckets, so large tables
-# that receive small corrections want more of them.
-BUCKETS = 32
+# A new table gets a key bucket for so many rows.  A merge rewrites whole buckets,
+# so that a few corrections to a large table leave most of it alone.
+ROWS_PER_BUCKET, MOST_BUCKETS = 1_000_000, 10_000
 BUCKET_COLUMN = r"merge_bucket_of_(\d+)_by_(.+)"
 
 
@@ -148,23 +148,24 @@ def read_upserted(spark: SparkSession, path: str) -> DataFrame:
 
 
 def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequence[str],
-                 buckets: int = BUCKETS) -> DataFrame:
+                 buckets: int | None = None) -> DataFrame:
     """Merge ``source`` into the Parquet table at ``path``; create it if missing.
 
     Raises :class:`UpsertError` (target unchanged) for an empty key list, a
-    missing column or an ambiguous match.  The source is evaluated once.  A
-    table that isn't bucketed by ``keys`` yet is rewritten whole, once.  If an
-    earlier run stopped while putting merged buckets in place, that is
-    completed first, so a lost driver never turns into lost rows.  Assumes a
-    single writer.
+    missing column or an ambiguous match.  A merge evaluates the source once.
+    ``buckets`` overrides the number of key buckets, which otherwise follows from
+    the size of the table.  A table that isn't bucketed by ``keys`` yet is
+    rewritten whole, once.  If an earlier run stopped while putting merged buckets
+    in place, that is completed first, so a lost driver never turns into lost
+    rows.  Assumes a single writer.
     """
     keys, staging = list(keys), staging_path(path)
     if _committed(spark, staging):
         _put_in_place(spark, staging, path)
-    column = f"merge_bucket_of_{buckets}_by_{'_'.join(keys)}"
+    column = lambda rows: f"merge_bucket_of_{buckets or min(MOST_BUCKETS, 1 + rows.count() // ROWS_PER_BUCKET)}_by_{'_'.join(keys)}"
     if not table_exists(spark, path):
         _validate(keys, source, None)
-        _write_buckets(source, path, keys, column)
+        _write_buckets(source, path, keys, column(source))
         return read_upserted(spark, path)
     stored = spark.read.parquet(path)
     target = _without_bucket(stored)
@@ -173,14 +174,16 @@ def upsert_table(spark: SparkSession, path: str, source: DataFrame, keys: Sequen
     source = source.select(*[F.col(c).cast(target.schema[c].dataType).alias(c) for c in target.columns]).checkpoint()
     present = _bucket_column(stored)
     if present and re.fullmatch(BUCKET_COLUMN, present)[2] == "_".join(keys):
-        column = present
-        touched = [r[0] for r in _with_bucket(source, keys, column).select(column).distinct().collect()]
+        bucket = present
+        touched = [r[0] for r in _with_bucket(source, keys, bucket).select(bucket).distinct().collect()]
         if not touched:
             return target
-        target = stored.filter(F.col(column).isin(touched)).drop(column)
+        target = stored.filter(F.col(bucket).isin(touched)).drop(bucket)
+    else:
+        bucket = column(target)
     if ambiguous_matches(target, source, keys).limit(1).count() > 0:
         raise UpsertError(f"two different source rows match one target row on keys {keys}")
-    _write_buckets(merge_frames(target, source, keys), staging, keys, column)
+    _write_buckets(merge_frames(target, source, keys), staging, keys, bucket)
     try:
         _put_in_place(spark, staging, path)
     except Exception as exc:

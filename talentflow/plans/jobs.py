@@ -20,6 +20,7 @@ from pyspark.sql import Window
 from talentflow.functions.json_text import arrays_to_json, flatten_structs as flatten_nested
 from talentflow.operators import (analytics, education, events as event_ops, funnel, hiring, history, identities, job_versions,
                                   model, quality, silver, star, survival, upsert)
+from talentflow.operators.components import saved
 from talentflow.plans import erasure, landing, load_checks, pipeline, refresh
 from talentflow.plans.reports import sql_analysis_report as answer_hiring_questions
 from talentflow.session import new_work_dir
@@ -603,3 +604,32 @@ def unify_event_sources(spark: SparkSession, folder: str) -> DataFrame:
     data = Recruiting(spark, folder)
     events, _ = parse_feed_lines(data.feed_lines)
     return _lake(spark, "unified").overwrite(event_ops.unified_changes(data.events, events), "silver", "status_changes")
+
+
+def merge_candidate_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one profile per person, merged from all candidate ids that share an email address."""
+    data = Recruiting(spark, folder)
+    people = saved(identities.link_candidate_identities(data.candidates))
+    merged = identities.merge_candidate_profiles(data.candidates, data.applications, people)
+    return _lake(spark, "profiles").overwrite(merged, "silver", "people")
+
+
+# --- declared expectations ----------------------------------------------------
+
+STATUSES = ["Applied", "Screening", "Interview", "Offer", "Hired", "Rejected", "Withdrawn"]
+EXPECTATIONS = [
+    {"table": "applications", "column": "application_id", "expect": "unique"},
+    {"table": "applications", "column": "job_id", "expect": "not_null"},
+    {"table": "applications", "column": "job_id", "expect": "references", "values": ["jobs", "job_id"]},
+    {"table": "applications", "column": "candidate_id", "expect": "references", "values": ["candidates", "candidate_id"]},
+    {"table": "workflow_events", "column": "application_id", "expect": "references", "values": ["applications", "application_id"]},
+    {"table": "workflow_events", "column": "new_status", "expect": "in_set", "values": STATUSES},
+    {"table": "workflow_events", "column": "event_timestamp", "expect": "is_date"},
+    {"table": "education", "column": "gpa", "expect": "between", "values": [0, 4]},
+]
+
+
+def run_declared_expectations(spark: SparkSession, folder: str) -> DataFrame:
+    """Check the tables against EXPECTATIONS; write the failing rows and the verdicts."""
+    data = Recruiting(spark, folder)
+    return pipeline.run_expectations(_lake(spark, "expectations"), {name: data.table(name) for name in RAW_TABLES}, EXPECTATIONS)

@@ -608,3 +608,40 @@ WITH both_sources AS (SELECT application_id, new_status, {EV_DATE} AS event_date
 SELECT application_id, new_status, event_date, bool_or(log) AS in_log, bool_or(NOT log) AS in_feed, min(seen) AS first_seen_at
 FROM both_sources WHERE application_id IS NOT NULL AND new_status IS NOT NULL AND event_date IS NOT NULL GROUP BY ALL
 """
+
+_RULES = [
+    ("applications", "application_id", "unique", "application_id IN (SELECT application_id FROM applications GROUP BY 1 HAVING count(*) > 1)"),
+    ("applications", "job_id", "not_null", "job_id IS NULL"),
+    ("applications", "job_id", "references", "job_id NOT IN (SELECT job_id FROM jobs)"),
+    ("applications", "candidate_id", "references", "candidate_id NOT IN (SELECT candidate_id FROM candidates)"),
+    ("workflow_events", "application_id", "references", "application_id NOT IN (SELECT application_id FROM applications)"),
+    ("workflow_events", "new_status", "in_set", "new_status NOT IN ('Applied', 'Screening', 'Interview', 'Offer', 'Hired', 'Rejected', 'Withdrawn')"),
+    ("workflow_events", "event_timestamp", "is_date", f"event_timestamp IS NOT NULL AND {EV_DATE} IS NULL"),
+    ("education", "gpa", "between", "gpa < 0 OR gpa > 4 OR isnan(gpa)"),
+]
+
+RUN_DECLARED_EXPECTATIONS = " UNION ALL ".join(f"""
+SELECT {number} AS rule, '{table}' AS table_name, '{column}' AS column_name, '{kind}' AS expectation,
+       count({'*' if kind == 'not_null' else column}) AS checked, count(*) FILTER (WHERE {broken}) AS failed, failed = 0 AS success FROM {table}
+""" for number, (table, column, kind, broken) in enumerate(_RULES, 1))
+
+
+def _latest(column: str) -> str:
+    return f"""(SELECT c.{column} FROM c WHERE c.person_id = p.person_id AND c.{column} IS NOT NULL ORDER BY c.created_at DESC, c.{column} LIMIT 1) AS {column}"""
+
+
+# Persons are found by following shared addresses from every id.
+MERGE_CANDIDATE_PROFILES = f"""
+WITH RECURSIVE addresses AS (SELECT DISTINCT candidate_id AS id, lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS email FROM candidates WHERE contains(email, '@')),
+     links AS (SELECT DISTINCT a.id AS x, b.id AS y FROM addresses a JOIN addresses b ON a.email = b.email),
+     reached AS (SELECT DISTINCT candidate_id AS x, candidate_id AS y FROM candidates
+                 UNION SELECT r.x, l.y FROM reached r JOIN links l ON r.y = l.x),
+     people AS (SELECT x AS candidate_id, min(y) AS person_id FROM reached GROUP BY x),
+     c AS (SELECT * FROM candidates JOIN people USING (candidate_id)),
+     p AS (SELECT person_id, count(DISTINCT candidate_id) AS linked_ids FROM c GROUP BY 1)
+SELECT p.person_id, {_latest('first_name')}, {_latest('last_name')}, {_latest('email')}, {_latest('phone')},
+       coalesce((SELECT list_sort(list(DISTINCT s)) FROM (SELECT lower(regexp_replace(unnest(c.skills), '^\\s+|\\s+$', '', 'g')) AS s, c.person_id FROM c) k
+                 WHERE k.person_id = p.person_id AND s != ''), []) AS skills, p.linked_ids,
+       (SELECT count(DISTINCT a.application_id) FROM applications a JOIN people USING (candidate_id) WHERE people.person_id = p.person_id) AS applications
+FROM p
+"""

@@ -9,12 +9,13 @@ caller acts on them).
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.operators import hiring, quality, star
+from talentflow.operators import expectations, hiring, quality, star
 from talentflow.operators.frames import union_all
 from talentflow.operators.keys import align_key_types
 from talentflow.operators.silver import SILVER_BUILDERS, SILVER_DATE_COLUMNS
@@ -174,6 +175,15 @@ def quality_run(lake: Lake, applications: DataFrame, events: DataFrame,
     return summary
 
 
+def run_expectations(lake: Lake, tables: Mapping[str, DataFrame], rules: Sequence[Mapping]) -> DataFrame:
+    """Checks tables against declared rules; stores every failing row, and one verdict per rule, which is returned.
+
+    See :mod:`talentflow.operators.expectations` for what can be declared.
+    """
+    failures = lake.overwrite(expectations.all_failing_rows(rules, tables), "quality", "expectation_failures")
+    return lake.overwrite(expectations.verdicts(rules, tables, failures), "quality", "expectation_results")
+
+
 def export_quality_report(lake: Lake, summary: DataFrame, suite_name: str = quality.DEFAULT_SUITE_NAME,
                           created: str | None = None) -> DataFrame:
     """Write the expectation-suite JSON document; return its expectation rows."""
