@@ -7,6 +7,7 @@ so a lost executor never costs more than one stage.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -39,9 +40,14 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Characters that a passage's edge cuts in two go as well.
     """
+
+    @F.pandas_udf("string")
+    def whole_characters(kept: pd.Series) -> pd.Series:
+        return kept.map(lambda b: None if b is None else b.decode(errors="ignore"))
+
     rest = repeated_passages.remove_repeats(docs.drop("n_chars"))
-    whole = F.replace(F.make_valid_utf8(F.col("repeats.kept").cast("string")), F.lit("�"), F.lit(""))
-    text = F.when(F.col("repeats.n_removed") > 0, whole).otherwise(F.col("text"))
+    changed = F.col("repeats.n_removed") > 0
+    text = F.when(changed, whole_characters(F.when(changed, F.col("repeats.kept")))).otherwise(F.col("text"))
     return rest.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -1,19 +1,19 @@
 """Finding license notices in documents.
 
-Every line of a text is a block, and so are all windows of consecutive words that
-are about as long as a notice, since notices are wrapped. A block holds a notice if it
-has at least a given share of the notice's different words. Words are ordered by how few
-documents have them. A block that reaches the share must have one of the first
-words of the notice in this order, which rules out almost all blocks; length and
-position bounds rule out more, and the rest is counted exactly. Fixed phrases
-are found word for word besides.
+The blocks of a text are all windows of consecutive words about as long as a notice,
+since notices are wrapped. A block holds a notice if it has at least a given share of
+the notice's different words, and word for word the phrases that tell it from others.
+Words are ordered by how few documents have them. A text with such a block must have
+one of the first words of the notice in this order, which rules out almost all texts;
+length and position bounds rule out more, and the rest is counted exactly. Fixed
+phrases are found word for word besides.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,28 +22,28 @@ from pyspark.sql import functions as F
 
 SHARE = 0.8
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
-# Labels with the wording of their usual notices.
+# Labels with the wording of their usual notices, and what no notice of another license has.
 NOTICES = [
-    ("mit", "Released under the MIT License"),
+    ("mit", "Released under the MIT License", ["mit license"]),
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files, to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0"),
-    ("gpl-3", "This work is licensed under the GNU General Public License, version 3"),
+            "documentation files, to deal in the Software without restriction", ["free of charge", "deal in the software"]),
+    ("apache-2", "Licensed under the Apache License, Version 2.0", ["apache license", "version 2"]),
+    ("gpl-3", "This work is licensed under the GNU General Public License, version 3", ["gnu general public license", "version 3"]),
     ("gpl-3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-              "Public License as published by the Free Software Foundation, either version 3 of the License"),
-    ("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3"),
-    ("agpl-3", "Licensed under the GNU Affero General Public License, version 3"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+              "Public License as published by the Free Software Foundation, either version 3 of the License",
+     ["gnu general public license", "version 3"]),
+    ("lgpl-3", "Licensed under the GNU Lesser General Public License, version 3", ["gnu lesser general public license", "version 3"]),
+    ("agpl-3", "Licensed under the GNU Affero General Public License, version 3", ["gnu affero general public license", "version 3"]),
+    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", ["mozilla public license", "2 0"]),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-            "the following conditions are met"),
-    ("cc-by", "Licensed under CC BY 4.0"),
-    ("cc-by-sa", "Licensed under CC BY-SA 4.0"),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+            "the following conditions are met", ["source and binary forms", "with or without modification"]),
+    ("cc-by", "Licensed under CC BY 4.0", ["cc by 4 0"]),
+    ("cc-by-sa", "Licensed under CC BY-SA 4.0", ["cc by sa 4 0"]),
+    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ["cc by nc 4 0"]),
+    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", ["creative commons attribution 4 0"]),
 ]
-# Bytes that aren't part of words become blanks, A-Z become lower case; line breaks are kept.
+# Bytes that aren't part of words become blanks, A-Z become lower case.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-_WITH_LINES = _WORD_BYTES[:10] + b"\n" + _WORD_BYTES[11:]
 
 
 def _words(text: str) -> list[bytes]:
@@ -52,7 +52,7 @@ def _words(text: str) -> list[bytes]:
 
 def word_documents(docs: DataFrame) -> dict[bytes, int]:
     """In how many documents each word of the notices occurs."""
-    vocabulary = frozenset(w for _, notice in NOTICES for w in _words(notice))
+    vocabulary = frozenset(w for _, notice, _ in NOTICES for w in _words(notice))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total: Counter = Counter()
@@ -65,16 +65,21 @@ def word_documents(docs: DataFrame) -> dict[bytes, int]:
     return dict.fromkeys(vocabulary, 0) | {bytes(r["word"]): r["n"] for r in counted.collect()}
 
 
+def _places_of(phrase: list[bytes], words: list[bytes]) -> list[int]:
+    """Where the words of a phrase start to stand consecutively."""
+    return [i for i, w in enumerate(words) if w == phrase[0] and words[i:i + len(phrase)] == phrase]
+
+
 class NoticeFinder:
     def __init__(self, documents: dict[bytes, int], share: float = SHARE):
         self.place = {w: i for i, w in enumerate(sorted(documents, key=lambda w: (documents[w], w)))}
         self.notices = []
         self.widths: list[int] = []
         self.starting: dict[bytes, list[tuple[int, int]]] = {}
-        for number, (label, notice) in enumerate(NOTICES):
+        for number, (label, notice, telling) in enumerate(NOTICES):
             ordered = sorted(set(_words(notice)), key=self.place.get)
             needed = math.ceil(share * len(ordered) - 1e-9)
-            self.notices.append((label, frozenset(ordered), needed))
+            self.notices.append((label, frozenset(ordered), needed, [_words(t) for t in telling]))
             # Room for as many other words as may be missing.
             self.widths.append(math.ceil(len(_words(notice)) / share))
             for at, word in enumerate(ordered[:len(ordered) - needed + 1]):
@@ -82,76 +87,43 @@ class NoticeFinder:
         self.first_words = frozenset(self.starting)
         self.phrases = [(b" %b " % p.encode(), frozenset(p.encode().split()), label) for p, label in PHRASES.items()]
 
-    def in_block(self, words: list[bytes]) -> dict[int, float]:
-        """The notices that a block holds, with the share of their words."""
-        block = sorted(self.place.keys() & words, key=self.place.get)
-        found: dict[int, float] = {}
-        seen = set()
-        for at, word in enumerate(block):
+    def possible(self, present: set[bytes]) -> set[int]:
+        """The notices of which a text with these words may have a block."""
+        ordered = sorted(self.place.keys() & present, key=self.place.get)
+        seen, found = set(), set()
+        for at, word in enumerate(ordered):
             for number, start in self.starting.get(word, ()):
                 if number in seen:
                     continue
                 seen.add(number)
-                _, notice, needed = self.notices[number]
-                if len(words) >= needed and min(len(notice) - start, len(block) - at) >= needed:
-                    shared = len(notice.intersection(block))
-                    if shared >= needed:
-                        found[number] = shared / len(notice)
-        return {n: share for n, share in found.items() if not any(self._outdone(n, m, found) for m in found)}
-
-    def in_windows(self, words: list[bytes], present: set[bytes]) -> dict[int, float]:
-        """The notices that windows of a text hold, with the largest share of their words."""
-        found: dict[int, list[tuple[int, int, float]]] = {}
-        for number in {n for w in self.first_words & present for n, _ in self.starting[w]}:
-            _, notice, needed = self.notices[number]
-            if len(notice & present) >= needed and (spans := self._spans(words, number)):
-                found[number] = spans
-        best: dict[int, float] = {}
-        for number, spans in found.items():
-            for first, last, share in spans:
-                if share > best.get(number, 0) and not any(
-                        self._outdone(number, other, {number: share, other: theirs})
-                        for other in found if other != number for theirs in self._shares_within(found[other], first, last)):
-                    best[number] = share
-        return best
-
-    def _spans(self, words: list[bytes], number: int) -> list[tuple[int, int, float]]:
-        """First word, last word and share of the places that hold a notice; of those that overlap, the best."""
-        _, notice, needed = self.notices[number]
-        places = [i for i, w in enumerate(words) if w in notice]
+                _, notice, needed, _ = self.notices[number]
+                if min(len(notice) - start, len(ordered) - at) >= needed and len(notice & present) >= needed:
+                    found.add(number)
+        return found
+
+    def best_share(self, words: list[bytes], number: int) -> float:
+        """The largest share of a notice's words in a window that holds it; 0 if there is none."""
+        _, notice, needed, telling = self.notices[number]
+        told = [(_places_of(phrase, words), len(phrase)) for phrase in telling]
+        if not all(places for places, _ in told):
+            return 0.0
         inside: Counter = Counter()
-        spans: list[tuple[int, int, float]] = []
-        start = 0
-        for last in places:
-            inside[words[last]] += 1
-            while places[start] <= last - self.widths[number]:
-                gone = words[places[start]]
+        waiting: deque[int] = deque()
+        best = 0
+        for last, word in enumerate(words):
+            if word not in notice:
+                continue
+            inside[word] += 1
+            waiting.append(last)
+            while waiting[0] <= last - self.widths[number]:
+                gone = words[waiting.popleft()]
                 inside[gone] -= 1
                 if not inside[gone]:
                     del inside[gone]
-                start += 1
-            if len(inside) >= needed:
-                span = (places[start], last, len(inside) / len(notice))
-                if not spans or spans[-1][1] < span[0]:
-                    spans.append(span)
-                elif spans[-1][2] < span[2]:
-                    spans[-1] = span
-        return spans
-
-    @staticmethod
-    def _shares_within(spans: list[tuple[int, int, float]], first: int, last: int) -> list[float]:
-        """The shares of the spans that overlap with the words from ``first`` to ``last``."""
-        at = bisect_left(spans, first, key=lambda s: s[1])
-        shares = []
-        while at < len(spans) and spans[at][0] <= last:
-            shares.append(spans[at][2])
-            at += 1
-        return shares
-
-    def _outdone(self, number: int, other: int, shares: dict[int, float]) -> bool:
-        """Whether another notice in the same block has most of this one's words and fits better."""
-        words, others = self.notices[number][1], self.notices[other][1]
-        return 2 * len(words & others) > len(words) and (shares[other], len(others)) > (shares[number], len(words))
+            if len(inside) >= needed and len(inside) > best and all(
+                    (at := bisect_left(places, waiting[0])) < len(places) and places[at] + size - 1 <= last for places, size in told):
+                best = len(inside)
+        return best / len(notice)
 
     def scan(self, text: str | None) -> tuple:
         """n_words, n_base, first_word, last_word, base_labels, labels, score."""
@@ -167,13 +139,10 @@ class NoticeFinder:
                     base.add(label)
                     at = joined.find(phrase, at + 1)
         if not self.first_words.isdisjoint(present):
-            for line in text.encode().translate(_WITH_LINES).split(b"\n"):
-                for number, share in self.in_block(line.split()).items():
+            for number in self.possible(present):
+                if share := self.best_share(words, number):
                     labels.add(self.notices[number][0])
                     score = max(score, share)
-            for number, share in self.in_windows(words, present).items():
-                labels.add(self.notices[number][0])
-                score = max(score, share)
         return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
                 ",".join(sorted(base | labels)), 1.0 if base else score)
 
@@ -183,7 +152,7 @@ def license_notices(docs: DataFrame, share: float = SHARE) -> DataFrame:
 
     n_words; n_base, first_word and last_word: number and places of the fixed
     phrases; base_labels and labels: theirs, and together with those of notices;
-    score: the largest share of a notice's words in one line or window, 1 for a phrase.
+    score: the largest share of a notice's words in one window, 1 for a phrase.
     Null texts are empty. Other columns of ``docs`` are ignored.
     """
     documents = word_documents(docs)

@@ -6,6 +6,7 @@ passages, rows with nulls, repeated rows and columns with clashing names.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import textwrap
@@ -198,7 +199,12 @@ def test_license_notices(spark):
     cases = [("Some text. Released under the MIT License.", "mit", "mit"), ("x\nLicensed under CC BY-NC 4.0.\ny", "cc-by-nc", "cc-by-nc"),
              ("This work is licensed under the GNU General Public License, version 3.", "", "gpl-3"),
              ("Licensed under the Apache License, Version 2.0", "apache-2", "apache-2"), ("Licensed under CC BY 4.0", "", "cc-by"),
-             ("a license of the public work under version 3 of this", "", ""), (None, "", ""), ("", "", "")]
+             ("a license of the public work under version 3 of this", "", ""), (None, "", ""), ("", "", ""),
+             ("This code was released under the BSD license", "", ""), ("The song was released by the band under a new license", "", ""),
+             ("Version 4.0 was licensed by Acme under contract", "", ""),
+             ("This work is licensed under the GNU General Public License, version 2", "", ""),
+             ("This work is licensed under the GNU General Public License, version 3, and its library is licensed under the GNU Lesser "
+              "General Public License, version 3.", "", "gpl-3,lgpl-3")]
     docs = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(cases)], "doc_id long, text string")
     got = licenses.license_notices(docs).orderBy("doc_id").collect()
     assert [(r.base_labels, r.labels) for r in got] == [c[1:] for c in cases]
@@ -207,7 +213,7 @@ def test_license_notices(spark):
 
 
 def test_wrapped_notices_are_found(spark):
-    texts = [("code\n" + "".join(f" * {line}\n" for line in textwrap.wrap(notice, 40)) + "more code", label) for label, notice in licenses.NOTICES]
+    texts = [("code\n" + "".join(f" * {line}\n" for line in textwrap.wrap(notice, 40)) + "more code", label) for label, notice, _ in licenses.NOTICES]
     texts.append((" ".join(["Permission granted by"] + ["other words"] * 40 + ["free of charge to any person"]), ""))
     got = licenses.license_notices(spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string"))
     assert [r.labels for r in got.orderBy("doc_id").collect()] == [label for _, label in texts]
@@ -215,13 +221,29 @@ def test_wrapped_notices_are_found(spark):
 
 def test_notice_search_equals_comparing_all_blocks():
     rng = random.Random(4)
-    vocabulary = sorted({w for _, n in licenses.NOTICES for w in licenses._words(n)})
-    finder = licenses.NoticeFinder({w: rng.randint(0, 9) for w in vocabulary})
-    finder._outdone = lambda *_: False
-    for _ in range(300):
-        base = sorted(rng.choice(finder.notices)[1])
-        block = rng.sample(base, rng.randint(len(base) // 2, len(base))) + rng.choices(vocabulary, k=rng.randint(0, 5)) + [b"other"]
-        assert set(finder.in_block(block)) == {i for i, (_, n, needed) in enumerate(finder.notices) if len(n & set(block)) >= needed}
+    vocabulary = sorted({w.decode() for _, n, _ in licenses.NOTICES for w in licenses._words(n)})
+    finder = licenses.NoticeFinder({w.encode(): rng.randint(0, 9) for w in vocabulary})
+    held = 0
+    for _ in range(400):
+        words = rng.choices([*vocabulary, "other"], k=rng.randint(0, 20))
+        for _, notice, _ in rng.choices(licenses.NOTICES, k=2):
+            part = [w for w in re.findall("[a-z0-9]+", notice.lower()) if rng.random() > 0.08]
+            words += part + rng.choices(["other", *vocabulary], k=rng.randint(0, 4))
+        want, best = set(), 0.0
+        for label, notice, telling in licenses.NOTICES:
+            own = re.findall("[a-z0-9]+", notice.lower())
+            width = math.ceil(len(own) / 0.8)
+            for start in range(1 - width, len(words)):
+                block = words[max(0, start):start + width]
+                share = len(set(own) & set(block)) / len(set(own))
+                if share >= 0.8 and all(f" {t} " in f" {' '.join(block)} " for t in telling):
+                    want.add(label)
+                    best = max(best, share)
+        _, n_base, _, _, base, labels, score = finder.scan(" ".join(words))
+        assert set(filter(None, labels.split(","))) == want | set(filter(None, base.split(",")))
+        assert score == (1.0 if n_base else best)
+        held += bool(want)
+    assert held > 200
 
 
 def test_addresses(spark):
