@@ -12,7 +12,7 @@ from __future__ import annotations
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,9 +44,10 @@ def simhash(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprint(text: Column, shingle_words: int) -> Column:
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(t, shingle_words) for t in texts], dtype="int64")
+    @F.arrow_udf("long")
+    def of(texts: pa.Array) -> pa.Array:
+        # One text at a time becomes a Python string.
+        return pa.array([simhash(t.as_py(), shingle_words) for t in texts], pa.int64())
 
     return of(text)
 

@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,9 +175,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
     rows = rows.assign(order=rows["x"].map(tuple)).sort_values(["_id", "_label", "order"])
     model = fit(np.array(rows["x"].tolist(), np.float64).reshape(-1, len(FEATURES)), rows["_label"].to_numpy(np.float64))
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        made = np.array([text_features(t) for t in texts], np.float32).astype(np.float64)
-        return pd.Series(model.score(made.reshape(-1, len(FEATURES))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        # One text at a time becomes a Python string.
+        made = np.array([text_features(t.as_py()) for t in texts], np.float32).astype(np.float64)
+        return pa.array(model.score(made.reshape(-1, len(FEATURES))), pa.float64())
 
     return docs.withColumns({"held_out": held_out(F.col("doc_id")), "score": score(F.col("text"))})
