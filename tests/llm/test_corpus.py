@@ -342,23 +342,54 @@ def test_common_lines_are_longest():
         assert len(page_text.common_lines(a, b)) == best[-1][-1]
 
 
-def test_embedding_links_find_nearly_all_pairs(spark):
+def test_embedding_links_equal_comparing_all_pairs(spark):
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(60, 48))
     vectors = [c + rng.normal(size=48) * rng.uniform(0, 0.3) for c in centres for _ in range(12)] + [centres[0]] * 5
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1)[:, None]
     near = unit @ unit.T >= 0.95
-    odd = [None, [], [0.0] * 48, [float("nan")] * 48, [1.0, None], [float("inf"), 1.0], [1.0, 2.0]]
-    table = spark.createDataFrame(rows + [(10_000 + i, v, "y") for i, v in enumerate(odd)], "vec_id long, embedding array<double>, id string")
-    got = {r.vec_id: r for r in embedding_links.embedding_links(table).collect()}
+    odd = [None, [], [0.0] * 48, [float("nan")] * 48, [1.0, None], [float("inf"), 1.0], [1.0, 2.0], [1e300, 0.0, 0.0]]
+    table = spark.createDataFrame(rows + [(10_000 + i, v, "y") for i, v in enumerate(odd)] + [(None, rows[0][1], "z")],
+                                  "vec_id long, embedding array<double>, id string")
+    result = embedding_links.embedding_links(table).collect()
+    got = {r.vec_id: r for r in result}
+    assert len(result) == len(rows) + len(odd) + 1 and got[None].n_links == 0
     links = np.array([got[i].n_links for i in range(len(rows))])
     assert (links <= near.sum(1) - 1).all() and links.sum() >= 0.98 * (near.sum() - len(rows))
     assert all(got[10_000 + i].n_links == 0 and got[10_000 + i].kept for i in range(len(odd)))
-    assert all(got[i].component_id <= i and got[i].kept == (got[i].component_id == i) for i in range(len(rows)))
+    lowest = np.arange(len(rows))
+    for _ in rows:
+        lowest = np.where(near, lowest, len(rows)).min(1)
+    assert np.mean([got[i].component_id == lowest[i] for i in range(len(rows))]) >= 0.99
+    assert all(got[i].component_id >= lowest[i] and got[i].kept == (got[i].component_id == i) for i in range(len(rows)))
     assert embedding_links.embedding_links(table.limit(0)).count() == 0
 
 
+def test_embedding_links_of_a_crowded_bucket(spark, monkeypatch):
+    # All vectors are near each other, so one bucket is compared in many parts.
+    monkeypatch.setattr(embedding_links, "PART", 32)
+    rng = np.random.default_rng(2)
+    vectors = rng.normal(size=64) + rng.normal(size=(400, 64)) * 0.1
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32))]
+    got = embedding_links.embedding_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()
+    assert {r.component_id for r in got} == {0}
+    assert sum(r.n_links for r in got) >= 0.99 * 400 * 399 and max(r.n_links for r in got) <= 399
+
+
+@pytest.mark.parametrize("count", [1000, 100_000, 10_000_000])
+def test_embedding_buckets_join_pairs_at_the_threshold_at_every_size(count):
+    rng = np.random.default_rng(8)
+    a, other = rng.normal(size=(2, 64, 3000))
+    a, other = a / np.linalg.norm(a, axis=0), other - a * (a * other).sum(0) / (a * a).sum(0)
+    b = 0.95 * a + np.sqrt(1 - 0.95 ** 2) * other / np.linalg.norm(other, axis=0)
+    tables, bits = embedding_links.hash_plan(64, count, 0.95)
+    codes = [np.stack([embedding_links._buckets(x.astype(np.float32), t, bits) for t in range(tables)], axis=1) for x in (a, b)]
+    assert embedding_links._first_meeting(*codes)[0].mean() >= 0.97
+    # Vectors spread over all the buckets.
+    assert len(np.unique(codes[0][:, 0, 0])) >= 0.8 * min(3000, 2 ** sum(bits)) * (0.5 if count == 1000 else 1)
+
+
 @pytest.mark.parametrize("range_bytes", [1 << 25, 64])
 def test_token_counts_across_files(spark, tmp_path, monkeypatch, range_bytes):
     monkeypatch.setattr(token_counts, "RANGE_BYTES", range_bytes)
