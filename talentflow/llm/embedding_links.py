@@ -36,6 +36,8 @@ SKETCH_BITS = 256
 PART = 2048
 PAIRS_AT_ONCE = 100_000
 ROWS_AT_ONCE = 1024
+# What is compared together: a bucket of a table, and two of its parts.
+GROUP = ("slot", "code", "one", "two")
 
 
 def _turn(columns: np.ndarray, *seed: int) -> np.ndarray:
@@ -162,9 +164,6 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], work: Callable[[pa.Table],
         yield work(pa.Table.from_batches(waiting).combine_chunks())
 
 
-GROUP = ("slot", "code", "one", "two")
-
-
 def _pairs(rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """All pairs of rows that a group has to compare, a bounded number at a time."""
     keys = np.stack([rows.column(c).to_numpy() for c in GROUP])
