@@ -70,7 +70,7 @@ class WordIds(dict):
 
 @lru_cache(maxsize=1)
 def word_ids(path: str) -> WordIds:
-    """One set of remembered words for all tasks of a worker process."""
+    """The tokenizer, loaded once for all tasks of a worker process."""
     return WordIds(path)
 
 
@@ -87,14 +87,18 @@ def pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKE
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(tokenizer)
-        for batch in batches:
-            out = []
-            for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
-                ids = words.encode(text) + closing
-                out += [(doc_id, n, at // 4, len(part := ids[at:at + 4 * sequence_tokens]) // 4, part)
-                        for n, at in enumerate(range(0, len(ids), 4 * sequence_tokens))]
-            made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
-            yield made.assign(doc_id=made["doc_id"].astype("Int64"))
+        try:
+            for batch in batches:
+                out = []
+                for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
+                    ids = words.encode(text) + closing
+                    out += [(doc_id, n, at // 4, len(part := ids[at:at + 4 * sequence_tokens]) // 4, part)
+                            for n, at in enumerate(range(0, len(ids), 4 * sequence_tokens))]
+                made = pd.DataFrame(out, columns=["doc_id", "piece", "start", "length", "ids"])
+                yield made.assign(doc_id=made["doc_id"].astype("Int64"))
+        finally:
+            # An idle worker process stays alive; the words would take up memory that later stages need.
+            words.clear()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
         cut, "doc_id long, piece int, start long, length long, ids binary")
