@@ -3,33 +3,31 @@
 * Hires dated before their application: a join of both streams. Either side may come
   first, however long the other takes, so both are kept as state: a few columns of
   each application and of each hire event.
-* Applications that stand still: per application the time of the last arrival and the
-  latest status are kept, with a timer. An alert is given when the timer runs out, or
-  when the next event shows that it has. The clock is the arrival time of the events,
-  so a replay gives the same alerts.
-
-The file sink's commit log makes a restart neither lose nor repeat a row. For large
-states use the RocksDB state store.
+* Applications that stand still: a table beside the checkpoint keeps the last arrival and
+  the latest status of each application. Every batch joins its events to that table and
+  writes it anew, so triggers should be far enough apart for that. The clock is the
+  arrival time of the events, so a replay gives the same alerts.
+
+A restart neither loses nor repeats a row: the first job relies on the file sink's commit
+log, the second leaves out alerts that its table has. For large states of the first job
+use the RocksDB state store.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from talentflow.functions.dates import clean_date
 from talentflow.operators.hiring import HIRED
+from talentflow.sources.lake import table_exists, write_append, write_overwrite
 from talentflow.streaming.event_streams import start_appending
 
 ENDED = ("Hired", "Rejected", "Withdrawn")
-STATE = "last_arrival long, alerted boolean, status_day int, status_arrival long, status_event long, status string"
-ALERT = "application_id long, status string, last_arrival long"
 
 
 def hired_before_applied_stream(applications: DataFrame, events: DataFrame, hired_status: str = HIRED) -> DataFrame:
@@ -47,58 +45,65 @@ def start_hired_before_applied(applications: DataFrame, events: DataFrame, issue
     return start_appending(hired_before_applied_stream(applications, events), issues_path, checkpoint, available_now=available_now)
 
 
-def _watch(patience: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """Follows one application; ``patience`` and all times are in microseconds."""
+def _arrived(events: DataFrame, patience: dt.timedelta) -> DataFrame:
+    """(application_id, first, last, dated): arrivals that lie within half of ``patience``, taken together.
 
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        last, alerted, *latest = state.get if state.exists else (None, False, None, None, None, None)
-        alerts = []
+    No standstill can lie between them, and an application with very many events has few such rows.
+    """
+    span = max(1, patience // dt.timedelta(microseconds=2))
+    day = clean_date(events, "event_timestamp")
+    dated = F.when(day.isNotNull(), F.struct(day.alias("day"), "ingested_at", "event_id", F.col("new_status").alias("status")))
+    return (events.where("ingested_at IS NOT NULL")
+            .groupBy("application_id", F.floor(F.unix_micros(F.col("ingested_at").cast("timestamp")) / span).alias("span"))
+            .agg(F.min("ingested_at").alias("first"), F.max("ingested_at").alias("last"), F.max(dated).alias("dated")).drop("span"))
 
-        def stands_still() -> None:
-            nonlocal alerted
-            if not alerted and latest[3] not in ENDED:
-                alerts.append((key[0], latest[3], last))
-            alerted = True
 
-        if state.hasTimedOut:
-            stands_still()
-        else:
-            rows = pd.concat(list(batches)).sort_values("arrival")
-            for arrival, event_id, day, status in rows[["arrival", "event_id", "day", "new_status"]].itertuples(index=False):
-                if last is not None and arrival - last > patience:
-                    stands_still()
-                if last is None or arrival > last:
-                    last, alerted = int(arrival), False
-                if not pd.isna(day) and (latest[0] is None or (int(day), int(arrival), int(event_id)) > tuple(latest[:3])):
-                    latest = [int(day), int(arrival), int(event_id), None if pd.isna(status) else status]
-        state.update((last, alerted, *latest))
-        if not alerted:
-            state.setTimeoutTimestamp((last + patience) // 1000)
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["application_id", "status", "last_arrival"])
+def follow_applications(events: DataFrame, known: DataFrame | None, patience: dt.timedelta) -> DataFrame:
+    """(application_id, last, dated, alerted, newest, alert): how applications stand after more ``events``.
 
-    return follow
+    Rows with ``newest`` are the next call's ``known``; those with ``alert`` are new
+    standstills. Events without an application only move the clock.
+    """
+    rows = _arrived(events, patience).withColumns({"alerted": F.lit(False), "new": F.lit(True)})
+    clock = events.agg(F.max("ingested_at").alias("clock"))
+    if known is not None:
+        before = known.where("newest").select("application_id", F.col("last").alias("first"), "last", "dated", "alerted", F.lit(False).alias("new"))
+        rows = before.unionByName(rows)
+        clock = clock.unionByName(before.agg(F.max("last").alias("clock"))).agg(F.max("clock").alias("clock"))
+    now = F.lit(clock.first().clock)
+    order = W.partitionBy("application_id").orderBy("new", "first")
+    so_far = order.rowsBetween(W.unboundedPreceding, W.currentRow)
+    rows = rows.select(
+        "application_id", F.max("last").over(so_far).alias("last"), F.max("dated").over(so_far).alias("dated"), F.lead("first").over(order).alias("next"),
+        F.first("alerted").over(so_far).alias("alerted"), F.first("last").over(so_far).alias("before"))
+    # An alert given before holds until a later event arrives.
+    alerted = F.col("alerted") & (F.col("last") == F.col("before"))
+    still = F.coalesce("next", now) > F.col("last") + F.lit(patience)
+    open_still = F.col("application_id").isNotNull() & ~F.coalesce(F.col("dated.status").isin(*ENDED), F.lit(False))
+    return (rows.select("application_id", "last", "dated", (alerted | still).alias("alerted"), F.col("next").isNull().alias("newest"),
+                        (still & ~alerted & open_still).alias("alert"))
+            .where("newest OR alert"))
 
 
-def stalled_applications_stream(events: DataFrame, patience: dt.timedelta = dt.timedelta(days=30)) -> DataFrame:
-    """(application_id, status, last_arrival, alert_at) whenever no event of an application has arrived for ``patience``.
+def start_stalled_applications(events: DataFrame, alerts_path: str, checkpoint: str, patience: dt.timedelta = dt.timedelta(days=30),
+                               available_now: bool = True) -> StreamingQuery:
+    """Append (application_id, status, last_arrival, alert_at) to a table whenever no event of an application has arrived for ``patience``.
 
     Applications whose latest status is one of ENDED don't count, redelivered events
     change nothing. ``events`` must come in the order of ingested_at, give or take a batch.
     """
-    micros = patience // dt.timedelta(microseconds=1)
-    arrival = F.col("ingested_at").cast("timestamp")
-    day = F.unix_date(clean_date(events, "event_timestamp"))
-    timed = (events.where("application_id IS NOT NULL")
-             .select("application_id", "event_id", "new_status", day.alias("day"), arrival.alias("at"), F.unix_micros(arrival).alias("arrival")))
-    alerts = (timed.withWatermark("at", "0 seconds").groupBy("application_id")
-              .applyInPandasWithState(_watch(micros), ALERT, STATE, "append", GroupStateTimeout.EventTimeTimeout))
-    time = lambda micros: F.timestamp_micros(micros).cast("timestamp_ntz")
-    return alerts.select("application_id", "status", time(F.col("last_arrival")).alias("last_arrival"),
-                         time(F.col("last_arrival") + micros).alias("alert_at"))
-
 
-def start_stalled_applications(events: DataFrame, alerts_path: str, checkpoint: str, patience: dt.timedelta = dt.timedelta(days=30),
-                               available_now: bool = True) -> StreamingQuery:
-    """Append the alerts to a table."""
-    return start_appending(stalled_applications_stream(events, patience), alerts_path, checkpoint, available_now=available_now)
+    def follow(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        # Two tables in turn: a batch that is repeated finds the one before it unchanged.
+        tables = [f"{checkpoint}/applications/{n % 2}" for n in (number - 1, number)]
+        write_overwrite(follow_applications(batch, spark.read.parquet(tables[0]) if number else None, patience), tables[1])
+        found = spark.read.parquet(tables[1]).where("alert").select(
+            "application_id", F.col("dated.status").alias("status"), F.col("last").alias("last_arrival"), (F.col("last") + F.lit(patience)).alias("alert_at"))
+        if table_exists(spark, alerts_path):
+            found = found.join(spark.read.parquet(alerts_path), ["application_id", "last_arrival"], "left_anti").select(found.columns)
+        write_append(found, alerts_path)
+
+    writer = events.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()

@@ -37,6 +37,18 @@ def test_every_standstill_gives_one_alert(spark, tmp_path, cut):
     assert sorted(rows, key=str) == sorted([(*s, s[2] + dt.timedelta(days=30)) for s in STALLED], key=str)
 
 
+def test_standstill_counts_from_the_first_microsecond_and_once_when_a_batch_repeats(spark):
+    patience, moment = dt.timedelta(days=30), dt.timedelta(microseconds=1)
+    alerted = lambda rows: [tuple(r) for r in rows.where("alert").select("application_id", "last").collect()]
+    batch = lambda *rows: spark.createDataFrame(rows, EVENTS)
+    first = alerts.follow_applications(batch(event(1, 1, 0), event(2, None, 30)), None, patience)
+    assert alerted(first) == []
+    late = (*event(3, None, 30)[:6], at(30) + moment, None)
+    second = alerts.follow_applications(batch(late), first, patience)
+    assert alerted(second) == [(1, at(0))]
+    assert alerted(alerts.follow_applications(batch(late), second, patience)) == []
+
+
 def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path):
     landed, applied, found, checkpoint = (str(tmp_path / n) for n in ("events", "applications", "issues", "checkpoint"))
     hire = lambda number, application, day, dated: event(number, application, day, "Hired", dated)
