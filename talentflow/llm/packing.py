@@ -18,13 +18,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from talentflow.operators.components import saved
+from talentflow.session import new_work_dir
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 # Pieces packed together in one task. Each such group leaves a few sequences partly filled.
 PIECES_PER_GROUP = 40_000
 CACHED_WORDS = 1_200_000
+# Documents whose token ids a task holds in memory together.
+DOCUMENTS_AT_ONCE = 1_000
 # Latin letters, then marks that are tokenized apart from them.
 WORD_AND_MARKS = re.compile(r"([a-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u00FF]+)([!-&(-/:-@\[-`{-~]*)")
 
@@ -88,7 +90,7 @@ def pieces(docs: DataFrame, tokenizer: str, sequence_tokens: int = SEQUENCE_TOKE
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = word_ids(tokenizer)
         try:
-            for batch in batches:
+            for batch in (b[at:at + DOCUMENTS_AT_ONCE] for b in batches for at in range(0, len(b), DOCUMENTS_AT_ONCE)):
                 out = []
                 for doc_id, text in zip(batch["doc_id"].array, batch["text"]):
                     ids = words.encode(text) + closing
@@ -145,7 +147,11 @@ def pack(cut: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     mix of lengths, however the input is ordered or skewed. Only lengths are dealt;
     the places found are joined to the pieces.
     """
-    cut = saved(cut.withColumn("_nth", F.monotonically_increasing_id()))
+    stored = new_work_dir(cut.sparkSession, "pieces")
+    # Token ids are four bytes each, half of them zero, so they compress well. Small blocks keep little in memory.
+    (cut.withColumn("_nth", F.monotonically_increasing_id()).write.option("compression", "zstd")
+     .option("parquet.compression.codec.zstd.level", 1).option("parquet.enable.dictionary", False).option("parquet.block.size", 16 << 20).parquet(stored))
+    cut = cut.sparkSession.read.parquet(stored)
     groups = max(1, round(cut.count() / PIECES_PER_GROUP))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:

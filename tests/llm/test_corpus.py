@@ -7,6 +7,7 @@ passages, rows with nulls, repeated rows and columns with clashing names.
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import textwrap
@@ -98,6 +99,14 @@ def test_packing_keeps_every_token_once(documents, no_documents):
     assert packing.pack(packing.pieces(no_documents, packing.tokenizer_path())).count() == 0
 
 
+def test_packing_stores_token_ids_compressed(spark):
+    ids = np.random.default_rng(0).integers(0, 49_000, (200, 1000)).astype("<u4")  # made up for the test
+    pieces = spark.createDataFrame([(i, 0, 0, 1000, bytearray(row.tobytes())) for i, row in enumerate(ids)],
+                                   "doc_id long, piece int, start long, length long, ids binary")
+    stored = packing.pack(pieces).inputFiles()
+    assert stored and sum(os.path.getsize(f.removeprefix("file://")) for f in stored) < 0.8 * ids.nbytes
+
+
 def test_packed_sequences_have_checksums_of_their_tokens(spark, documents, tmp_path):
     documents.write.parquet(f"{tmp_path}/documents.parquet")
     cut = packing.pieces(documents, packing.tokenizer_path()).collect()
