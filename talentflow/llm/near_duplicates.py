@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.operators.components import connected_components, saved
+from talentflow.session import limit_text_batches
 
 HASH_SEED = 42
 MAX_BITS = 2
@@ -107,6 +108,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX
     alone. ``text_key`` tells rows that share a doc_id apart. Other columns of
     ``docs`` are ignored.
     """
+    limit_text_batches(docs.sparkSession)
     marked = saved(docs.select("doc_id", F.xxhash64("text").alias("text_key"),
                                fingerprint(F.col("text"), shingle_words).alias("fp")))
     distinct = marked.groupBy("fp").agg(F.min("doc_id").alias("first_id"))

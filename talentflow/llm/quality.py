@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from talentflow.session import limit_text_batches
+
 FEATURES = ("log_words", "mean_word_length", "letters", "upper", "digits", "marks", "repeated_words", "same_as_previous",
             "shouted_words", "words_with_marks", "bars", "line_words", "distinct_words", "top_word")
 BINS = 32
@@ -168,6 +170,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, label: str = "quality",
     are scored like any other; null labels are ignored. Columns of ``docs`` named
     ``held_out`` or ``score`` are replaced.
     """
+    limit_text_batches(docs.sparkSession)
     known = labels.where(F.col(label).isin(0, 1)).select(F.col("doc_id").alias("_id"), F.col(label).alias("_label"))
     sample = (known.where(~held_out(F.col("_id"))).orderBy(F.xxhash64("_id"), "_id", "_label").limit(training_rows))
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id"))

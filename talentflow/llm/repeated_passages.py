@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.operators.components import saved
+from talentflow.session import limit_text_batches
 
 LENGTH = 100
 GRAM = 24
@@ -235,12 +236,18 @@ def _repeats_in_block(block: pa.Table, length: int) -> pa.RecordBatch:
                   np.append(start[copy], places), np.append(start[copy] + sizes[copy], places + length))
 
 
+def _in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same slices in batches of about a quarter of ``BLOCK_BYTES`` at most, so that blocks are hardly larger than that."""
+    for batch in batches:
+        rows = max(1, len(batch) * BLOCK_BYTES // (4 * max(1, batch.column("slice").nbytes)))
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def _search_blocks(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Gathers slices, ordered by name, into blocks of whole names, and searches each."""
     waiting, size = [], 0
-    for batch in batches:
-        if not len(batch):
-            continue
+    for batch in _in_parts(batches):
         waiting.append(batch)
         size += batch.column("slice").nbytes
         if size < BLOCK_BYTES:
@@ -327,6 +334,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     order and possibly overlapping. Earlier means a smaller doc_id, or the same
     document and a smaller start.
     """
+    limit_text_batches(docs.sparkSession)
     texts = _identified(docs)
     place = "doc long, text_key long, start long"
     copies, originals = _whole_copies(texts, length)

@@ -18,6 +18,14 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Bytes of the texts that go to a Python worker at once.
+TEXT_BATCH_BYTES = 1 << 20
+
+
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on, the session's tasks pass few texts at once to Python, so that neither side has to hold many."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(TEXT_BATCH_BYTES))
+
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                   app_name: str = "talentflow") -> SparkSession:

@@ -16,6 +16,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from talentflow.llm import (decontamination, embedding_links, jobs, licenses, near_duplicates, packing, page_text, quality,
                             repeated_passages, token_counts, url_filter)
+from talentflow.session import TEXT_BATCH_BYTES
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SYLLABLES = ["ka", "lo", "mi", "ter", "son", "é", "gra", "Vu", "pin", "ost", "ü", "rel"]
@@ -445,3 +447,21 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, documents, tmp_
     assert docs.where("length(ids) = 4 * length AND length > 0").count() == docs.count()
     # Two different texts have the id 7.
     assert len(kept) + 1 == docs.where("piece = 0").count()
+
+
+def test_large_batches_of_slices_are_searched_in_small_blocks(monkeypatch):
+    slices = [bytes([65 + i % 26]) * 150 for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"name": np.arange(10_000) // 2, "slice": slices})
+    monkeypatch.setattr(repeated_passages, "_repeats_in_block", lambda block, length: block)
+    blocks = list(repeated_passages._search_blocks(iter([batch]), 100))
+    assert max(b.column("slice").nbytes for b in blocks) < 1.3 * repeated_passages.BLOCK_BYTES
+    names = [b.column("name").to_pylist() for b in blocks]
+    assert sum(names, []) == batch.column("name").to_pylist()
+    assert all(a[-1] != b[0] for a, b in zip(names, names[1:]))
+
+
+def test_few_texts_go_to_python_at_once(spark):
+    texts = spark.range(0, 3000, numPartitions=1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 2000).alias("text"))
+    repeated_passages.repeated_spans(texts.limit(10))
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert max(r.n for r in sizes) < 1.1 * TEXT_BATCH_BYTES
