@@ -1,21 +1,22 @@
 """Issues found while applications and status events arrive.
 
-* Hires dated before their application: a join of both streams. Either side may come
-  first, however long the other takes, so both are kept as state: a few columns of
-  each application and of each hire event.
+* Hires dated before their application. Either side may come first, however long the
+  other takes, so a table beside the checkpoint keeps the id, the date and the arrival
+  time of each application and of each hire event. Spark joins what a batch adds to that
+  table, so memory doesn't limit how much has arrived.
 * Applications that stand still: a table beside the checkpoint keeps the last arrival and
-  the latest status of each application. Every batch joins its events to that table and
-  writes it anew, so triggers should be far enough apart for that. The clock is the
-  arrival time of the events, so a replay gives the same alerts.
+  the latest status of each application. The clock is the arrival time of the events, so
+  a replay gives the same alerts.
 
-A restart neither loses nor repeats a row: the first job relies on the file sink's commit
-log, the second leaves out alerts that its table has. For large states of the first job
-use the RocksDB state store.
+Every batch reads the table of its job and writes it anew, so triggers should be far enough
+apart for that. A restart neither loses nor repeats a row: a batch that is repeated leaves
+out what it has reported already.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
@@ -24,25 +25,54 @@ from pyspark.sql.streaming import StreamingQuery
 
 from talentflow.functions.dates import clean_date
 from talentflow.operators.hiring import HIRED
+from talentflow.operators.keys import align_key_types
 from talentflow.sources.lake import table_exists, write_append, write_overwrite
-from talentflow.streaming.event_streams import start_appending
 
 ENDED = ("Hired", "Rejected", "Withdrawn")
 
 
-def hired_before_applied_stream(applications: DataFrame, events: DataFrame, hired_status: str = HIRED) -> DataFrame:
-    """A row for each hire event and application of the same id that it predates, as soon as both have arrived."""
-    hires = events.filter((F.col("new_status") == hired_status) & F.col("application_id").isNotNull())
-    hires = hires.select("application_id", "event_id", clean_date(events, "event_timestamp").alias("event_timestamp"), "ingested_at")
-    applied = applications.select(F.col("application_id").alias("applied_id"), clean_date(applications, "apply_date").alias("apply_date"), "loaded_at")
-    return (hires.join(applied, (F.col("application_id") == F.col("applied_id")) & (F.col("event_timestamp") < F.col("apply_date")))
+def _start_batches(rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = rows.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _dated_arrivals(applications: DataFrame, events: DataFrame, hired_status: str) -> DataFrame:
+    """(application_id, event_id, day, arrived): hire events, and applications as rows with ``applied``. Undated ones predate nothing."""
+    hires = events.filter(F.col("new_status") == hired_status).select(
+        "application_id", "event_id", clean_date(events, "event_timestamp").alias("day"), F.col("ingested_at").alias("arrived"), F.lit(False).alias("applied"))
+    applied = applications.select(
+        "application_id", clean_date(applications, "apply_date").alias("day"), F.col("loaded_at").alias("arrived"), F.lit(True).alias("applied"))
+    both = hires.unionByName(align_key_types(hires, applied, ["application_id"]), allowMissingColumns=True)
+    return both.where("application_id IS NOT NULL AND day IS NOT NULL")
+
+
+def new_early_hires(arrivals: DataFrame) -> DataFrame:
+    """A row for each hire event and application of the same id that it predates, if either of them is ``new``."""
+    hires = arrivals.where("NOT applied").select("application_id", "event_id", F.col("day").alias("event_timestamp"), F.col("arrived").alias("ingested_at"), "new")
+    applied = arrivals.where("applied").select("application_id", F.col("day").alias("apply_date"), F.col("arrived").alias("loaded_at"), F.col("new").alias("new_too"))
+    return (hires.join(applied, "application_id").where("event_timestamp < apply_date AND (new OR new_too)")
             .select("application_id", "event_id", "apply_date", "event_timestamp", F.greatest("loaded_at", "ingested_at").alias("found_at")))
 
 
 def start_hired_before_applied(applications: DataFrame, events: DataFrame, issues_path: str, checkpoint: str,
-                               available_now: bool = True) -> StreamingQuery:
-    """Append the pairs found to an issue table."""
-    return start_appending(hired_before_applied_stream(applications, events), issues_path, checkpoint, available_now=available_now)
+                               available_now: bool = True, hired_status: str = HIRED) -> StreamingQuery:
+    """Append the pairs to an issue table as soon as both have arrived, with the number of the ``batch`` that found them."""
+
+    def match(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
+        # Two tables in turn: a batch that is repeated finds the one before it unchanged.
+        tables = [f"{checkpoint}/arrivals/{n % 2}" for n in (number - 1, number)]
+        arrivals = batch.withColumn("new", F.lit(True))
+        if number:
+            arrivals = arrivals.unionByName(spark.read.parquet(tables[0]).withColumn("new", F.lit(False)))
+        write_overwrite(arrivals, tables[1])
+        found = new_early_hires(spark.read.parquet(tables[1])).withColumn("batch", F.lit(number).cast("long"))
+        if table_exists(spark, issues_path):
+            found = found.exceptAll(spark.read.parquet(issues_path).where(F.col("batch") == number).select(found.columns))
+        write_append(found, issues_path)
+
+    return _start_batches(_dated_arrivals(applications, events, hired_status), match, checkpoint, available_now)
 
 
 def _arrived(events: DataFrame, patience: dt.timedelta) -> DataFrame:
@@ -104,6 +134,4 @@ def start_stalled_applications(events: DataFrame, alerts_path: str, checkpoint:
             found = found.join(spark.read.parquet(alerts_path), ["application_id", "last_arrival"], "left_anti").select(found.columns)
         write_append(found, alerts_path)
 
-    writer = events.writeStream.foreachBatch(follow).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return _start_batches(events, follow, checkpoint, available_now)

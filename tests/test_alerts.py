@@ -61,3 +61,28 @@ def test_pairs_are_found_whichever_side_comes_first(spark, tmp_path):
         alerts.start_hired_before_applied(event_streams.read_event_stream(spark, applied, schema=schema),
                                           event_streams.read_event_stream(spark, landed), found, checkpoint).awaitTermination()
     assert sorted((r.application_id, r.event_id, r.found_at) for r in spark.read.parquet(found).collect()) == [(1, 1, at(400)), (1, 1, at(400)), (2, 2, at(9))]
+
+
+def test_waiting_rows_are_kept_in_a_table_and_a_repeated_batch_adds_nothing(spark, tmp_path):
+    landed, applied, found, checkpoint = (str(tmp_path / n) for n in ("events", "applications", "issues", "checkpoint"))
+    schema = spark.createDataFrame([], APPLICATIONS).schema
+
+    def arrive(hires, applications):
+        spark.createDataFrame(hires, EVENTS).coalesce(1).write.mode("append").parquet(landed)
+        spark.createDataFrame(applications, APPLICATIONS).coalesce(1).write.mode("append").parquet(applied)
+        follow()
+
+    def follow():
+        alerts.start_hired_before_applied(event_streams.read_event_stream(spark, applied, schema=schema),
+                                          event_streams.read_event_stream(spark, landed), found, checkpoint).awaitTermination()
+
+    hire = event(1, 1, 0, "Hired", "2023-01-05")
+    arrive([hire], [(1, "2023-01-06", at(1)), (2, "2023-01-06", at(1))])
+    arrive([hire, hire], [(3, "2023-01-06", at(1))])
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert spark.read.parquet(found).count() == 3
+    # As after a stop between writing the pairs and noting that the batch is done.
+    for name in ("1", ".1.crc"):
+        (tmp_path / "checkpoint" / "commits" / name).unlink(missing_ok=True)
+    follow()
+    assert [(r.application_id, r.event_id, r.found_at) for r in spark.read.parquet(found).collect()] == [(1, 1, at(1))] * 3
