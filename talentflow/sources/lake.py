@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LAYERS = ("bronze", "silver", "gold", "quality")
+# Long texts take far less room than with Spark's default; the lowest level costs little time.
+COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
@@ -26,7 +28,7 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
     ``df`` must not be read from ``path`` itself: Spark deletes the old files
     before the plan reads them.  Upserts go through a staging copy for that.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").options(**COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if max_records_per_file:
@@ -36,7 +38,7 @@ def write_overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
 def write_append(df: DataFrame, path: str) -> None:
     """Add the rows of ``df`` to the table at ``path``, creating it if missing."""
-    df.write.mode("append").parquet(path)
+    df.write.mode("append").options(**COMPRESSION).parquet(path)
 
 
 def read_path(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

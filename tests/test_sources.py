@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from talentflow.sources import raw_files
-from talentflow.sources.lake import Lake, table_exists
+from talentflow.sources.lake import Lake, table_exists, write_append, write_overwrite
 
 
 def test_csv_reader_keeps_quoted_text(spark, tmp_path):
@@ -71,3 +71,13 @@ def test_lake_inventory(spark, tmp_path):
     lake.overwrite(spark.range(2), "gold", "b")
     rows = sorted(tuple(r) for r in lake.inventory().collect())
     assert rows == [("bronze", "a", 3), ("gold", "b", 2)]
+
+
+def test_lake_tables_take_less_room_than_with_the_default_compression(spark, tmp_path):
+    texts = spark.range(0, 5000, numPartitions=1).select(F.concat_ws(" ", *[F.hash("id", F.lit(n)) % 500 for n in range(40)]).alias("letter"))
+    texts.write.parquet(str(tmp_path / "plain"))
+    write_overwrite(texts, str(tmp_path / "replaced"))
+    write_append(texts, str(tmp_path / "added"))
+    size = {name: sum(f.stat().st_size for f in (tmp_path / name).glob("*.parquet")) for name in ("plain", "replaced", "added")}
+    assert max(size["replaced"], size["added"]) < 0.8 * size["plain"]
+    assert spark.read.parquet(str(tmp_path / "replaced")).exceptAll(texts).isEmpty()
